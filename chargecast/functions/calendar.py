@@ -100,7 +100,9 @@ def iso_calendar(ts: Column) -> dict[str, Column]:
         "hour": hr,
         "iso_week": iso_week(ts),
     }
-    out.update(encodings(hr, wd))
+    enc = encodings(hr, wd)
+    out["is_weekend"] = enc.pop("is_weekend")
+    out.update(enc)
     return out
 
 

@@ -58,8 +58,12 @@ def season_insight(month: Column, hour: Column) -> Column:
 
 
 def two_decimals(x: Column) -> Column:
-    """Round half up to two decimals and print exactly two decimals; NULL stays NULL."""
-    return F.when(x.isNotNull(), F.format_string("%.2f", F.round(x, 2)))
+    """Round half up to two decimals and print exactly two decimals; NULL stays NULL.
+
+    The value is first rounded to nine decimals, so summation noise in the last
+    binary digits (88.41499999999999 for 88.415) cannot flip a half-cent tie.
+    """
+    return F.when(x.isNotNull(), F.format_string("%.2f", F.round(F.round(x, 9), 2)))
 
 
 def interval_text(lower: Column, upper: Column) -> Column:
