@@ -10,10 +10,12 @@ from ..functions.energy import utilization_rate
 from ..operators.series import (
     add_lags, chronological_split as split_rows, forward_backward_fill, impute_group_mean, preview, regular_grid,
 )
+from ..functions.calendar import hour_floor
+from ..operators.stats import approx_quantiles
 from ..operators.stats import table_profile as profile_table
 from ..plans import features as FE
 from ..plans.master import KEYS, measure_columns
-from ..sources.feeds import replace_table
+from ..sources.feeds import read_table, replace_table
 from ..session import fresh_path
 from . import common
 
@@ -172,3 +174,32 @@ def feature_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
          & (F.col("rows_written") == F.col("rows_read"))).alias("checksum_equal"),
     )
 
+
+
+def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and hour of day: row count and sketch-based price quartiles over all history.
+
+    ``percentile_approx`` keeps a mergeable sketch per group, so map tasks
+    pre-aggregate and no group is ever held whole in memory.
+    """
+    feats = common.features(spark, data_dir).where(F.col(FE.TARGET).isNotNull())
+    q = approx_quantiles(F.col(FE.TARGET))
+    return feats.groupBy(*KEYS, "hour").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        *KEYS, "hour", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+
+
+def approx_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and series: exact rows, approximate distinct hours (HyperLogLog++, 1% target
+    error) and the exact first and last hour."""
+    parts = []
+    for feed, table in (("imbalance", "imbalance_raw"), ("solar", "solar_raw"), ("wind", "wind_raw"),
+                        ("demand", "demand_raw")):
+        hour = hour_floor(F.col("ts"))
+        parts.append(read_table(spark, data_dir, table).groupBy(*KEYS).agg(
+            F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(hour, 0.01).alias("approx_hours"),
+            F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour"),
+        ).select(F.lit(feed).alias("feed"), *KEYS, "rows", "approx_hours", "first_hour", "last_hour"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

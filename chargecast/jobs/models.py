@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..models import sequence as SQ
+from ..models import store as ST
+from ..operators.sequences import sequence_samples
 from ..operators.series import chronological_split
+from ..plans import modeling as MD
+from ..plans import profiles as PR
+from ..plans import recommend as RC
+from ..plans import serving as SV
+from ..plans.requests import quarantined_requests
 from ..plans import training as TR
-from ..plans.features import TARGET
+from ..plans.features import TARGET, model_features
 from ..plans.master import KEYS
+from ..session import cut_lineage, fresh_path
 from . import common
 
 # Stand-in predictors scored by the error jobs, in candidate order: each predicts
@@ -36,3 +45,144 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = forecast_errors(spark, data_dir)
     board = TR.leaderboard(metrics, [name for name, _ in LAG_PREDICTORS])
     return board.select(*KEYS, "model", "position", "is_best")
+
+
+def _split(spark: SparkSession, data_dir: str):
+    geo = common.geography(spark, data_dir)
+    names = model_features(geo)
+    split = MD.split_with_label(common.training_set(spark, data_dir, geo))
+    return split, names
+
+
+def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: a 100-tree forest fitted on the training hours, predicting the test hours."""
+    split, names = _split(spark, data_dir)
+    preds, _ = MD.forest_predictions(spark, split, names)
+    return preds
+
+
+def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: boosted trees with the round count chosen inside the training hours."""
+    split, names = _split(spark, data_dir)
+    preds, _ = MD.boosted_predictions(spark, split, names)
+    return preds
+
+
+def arima_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    split, _ = _split(spark, data_dir)
+    return MD.arima_predictions(split)
+
+
+def multi_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One multi-horizon model for all series, fitted on train-part samples, scoring test-part samples."""
+    split, _ = _split(spark, data_dir)
+    samples = sequence_samples(split)
+    part = split.select("series_id", F.col("timestamp").alias("origin"), F.col("split").alias("_part"))
+    samples = samples.join(part, ["series_id", "origin"])
+    models = SQ.fit_multi_horizon(samples.where(F.col("_part") == "train"))
+    test = samples.where(F.col("_part") == "test")
+    scored = test.select("series_id", "origin", F.posexplode(F.arrays_zip(
+        F.col("target").alias("label"), SQ.predict_multi_horizon(test, models).alias("prediction"))).alias("_h", "_v"))
+    return scored.select("series_id", "origin", (F.col("_h") + 1).cast("int").alias("horizon"),
+                         F.col("_v.label").alias("label"), F.col("_v.prediction").alias("prediction"))
+
+
+def _fit_all(spark: SparkSession, data_dir: str, root: str):
+    split, names = _split(spark, data_dir)
+    split = cut_lineage(split)
+    forest, forest_models = MD.forest_predictions(spark, split, names, keep_models=True)
+    boosted, boosted_models = MD.boosted_predictions(spark, split, names, keep_models=True)
+    preds = {
+        "random_forest": forest,
+        "boosted_trees": boosted,
+        "arima": MD.arima_predictions(split),
+        "sequence_model": MD.sequence_predictions(split),
+    }
+    board = MD.full_leaderboard(MD.score_candidates(preds), split)
+    board = cut_lineage(board)
+    meta = MD.save_serving_models(spark, board, {"random_forest": forest_models, "boosted_trees": boosted_models},
+                                  names, root)
+    return board, meta, split, preds
+
+
+def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the four candidates per series, score the test hours, mark the winner and save it."""
+    board, _, _, _ = _fit_all(spark, data_dir, fresh_path(spark, "model_store"))
+    return board.select("series_id", "model", "test_rows", "mae", "rmse", "is_best")
+
+
+def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each series' forest with its feature order and test RMSE, reload it, and compare predictions."""
+    split, names = _split(spark, data_dir)
+    split = cut_lineage(split)
+    preds, models = MD.forest_predictions(spark, split, names, keep_models=True)
+    metrics = TR.forecast_errors(preds.withColumn("model", F.lit("random_forest"))).collect()
+    rmse = {r["series_id"]: r["rmse"] for r in metrics}
+    root = fresh_path(spark, "saved_forests")
+    rows = []
+    for i, (sid, (model, _)) in enumerate(sorted(models.items())):
+        path = ST.model_path(root, i)
+        ST.save_winner(model, path)
+        rows.append((sid, "random_forest", list(names), float(rmse[sid]), path, "random_forest", float(rmse[sid])))
+    ST.save_metadata(spark, rows, root)
+    meta = ST.read_metadata(spark, root).collect()
+    checks = None
+    for m in meta:
+        reloaded = ST.load_model(m["model_path"])
+        test = split.where((F.col("series_id") == m["series_id"]) & (F.col("split") == "test"))
+        again = reloaded.transform(test).select("series_id", "timestamp", F.col("prediction").alias("_again"))
+        cmp = again.join(preds, ["series_id", "timestamp"]).groupBy("series_id").agg(
+            F.max(F.abs(F.col("prediction") - F.col("_again"))).alias("max_abs_diff")).select(
+            "series_id", F.lit(len(m["features"])).cast("int").alias("n_features"),
+            F.lit(list(m["features"]) == list(names)).alias("feature_order_same"),
+            F.lit(m["rmse"]).cast("double").alias("rmse_saved"), "max_abs_diff")
+        checks = cmp if checks is None else checks.unionByName(cmp)
+    return checks
+
+
+def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid request and hour: the saved model's recursive forecast, blended with the
+    similar-day profile, bounded with the saved RMSE and tiered.
+
+    Models are fitted and saved first (one training run), then read back from
+    the store; serving never refits. Invalid request dates are written to a
+    quarantine table with their reason, and one report row per request (three
+    price-ordered hour lists) is written beside the hourly result.
+    """
+    geo = common.geography(spark, data_dir)
+    root = fresh_path(spark, "model_store")
+    _fit_all(spark, data_dir, root)
+    meta = ST.read_metadata(spark, root).collect()
+
+    reqs = common.requests(spark, data_dir)
+    quarantined_requests(reqs).write.mode("overwrite").parquet(f"{root}/quarantine")
+    feats = common.features(spark, data_dir, geo)
+    cols = ["mean_price", *[f"mean_{c}" for c in PR.profile_columns(geo)]]
+    horizon = PR.forecast_horizon(common.valid(spark, data_dir), carry=["confidence_level"])
+    slots = PR.profile_or_default(horizon, PR.similar_day_profile(feats, PR.profile_columns(geo)), cols)
+    state = PR.latest_state(feats)
+    future = PR.future_features(slots, state, geo)
+    rows = cut_lineage(SV.request_rows(future, model_features(geo)))
+
+    forecasts = None
+    for m in meta:
+        if m["model_path"] is None:
+            continue
+        part = SV.recursive_forecast(rows.where(F.col("series_id") == m["series_id"]), ST.load_model(m["model_path"]))
+        forecasts = part if forecasts is None else forecasts.unionByName(part)
+    if forecasts is None:
+        forecasts = rows.select("request_id", F.lit(None).cast("array<double>").alias("preds"))
+    rmse = spark.createDataFrame([(m["series_id"], m["served_rmse"]) for m in meta],
+                                 "series_id string, served_rmse double")
+
+    day = slots.select("request_id", "series_id", "target", "slot", "hour", "month", "confidence_level",
+                       F.col("mean_price").alias("profile_price"))
+    day = day.join(forecasts, "request_id", "left").join(F.broadcast(rmse), "series_id", "left")
+    day = day.withColumn("raw_price", F.col("preds")[F.col("hour")])
+    hourly = RC.tiers(RC.with_interval(RC.blend_level_shape(day), rmse=F.coalesce(
+        F.col("served_rmse"), F.lit(RC.FALLBACK_RMSE))))
+    hourly = cut_lineage(hourly)
+    report = RC.report(RC.with_insight(RC.with_texts(hourly)), extra=["target"])
+    report.write.mode("overwrite").parquet(f"{root}/report")
+    return hourly.select("request_id", "hour", "slot", "raw_price", "predicted_price", "lower_bound",
+                         "upper_bound", "rank", "tier")
