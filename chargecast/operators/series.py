@@ -63,19 +63,22 @@ def regular_grid(
 ) -> DataFrame:
     """Insert an all-NULL row for every missing step between each series' first and last timestamp.
 
-    The grid is built from per-series bounds (one small aggregate), expanded
-    with ``sequence``, and left-joined back on ``(*keys, ts)``. Existing rows
+    Each row expands into itself plus the empty steps up to the next row of
+    its series (``lead`` over the time order), so the grid needs no bounds
+    aggregate and no join, and keeps the series partitioning. Existing rows
     keep their values with ``flag`` false; inserted rows get ``flag`` true.
+    Steps are wall-clock, so a skipped daylight-saving hour is inserted.
     """
-    bounds = df.groupBy(*keys).agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-    grid = bounds.select(
-        *keys, F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {step}"))).alias(ts)
-    )
-    present = df.withColumn("_present", F.lit(True))
-    out = grid.join(present, [*keys, ts], "left")
-    return out.select(
-        *keys, ts, F.col("_present").isNull().alias(flag),
-        *[c for c in df.columns if c not in (*keys, ts)],
+    w = Window.partitionBy(*keys).orderBy(ts)
+    gap = F.expr(f"INTERVAL {step}")
+    with_next = df.select("*", F.lead(ts).over(w).alias("_next"))
+    upto = F.coalesce(F.col("_next") - gap, F.col(ts))
+    expanded = with_next.select("*", F.posexplode(F.sequence(F.col(ts), upto, gap)).alias("_k", "_slot"))
+    own = F.col("_k") == 0
+    rest = [c for c in df.columns if c not in (*keys, ts)]
+    return expanded.select(
+        *keys, F.col("_slot").alias(ts), (~own).alias(flag),
+        *[F.when(own, F.col(c)).alias(c) for c in rest],
     )
 
 

@@ -111,8 +111,14 @@ def with_price_and_rates(master: DataFrame, geo: Geography, keys: Sequence[str]
 
 def build_features(master: DataFrame, geo: Geography, keys: Sequence[str] = KEYS,
                    lags: Sequence[int] = LAGS) -> DataFrame:
-    """The feature table: one row per master row, 73 columns besides keys and timestamp."""
-    imputed = impute_group_mean(master, measure_columns(master, keys), keys=keys)
+    """The feature table: one row per master row, 73 columns besides keys and timestamp.
+
+    The master is hash-partitioned by series once; that partitioning satisfies
+    both the imputation window (series, month, weekday, hour) and the lag
+    windows (series), so the whole table costs a single shuffle. An hourly
+    series is bounded by its time span, so one series per task is safe.
+    """
+    imputed = impute_group_mean(master.repartition(*keys), measure_columns(master, keys), keys=keys)
     priced = with_price_and_rates(imputed, geo, keys)
     lagged = add_lags(priced, geo.rate_columns, lags, keys)
     enc = encodings(F.col("hour"), F.col("weekday"))
