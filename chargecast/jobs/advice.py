@@ -179,3 +179,30 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = RC.register_forecast(reg, STAND_IN_WEIGHTS)
     return seeded.select("request_id", F.posexplode(preds).alias("_i", "prediction")).select(
         "request_id", (F.col("_i") + 1).cast("int").alias("step"), "prediction")
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay each valid request whose target day lies in the history: recommend the four cheapest
+    hours from earlier similar days only, and compare them with the day's actual cheapest hours.
+
+    One row per replayed request: how many of the four recommended hours were
+    among the actual four cheapest, the mean actual price of the recommended
+    hours, the mean of the actual cheapest four, and the difference (regret).
+    """
+    feats = common.features(spark, data_dir)
+    reqs = common.valid(spark, data_dir).select("request_id", *KEYS, "target")
+    actual = feats.select(*KEYS, F.to_date("timestamp").alias("target"), "hour", TARGET).where(
+        F.col(TARGET).isNotNull())
+    day = reqs.join(actual, [*KEYS, "target"])
+    recommended = RC.cheapest_hours(PR.prior_similar_profile(feats, reqs), "profile_price").select(
+        "request_id", "hour", F.lit(True).alias("_recommended"))
+    best = RC.cheapest_hours(day, TARGET).select("request_id", "hour", F.lit(True).alias("_best"))
+    scored = day.join(recommended, ["request_id", "hour"], "left").join(best, ["request_id", "hour"], "left")
+    return scored.groupBy("request_id", *KEYS, "target").agg(
+        F.count(F.lit(1)).alias("hours_known"),
+        F.count_if(F.col("_recommended").isNotNull()).alias("recommended_hours"),
+        F.count_if(F.col("_recommended").isNotNull() & F.col("_best").isNotNull()).alias("hits"),
+        F.avg(F.when(F.col("_recommended").isNotNull(), F.col(TARGET))).alias("recommended_mean_price"),
+        F.avg(F.when(F.col("_best").isNotNull(), F.col(TARGET))).alias("cheapest_mean_price"),
+    ).withColumn("regret", F.col("recommended_mean_price") - F.col("cheapest_mean_price")).withColumnRenamed(
+        "target", "target_date")
