@@ -164,20 +164,19 @@ def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     future = PR.future_features(slots, state, geo)
     rows = cut_lineage(SV.request_rows(future, model_features(geo)))
 
-    forecasts = None
-    for m in meta:
+    out = f"{root}/forecasts"
+    for i, m in enumerate(meta):
         if m["model_path"] is None:
             continue
         part = SV.recursive_forecast(rows.where(F.col("series_id") == m["series_id"]), ST.load_model(m["model_path"]))
-        forecasts = part if forecasts is None else forecasts.unionByName(part)
-    if forecasts is None:
-        forecasts = rows.select("request_id", F.lit(None).cast("array<double>").alias("preds"))
-    rmse = spark.createDataFrame([(m["series_id"], m["served_rmse"]) for m in meta],
-                                 "series_id string, served_rmse double")
+        part.write.mode("overwrite").parquet(f"{out}/part{i:06d}")
+    forecasts = spark.read.schema("request_id bigint, preds array<double>").parquet(f"{out}/*") if any(
+        m["model_path"] for m in meta) else rows.select("request_id", F.lit(None).cast("array<double>").alias("preds"))
+    rmse = ST.read_metadata(spark, root).select("series_id", "served_rmse")
 
     day = slots.select("request_id", "series_id", "target", "slot", "hour", "month", "confidence_level",
                        F.col("mean_price").alias("profile_price"))
-    day = day.join(forecasts, "request_id", "left").join(F.broadcast(rmse), "series_id", "left")
+    day = day.join(forecasts, "request_id", "left").join(rmse, "series_id", "left")
     day = day.withColumn("raw_price", F.col("preds")[F.col("hour")])
     hourly = RC.tiers(RC.with_interval(RC.blend_level_shape(day), rmse=F.coalesce(
         F.col("served_rmse"), F.lit(RC.FALLBACK_RMSE))))

@@ -10,6 +10,7 @@ native array expression.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HORIZON = 24
+# Horizon models fitted at once (each is a short aggregation job).
+FIT_THREADS = 6
 # Small ridge penalty so a flat or collinear history still has a unique solution.
 RIDGE = 1e-3
 
@@ -31,14 +34,16 @@ def fit_multi_horizon(train: DataFrame, horizon: int = HORIZON) -> list[tuple[fl
     data = train.select(array_to_vector(sample_inputs(train)).alias("x"),
                         *[F.col("target")[h].alias(f"y{h}") for h in range(horizon)]).persist()
     data.count()
+    def fit(h: int) -> tuple[float, list[float]]:
+        lr = LinearRegression(featuresCol="x", labelCol=f"y{h}", solver="normal", regParam=RIDGE,
+                              elasticNetParam=0.0, standardization=True)
+        m = lr.fit(data)
+        return float(m.intercept), [float(c) for c in m.coefficients.toArray()]
+
     try:
-        models = []
-        for h in range(horizon):
-            lr = LinearRegression(featuresCol="x", labelCol=f"y{h}", solver="normal", regParam=RIDGE,
-                                  elasticNetParam=0.0, standardization=True)
-            m = lr.fit(data)
-            models.append((float(m.intercept), [float(c) for c in m.coefficients.toArray()]))
-        return models
+        # The horizons are independent fits over the same cached data; submit them together.
+        with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+            return list(pool.map(fit, range(horizon)))
     finally:
         data.unpersist()
 

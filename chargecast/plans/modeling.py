@@ -37,13 +37,17 @@ def split_with_label(training: DataFrame) -> DataFrame:
 def _per_series_predictions(spark: SparkSession, split: DataFrame, feature_names: Sequence[str], kind: str,
                             parallelism: int = 1, keep_models: bool = False):
     run = fresh_path(spark, f"{kind}_predictions")
-    split = split.persist()
-    ids = TRE.series_ids(split)
+    # Store the split partitioned by series once: each fit then reads only its
+    # own series' files (partition pruning) instead of filtering all rows.
+    by_series = os.path.join(run, "split")
+    split.write.mode("overwrite").partitionBy("series_id").parquet(by_series)
+    stored = spark.read.schema(split.schema).parquet(by_series)
+    ids = TRE.series_ids(stored)
     models: dict[str, tuple] = {}
 
     def fit_one(item):
         i, sid = item
-        rows = split.where(F.col("series_id") == sid)
+        rows = stored.where(F.col("series_id") == sid)
         train = rows.where(F.col("split") == "train")
         test = rows.where(F.col("split") == "test")
         if train.limit(1).count() == 0 or test.limit(1).count() == 0:
@@ -55,16 +59,15 @@ def _per_series_predictions(spark: SparkSession, split: DataFrame, feature_names
         out = model.transform(test).select(*PRED_COLS)
         if rounds is not None:
             out = out.withColumn("rounds", F.lit(rounds).cast("int"))
-        out.write.mode("overwrite").parquet(os.path.join(run, f"part{i:06d}"))
+        out.write.mode("overwrite").parquet(os.path.join(run, "predictions", f"part{i:06d}"))
         return sid, model, rounds
 
     for sid, model, rounds in TRE.per_series(list(enumerate(ids)), fit_one, parallelism):
         if keep_models and model is not None:
             models[sid] = (model, rounds)
-    split.unpersist()
     schema = "series_id string, timestamp timestamp_ntz, label double, prediction double" + (
         ", rounds int" if kind == "boosted" else "")
-    written = [os.path.join(run, f"part{i:06d}") for i, _ in enumerate(ids)]
+    written = [os.path.join(run, "predictions", f"part{i:06d}") for i, _ in enumerate(ids)]
     existing = [p for p in written if _exists(spark, p)]
     preds = spark.read.schema(schema).parquet(*existing) if existing else spark.createDataFrame([], schema)
     return preds, models

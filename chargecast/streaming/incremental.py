@@ -122,8 +122,8 @@ def imbalance_stream_handler(spark: SparkSession, root: str) -> Callable[[DataFr
     def handle(batch: DataFrame, epoch: int) -> None:
         parts = P.partials(batch, "imbalance", F.lit(f"imbalance-{epoch}"))
         P.write_partials(parts, root, "imbalance")
-        days = batch.select(F.to_date("ts").alias("day")).distinct()
-        scoped = P.read_partials(spark, root, "imbalance").join(F.broadcast(days), "day", "left_semi")
+        days = [r[0] for r in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
+        scoped = P.read_partials(spark, root, "imbalance").where(F.col("day").isin(days))
         P.merge_days(spark, P.hourly_from_partials(scoped, "imbalance"), table)
     return handle
 

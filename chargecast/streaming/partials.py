@@ -122,12 +122,18 @@ def feed_regions(spark: SparkSession, root: str, feed: str) -> list[str]:
 
 def master_for_days(spark: SparkSession, root: str, days: DataFrame | None,
                     solar_regions: Sequence[str], wind_regions: Sequence[str]) -> DataFrame:
-    """Master rows of the given days (all days when ``days`` is None), rebuilt from stored partials."""
+    """Master rows of the given days (all days when ``days`` is None), rebuilt from stored partials.
+
+    The touched days (a handful per increment) are collected and applied as a
+    filter on the ``day`` partition column, so only those partitions are read.
+    """
+    day_list = None if days is None else [r[0] for r in days.distinct().collect()]
+
     def scoped(feed: str) -> DataFrame:
         p = read_partials(spark, root, feed)
         if p is None:
             p = spark.createDataFrame([], _partial_schema(feed))
-        return p if days is None else p.join(F.broadcast(days), "day", "left_semi")
+        return p if day_list is None else p.where(F.col("day").isin(day_list))
 
     solar = hourly_from_partials(scoped("solar"), "solar", solar_regions)
     others = [hourly_from_partials(scoped("wind"), "wind", wind_regions), hourly_from_partials(scoped("demand"), "demand"),
