@@ -99,3 +99,11 @@ def nfc(text: Column) -> Column:
 def province_key(text: Column) -> Column:
     """Match key for free-text province input: trimmed, NFC, lower-case, separators to ``_``."""
     return region_code(nfc(F.trim(text)))
+
+
+def coerce_int(text: Column) -> Column:
+    """Text to a nullable integer: whole numbers (``7``, ``7.0``, `` 8 ``) parse; fractions,
+    words and empty text become NULL. Never raises under ANSI mode."""
+    as_double = F.trim(text).try_cast("double")
+    whole = as_double.isNotNull() & (as_double == F.floor(as_double)) & (F.abs(as_double) < 2.0 ** 31)
+    return F.when(whole, as_double.cast("int"))

@@ -146,3 +146,8 @@ def latest_row(
     return df.groupBy(*keys).agg(F.max(ts).alias("last_timestamp"), picked).select(
         *keys, "last_timestamp", *[F.col(f"_last.{c}").alias(c) for c in columns]
     )
+
+
+def union_splits(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Append the test rows to the training rows by column name, keeping duplicates."""
+    return train.unionByName(test)
