@@ -16,7 +16,7 @@ from ..operators.stats import table_profile as profile_table
 from ..plans import features as FE
 from ..plans.master import KEYS, measure_columns
 from ..sources.feeds import read_table, replace_table
-from ..session import fresh_path
+from ..session import cut_lineage, fresh_path
 from . import common
 
 
@@ -150,7 +150,7 @@ def sequence_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table as a snapshot partitioned by year and month (twice: the second
     replaces the first), read it back, and compare counts and a multiset checksum per partition."""
-    feats = common.features(spark, data_dir)
+    feats = cut_lineage(common.features(spark, data_dir))
     target = fresh_path(spark, "feature_snapshot")
     replace_table(feats, target, ("year", "month"))
     replace_table(feats, target, ("year", "month"))

@@ -411,3 +411,70 @@ test AS (SELECT * FROM split WHERE rn > floor(0.8 * n)),
 pairs AS (SELECT series_id, 'lag_1' AS model, price_proxy - price_proxy_lag_1h AS e FROM test
           UNION ALL SELECT series_id, 'lag_24', price_proxy - price_proxy_lag_24h FROM test)
 SELECT series_id, model, count(*) AS n, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse FROM pairs GROUP BY ALL"""
+
+RESOLVE_REQUEST_PROVINCE_SQL = """
+SELECT r.request_id, p.province_code, p.display_name, p.province_code IS NOT NULL AS matched
+FROM charge_requests r LEFT JOIN province_ref p
+  ON replace(replace(lower(nfc_normalize(trim(r.province))), ' ', '_'), '-', '_') = p.province_code"""
+
+_PROVINCE_CODES = (
+    ("aldport", "Aldport"), ("capital_ward", "Capital Ward"), ("east_harrow", "East-Harrow"),
+    ("fenwick_brabant", "Fenwick-Brabant"), ("kessel", "Kessel"), ("west_harrow", "West-Harrow"),
+    ("haindorf", "Haindorf"), ("lièvremont", "Lièvremont"), ("lusk", "Lusk"), ("namberg", "Namberg"),
+    ("southmere_brabant", "Southmere Brabant"),
+)
+_WIND_OF = dict(PROVINCES)
+
+
+def _province_rows() -> str:
+    parts = []
+    for code, solar in _PROVINCE_CODES:
+        wind = _WIND_OF[solar]
+        parts.append(f"SELECT series_id, timestamp, {_sq(code)} AS province_code, "
+                     f"area_{compact_name(solar)}_pv_utilization_rate AS solar_rate, "
+                     f"area_{compact_name(wind)}_wind_utilization_rate AS wind_rate FROM features")
+    return " UNION ALL ".join(parts)
+
+
+PROVINCE_WIND_RATES_SQL = f"""WITH {FEATURES_CTE}, pr AS ({_province_rows()})
+SELECT series_id, timestamp, province_code, solar_rate, wind_rate, solar_rate + wind_rate AS renewable FROM pr"""
+
+_WEEK_ROWS = f"""{FEATURES_CTE}, {REQUESTS_CTE}, pr AS ({_province_rows()}),
+vp AS (SELECT v.*, p.province_code FROM valid v JOIN province_ref p
+       ON replace(replace(lower(nfc_normalize(trim(v.province))), ' ', '_'), '-', '_') = p.province_code),
+rows AS (SELECT vp.request_id, f.hour, f.price_proxy, pr.solar_rate + pr.wind_rate AS renewable
+         FROM vp JOIN features f ON f.series_id = vp.series_id AND f.calendar_week = weekofyear(vp.target)
+                                AND f.weekday = isodow(vp.target) - 1
+         JOIN pr ON pr.series_id = f.series_id AND pr.timestamp = f.timestamp AND pr.province_code = vp.province_code)"""
+
+RENEWABLE_BAND_SQL = f"""WITH {_WEEK_ROWS}
+SELECT request_id, hour, avg(renewable) AS renewable_mean, stddev_samp(renewable) AS renewable_std,
+       avg(renewable) - stddev_samp(renewable) AS band_low, avg(renewable) + stddev_samp(renewable) AS band_high
+FROM rows GROUP BY ALL"""
+
+EXPLORE_SIMILAR_DAYS_SQL = f"""WITH {_WEEK_ROWS},
+agg AS (SELECT request_id, hour, count(*) AS rows_used, avg(renewable) AS renewable_mean,
+               stddev_samp(renewable) AS renewable_std, quantile_cont(price_proxy, 0.25) AS price_q1,
+               quantile_cont(price_proxy, 0.5) AS price_median, quantile_cont(price_proxy, 0.75) AS price_q3
+        FROM rows GROUP BY ALL),
+ranked AS (SELECT *, CASE WHEN price_median IS NOT NULL THEN row_number() OVER
+             (PARTITION BY request_id, price_median IS NULL ORDER BY price_median, hour) END AS rk FROM agg)
+SELECT request_id, hour, rows_used, renewable_mean, renewable_std, renewable_mean - renewable_std AS band_low,
+       renewable_mean + renewable_std AS band_high, price_q1, price_median, price_q3,
+       CASE WHEN rk IS NULL THEN 'uncategorized' WHEN rk <= 4 THEN 'optimal' WHEN rk <= 14 THEN 'moderate'
+            ELSE 'avoid' END AS tier
+FROM ranked"""
+
+SELECT_BEST_MODEL_SQL = f"""{FORECAST_ERRORS_SQL.replace(
+    "SELECT series_id, model, count(*) AS n, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse FROM pairs GROUP BY ALL",
+    "")}, metrics AS (SELECT series_id, model, sqrt(avg(e * e)) AS rmse FROM pairs GROUP BY ALL),
+ranked AS (SELECT *, CASE WHEN rmse IS NOT NULL THEN row_number() OVER (PARTITION BY series_id, rmse IS NULL
+             ORDER BY rmse, CASE model WHEN 'lag_1' THEN 1 ELSE 2 END) END AS position FROM metrics)
+SELECT series_id, model, CAST(position AS INTEGER) AS position, coalesce(position = 1, false) AS is_best FROM ranked"""
+
+NULL_COUNTS_SQL = f"""WITH {IMPUTED_CTE},
+b AS (UNPIVOT (SELECT {", ".join(f"count(*) - count({c}) AS {c}" for c in MEASURES)} FROM master)
+      ON COLUMNS(*) INTO NAME column_name VALUE missing_before),
+a AS (UNPIVOT (SELECT {", ".join(f"count(*) - count({c}) AS {c}" for c in MEASURES)} FROM imputed)
+      ON COLUMNS(*) INTO NAME column_name VALUE missing_after)
+SELECT column_name, b.missing_before, a.missing_after FROM b JOIN a USING (column_name) WHERE b.missing_before > 0"""

@@ -55,6 +55,13 @@ CASES = [
     ("hours_by_insight", advice.hours_by_insight, R.HOURS_BY_INSIGHT_SQL, ["request_id", "insight"]),
     ("recursive_forecast", advice.recursive_forecast, R.RECURSIVE_FORECAST_SQL, ["request_id", "step"]),
     ("forecast_errors", models.forecast_errors, R.FORECAST_ERRORS_SQL, ["series_id", "model"]),
+    ("select_best_model", models.select_best_model, R.SELECT_BEST_MODEL_SQL, ["series_id", "model"]),
+    ("resolve_request_province", advice.resolve_request_province, R.RESOLVE_REQUEST_PROVINCE_SQL, ["request_id"]),
+    ("province_wind_rates", advice.province_wind_rates, R.PROVINCE_WIND_RATES_SQL,
+     ["series_id", "timestamp", "province_code"]),
+    ("renewable_band", advice.renewable_band, R.RENEWABLE_BAND_SQL, ["request_id", "hour"]),
+    ("explore_similar_days", advice.explore_similar_days, R.EXPLORE_SIMILAR_DAYS_SQL, ["request_id", "hour"]),
+    ("null_counts", features.null_counts, R.NULL_COUNTS_SQL, ["column_name"]),
 ]
 
 
