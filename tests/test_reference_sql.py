@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from chargecast.jobs import advice, features, models, wrangle
@@ -65,7 +67,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+# Folders under TEST_DATA_DIR to compare on; REFERENCE_SQL_FOLDERS widens the run (e.g. "sf0.01").
+FOLDERS = os.environ.get("REFERENCE_SQL_FOLDERS", "sf0.001,odd").split(",")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, folder, name, job, sql, key):
     d = data_dir(folder)
