@@ -478,3 +478,59 @@ b AS (UNPIVOT (SELECT {", ".join(f"count(*) - count({c}) AS {c}" for c in MEASUR
 a AS (UNPIVOT (SELECT {", ".join(f"count(*) - count({c}) AS {c}" for c in MEASURES)} FROM imputed)
       ON COLUMNS(*) INTO NAME column_name VALUE missing_after)
 SELECT column_name, b.missing_before, a.missing_after FROM b JOIN a USING (column_name) WHERE b.missing_before > 0"""
+
+_MASTER_TYPES = [("series_id", "string"), ("timestamp", "timestamp_ntz"), *[(c, "int") for c in (
+    "year", "month", "weekday", "hour", "calendar_week")], *[(c, "double") for c in MEASURES]]
+
+TABLE_PROFILE_SQL = f"""WITH {MASTER_CTE},
+counts AS (UNPIVOT (SELECT {", ".join(f"count({c}) AS {c}" for c, _ in _MASTER_TYPES)} FROM master)
+           ON COLUMNS(*) INTO NAME column_name VALUE non_null),
+types AS (SELECT * FROM (VALUES {", ".join(f"('{c}', '{t}')" for c, t in _MASTER_TYPES)}) t(column_name, data_type))
+SELECT column_name, data_type, non_null, (SELECT count(*) FROM master) AS rows,
+       CAST({len(_MASTER_TYPES)} AS INTEGER) AS columns
+FROM counts JOIN types USING (column_name)"""
+
+_TRAINING_CTE = f"""{FORECAST_ERRORS_CTE},
+framed AS (SELECT series_id, timestamp AS origin, rn, n,
+       list(price_proxy) OVER (PARTITION BY series_id ORDER BY timestamp ROWS BETWEEN 167 PRECEDING AND CURRENT ROW)
+         AS history,
+       list(price_proxy) OVER (PARTITION BY series_id ORDER BY timestamp ROWS BETWEEN 1 FOLLOWING AND 24 FOLLOWING)
+         AS target,
+       avg_load AS last_load FROM split)"""
+
+SEQUENCE_SAMPLES_SQL = f"""WITH {_TRAINING_CTE}
+SELECT series_id, origin, history, target, last_load FROM framed WHERE rn >= 168 AND rn + 24 <= n"""
+
+_CAL_FROM_TS = {
+    "hour_sin": "sin(2 * pi() * hour(timestamp) / 24)", "hour_cos": "cos(2 * pi() * hour(timestamp) / 24)",
+    "weekday_sin": "sin(2 * pi() * dayofweek(timestamp) / 7)", "weekday_cos": "cos(2 * pi() * dayofweek(timestamp) / 7)",
+    "is_weekend": "CAST(dayofweek(timestamp) IN (5, 6) AS DOUBLE)", "year": "CAST(year(timestamp) AS DOUBLE)",
+    "month": "CAST(month(timestamp) AS DOUBLE)",
+    "calendar_week": "CAST(floor((dayofyear(timestamp) - 1) / 7) + 1 AS DOUBLE)",
+}
+
+ASSEMBLE_FEATURE_VECTORS_SQL = f"""WITH {FORECAST_ERRORS_CTE}
+SELECT series_id, timestamp,
+       [{", ".join(_CAL_FROM_TS.get(c, f"CAST({c} AS DOUBLE)") for c in MODEL_FEATURES)}] AS features,
+       price_proxy AS label
+FROM training"""
+
+BACKTEST_RECOMMENDATIONS_SQL = f"""WITH {FEATURES_CTE}, {REQUESTS_CTE},
+prior AS (SELECT v.request_id, CAST(hour(f.timestamp) AS INTEGER) AS hour, avg(f.price_proxy) AS profile_price
+          FROM valid v JOIN features f ON f.series_id = v.series_id AND month(f.timestamp) = month(v.target)
+               AND isodow(f.timestamp) = isodow(v.target) AND f.timestamp < CAST(v.target AS TIMESTAMP)
+          GROUP BY ALL),
+rec AS (SELECT request_id, hour FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY profile_price, hour)
+        AS k FROM prior WHERE profile_price IS NOT NULL) WHERE k <= 4),
+day AS (SELECT v.request_id, v.series_id, v.target, f.hour, f.price_proxy FROM valid v JOIN features f
+        ON f.series_id = v.series_id AND CAST(f.timestamp AS DATE) = v.target WHERE f.price_proxy IS NOT NULL),
+best AS (SELECT request_id, hour FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY price_proxy, hour)
+         AS k FROM day) WHERE k <= 4),
+scored AS (SELECT d.*, r.hour IS NOT NULL AS is_rec, b.hour IS NOT NULL AS is_best FROM day d
+           LEFT JOIN rec r USING (request_id, hour) LEFT JOIN best b USING (request_id, hour))
+SELECT request_id, series_id, target AS target_date, count(*) AS hours_known,
+       count(*) FILTER (WHERE is_rec) AS recommended_hours, count(*) FILTER (WHERE is_rec AND is_best) AS hits,
+       avg(price_proxy) FILTER (WHERE is_rec) AS recommended_mean_price,
+       avg(price_proxy) FILTER (WHERE is_best) AS cheapest_mean_price,
+       avg(price_proxy) FILTER (WHERE is_rec) - avg(price_proxy) FILTER (WHERE is_best) AS regret
+FROM scored GROUP BY ALL"""

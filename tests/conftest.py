@@ -52,6 +52,10 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and not hasattr(v, "isoformat"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
@@ -60,7 +64,7 @@ def _norm(v):
 
 
 def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
+    pdf = pdf[columns].astype(object)
     rows = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
     return sorted(rows, key=lambda r: tuple((x is None, str(x) if not isinstance(x, float) else f"{x:.6e}")
                                             for x in r))
@@ -69,6 +73,9 @@ def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 def _close(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b) and all(
+            _close(x, y) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         try:
             return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)

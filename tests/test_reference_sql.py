@@ -64,6 +64,11 @@ CASES = [
     ("renewable_band", advice.renewable_band, R.RENEWABLE_BAND_SQL, ["request_id", "hour"]),
     ("explore_similar_days", advice.explore_similar_days, R.EXPLORE_SIMILAR_DAYS_SQL, ["request_id", "hour"]),
     ("null_counts", features.null_counts, R.NULL_COUNTS_SQL, ["column_name"]),
+    ("table_profile", features.table_profile, R.TABLE_PROFILE_SQL, ["column_name"]),
+    ("sequence_samples", features.sequence_samples, R.SEQUENCE_SAMPLES_SQL, ["series_id", "origin"]),
+    ("assemble_feature_vectors", features.assemble_feature_vectors, R.ASSEMBLE_FEATURE_VECTORS_SQL,
+     ["series_id", "timestamp"]),
+    ("backtest_recommendations", advice.backtest_recommendations, R.BACKTEST_RECOMMENDATIONS_SQL, ["request_id"]),
 ]
 
 
