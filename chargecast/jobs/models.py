@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from ..plans.requests import quarantined_requests
 from ..plans import training as TR
 from ..plans.features import TARGET, model_features
 from ..plans.master import KEYS
-from ..session import cut_lineage, fresh_path
+from ..session import cut_lineage, fresh_path, store_path
+from ..sources.feeds import FEEDS, table_path
+from ..streaming import partials as P
 from . import common
 
 # Stand-in predictors scored by the error jobs, in candidate order: each predicts
@@ -105,10 +109,33 @@ def _fit_all(spark: SparkSession, data_dir: str, root: str):
     return board, meta, split, preds
 
 
+def model_store(spark: SparkSession, data_dir: str) -> str:
+    """Where the winners fitted on this data are saved: one folder per input fingerprint
+    (paths, sizes and modification times of the four feeds), so new deliveries get new models."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for table in FEEDS:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+        fs = path.getFileSystem(conf)
+        for st in fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]:
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    digest = hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+    return store_path(spark, "model_store", digest)
+
+
+def _saved(spark: SparkSession, root: str) -> bool:
+    return P.path_exists(spark, f"{root}/metadata/_SUCCESS")
+
+
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the four candidates per series, score the test hours, mark the winner and save it."""
-    board, _, _, _ = _fit_all(spark, data_dir, fresh_path(spark, "model_store"))
-    return board.select("series_id", "model", "test_rows", "mae", "rmse", "is_best")
+    """Fit the four candidates per series, score the test hours, mark the winner and save it
+    (with its feature order and measured RMSE) in the model store of this input."""
+    root = model_store(spark, data_dir)
+    board, _, _, _ = _fit_all(spark, data_dir, root)
+    board.write.mode("overwrite").parquet(f"{root}/leaderboard")
+    return spark.read.schema(board.schema).parquet(f"{root}/leaderboard").select(
+        "series_id", "model", "test_rows", "mae", "rmse", "is_best")
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,18 +171,20 @@ def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid request and hour: the saved model's recursive forecast, blended with the
     similar-day profile, bounded with the saved RMSE and tiered.
 
-    Models are fitted and saved first (one training run), then read back from
-    the store; serving never refits. Invalid request dates are written to a
+    The saved winners of this input are read from the model store (a training
+    run fills the store first when it is empty); serving never refits. Invalid request dates are written to a
     quarantine table with their reason, and one report row per request (three
     price-ordered hour lists) is written beside the hourly result.
     """
     geo = common.geography(spark, data_dir)
-    root = fresh_path(spark, "model_store")
-    _fit_all(spark, data_dir, root)
+    root = model_store(spark, data_dir)
+    if not _saved(spark, root):
+        train_and_select_model(spark, data_dir)
     meta = ST.read_metadata(spark, root).collect()
 
     reqs = common.requests(spark, data_dir)
-    quarantined_requests(reqs).write.mode("overwrite").parquet(f"{root}/quarantine")
+    run = fresh_path(spark, "recommendations")
+    quarantined_requests(reqs).write.mode("overwrite").parquet(f"{run}/quarantine")
     feats = common.features(spark, data_dir, geo)
     cols = ["mean_price", *[f"mean_{c}" for c in PR.profile_columns(geo)]]
     horizon = PR.forecast_horizon(common.valid(spark, data_dir), carry=["confidence_level"])
@@ -164,7 +193,7 @@ def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     future = PR.future_features(slots, state, geo)
     rows = cut_lineage(SV.request_rows(future, model_features(geo)))
 
-    out = f"{root}/forecasts"
+    out = f"{run}/forecasts"
     for i, m in enumerate(meta):
         if m["model_path"] is None:
             continue
@@ -182,6 +211,6 @@ def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("served_rmse"), F.lit(RC.FALLBACK_RMSE))))
     hourly = cut_lineage(hourly)
     report = RC.report(RC.with_insight(RC.with_texts(hourly)), extra=["target"])
-    report.write.mode("overwrite").parquet(f"{root}/report")
+    report.write.mode("overwrite").parquet(f"{run}/report")
     return hourly.select("request_id", "hour", "slot", "raw_price", "predicted_price", "lower_bound",
                          "upper_bound", "rank", "tier")
