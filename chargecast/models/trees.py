@@ -80,13 +80,24 @@ def _boost(rounds: int) -> GBTRegressor:
 def best_round(errors: Sequence[float], patience: int = BOOST_PATIENCE) -> int:
     """Round count (1-based) with the lowest validation error, scanning until ``patience``
     rounds pass without improvement."""
+    return _scan_rounds(errors, patience)[0]
+
+
+def _scan_rounds(errors: Sequence[float], patience: int) -> tuple[int, bool]:
+    """(best round count, whether patience ran out within ``errors``)."""
     best, best_i = float("inf"), 0
     for i, e in enumerate(errors):
         if e < best:
             best, best_i = e, i
         elif i - best_i >= patience:
-            break
-    return best_i + 1
+            return best_i + 1, True
+    return best_i + 1, False
+
+
+# Probe sizes tried in turn: boosting is deterministic here (no subsampling), so the
+# first rounds of a longer fit equal a shorter fit, and a short probe that already
+# ran out of patience gives the same answer as the full one.
+PROBE_ROUNDS = (25, BOOST_ROUNDS)
 
 
 def fit_boosted(train: DataFrame, feature_names: Sequence[str], order_col: str = "row_number") -> tuple[PipelineModel, int]:
@@ -106,8 +117,12 @@ def fit_boosted(train: DataFrame, feature_names: Sequence[str], order_col: str =
     valid_part = train.where(F.col(order_col) > cut)
     rounds = 1
     if valid_part.limit(1).count() > 0:
-        probe = Pipeline(stages=[asm, _boost(BOOST_ROUNDS)]).fit(fit_part)
-        errors = probe.stages[-1].evaluateEachIteration(asm.transform(valid_part), "squared")
-        rounds = best_round(errors)
+        valid_vectors = asm.transform(valid_part)
+        for size in PROBE_ROUNDS:
+            probe = Pipeline(stages=[asm, _boost(size)]).fit(fit_part)
+            errors = probe.stages[-1].evaluateEachIteration(valid_vectors, "squared")
+            rounds, stopped = _scan_rounds(errors, BOOST_PATIENCE)
+            if stopped:
+                break
     final = Pipeline(stages=[asm, _boost(rounds)]).fit(train)
     return final, rounds

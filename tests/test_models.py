@@ -73,3 +73,21 @@ def test_sequence_model_beats_mean(spark):
     scored = scored.select(F.col("col.label").alias("label"), F.col("col.prediction").alias("prediction"))
     mean = split.where("split = 'train'").agg(F.avg("label")).collect()[0][0]
     assert len(models) == 24 and _rmse(scored) < 0.5 * _rmse(scored.withColumn("m", F.lit(mean)), "m")
+
+
+def test_boosting_prefix_is_deterministic(spark):
+    """A shorter boosting fit equals the first rounds of a longer one, which the staged
+    round search relies on."""
+    split = planted(spark).where("series_id = 'b' AND split = 'train'")
+    asm = TR.assembler(FEATURES)
+    data = asm.transform(split)
+    short = TR._boost(4).fit(data).evaluateEachIteration(data, "squared")
+    long = TR._boost(8).fit(data).evaluateEachIteration(data, "squared")
+    assert list(short) == list(long)[:4]
+
+
+def test_boosted_fit_reports_rounds(spark):
+    split = planted(spark).where("series_id = 'a' AND split = 'train'")
+    model, rounds = TR.fit_boosted(split, FEATURES)
+    assert 1 <= rounds <= TR.BOOST_ROUNDS
+    assert model.stages[-1].getNumTrees == rounds
