@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -51,13 +50,6 @@ def per_series(ids: Sequence[str], fit_one: Callable[[str], object], parallelism
         return list(pool.map(fit_one, ids))
 
 
-@dataclass
-class SeriesModel:
-    series_id: str
-    model: PipelineModel
-    rounds: int | None = None
-
-
 def _forest(feature_names: Sequence[str], depth: int) -> RandomForestRegressor:
     return RandomForestRegressor(
         featuresCol=FEATURES, labelCol=LABEL, numTrees=FOREST_TREES, seed=SEED, maxDepth=depth,

@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _by(keys: Sequence[str]) -> list:
-    return [F.col(k) for k in keys]
-
-
 def impute_group_mean(
     df: DataFrame,
     columns: Sequence[str],

@@ -24,9 +24,6 @@ TARGET = "price_proxy"
 LAGS = (1, 6, 24)
 CALENDAR = ("year", "month", "weekday", "hour", "calendar_week")
 ENCODINGS = ("hour_sin", "hour_cos", "weekday_sin", "weekday_cos", "is_weekend")
-IMBALANCE_AVGS = (
-    "avg_systemimbalance", "avg_netregulationvolume", "avg_positive_price", "avg_negative_price",
-)
 
 
 @dataclass(frozen=True)

@@ -18,9 +18,6 @@ from ..operators.series import latest_row
 from .features import TARGET, Geography, model_features, rate_lag_columns
 from .master import KEYS
 
-PROFILE_KEYS = ("month", "weekday", "hour")
-
-
 def similar_days_by_month(features: DataFrame, requests: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Per valid request, its series' history rows with the target date's month and weekday (Monday = 0).
 

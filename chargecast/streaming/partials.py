@@ -156,6 +156,3 @@ def merge_days(spark: SparkSession, fresh: DataFrame, table: str) -> None:
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
 
-
-def touched_days(parts: DataFrame) -> DataFrame:
-    return parts.select("day").distinct()
