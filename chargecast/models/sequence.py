@@ -29,11 +29,14 @@ def sample_inputs(samples: DataFrame, carry: Sequence[str] = ("last_load",)) ->
     return F.concat(F.col("history"), F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in carry]))
 
 
-def fit_multi_horizon(train: DataFrame, horizon: int = HORIZON) -> list[tuple[float, list[float]]]:
-    """Fit one linear model per horizon; returns ``(intercept, coefficients)`` per horizon."""
+def fit_multi_horizon(train: DataFrame, horizon: int = HORIZON) -> list[tuple[float, list[float]]] | None:
+    """Fit one linear model per horizon; returns ``(intercept, coefficients)`` per horizon,
+    or None when there is no training sample (every series shorter than one window)."""
     data = train.select(array_to_vector(sample_inputs(train)).alias("x"),
                         *[F.col("target")[h].alias(f"y{h}") for h in range(horizon)]).persist()
-    data.count()
+    if data.count() == 0:
+        data.unpersist()
+        return None
     def fit(h: int) -> tuple[float, list[float]]:
         lr = LinearRegression(featuresCol="x", labelCol=f"y{h}", solver="normal", regParam=RIDGE,
                               elasticNetParam=0.0, standardization=True)
@@ -48,8 +51,12 @@ def fit_multi_horizon(train: DataFrame, horizon: int = HORIZON) -> list[tuple[fl
         data.unpersist()
 
 
-def predict_multi_horizon(samples: DataFrame, models: Sequence[tuple[float, Sequence[float]]]) -> Column:
-    """Array of predictions (one per horizon) from the fitted coefficients, as one expression."""
+def predict_multi_horizon(samples: DataFrame, models: Sequence[tuple[float, Sequence[float]]] | None,
+                          horizon: int = HORIZON) -> Column:
+    """Array of predictions (one per horizon) from the fitted coefficients, as one expression.
+    Without fitted models every prediction is NULL."""
+    if models is None:
+        return F.array_repeat(F.lit(None).cast("double"), horizon)
     x = sample_inputs(samples)
     preds = []
     for intercept, coefs in models:
