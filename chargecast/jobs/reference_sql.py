@@ -534,3 +534,15 @@ SELECT request_id, series_id, target AS target_date, count(*) AS hours_known,
        avg(price_proxy) FILTER (WHERE is_best) AS cheapest_mean_price,
        avg(price_proxy) FILTER (WHERE is_rec) - avg(price_proxy) FILTER (WHERE is_best) AS regret
 FROM scored GROUP BY ALL"""
+
+FUTURE_FEATURES_SQL = f"""WITH {FEATURES_CTE}, {HORIZON_CTE},
+prof AS (SELECT series_id, CAST(month(timestamp) AS INTEGER) AS month, CAST(isodow(timestamp) - 1 AS INTEGER) AS weekday,
+                CAST(hour(timestamp) AS INTEGER) AS hour, avg(avg_load) AS mean_load FROM features GROUP BY ALL),
+pday AS (SELECT series_id, month, weekday, avg(mean_load) AS day_load FROM prof GROUP BY ALL),
+state AS (SELECT series_id, arg_max(price_proxy, timestamp) AS lag_1 FROM features GROUP BY series_id)
+SELECT h.request_id, h.hour,
+       CASE WHEN d.series_id IS NULL THEN 0.0 WHEN p.series_id IS NOT NULL THEN p.mean_load ELSE d.day_load END AS avg_load,
+       sin(2 * pi() * h.hour / 24) AS hour_sin, cos(2 * pi() * h.weekday / 7) AS weekday_cos, h.is_weekend,
+       st.lag_1 AS price_proxy_lag_1h
+FROM horizon h LEFT JOIN prof p USING (series_id, month, weekday, hour) LEFT JOIN pday d USING (series_id, month, weekday)
+     LEFT JOIN state st USING (series_id)"""

@@ -69,6 +69,7 @@ CASES = [
     ("assemble_feature_vectors", features.assemble_feature_vectors, R.ASSEMBLE_FEATURE_VECTORS_SQL,
      ["series_id", "timestamp"]),
     ("backtest_recommendations", advice.backtest_recommendations, R.BACKTEST_RECOMMENDATIONS_SQL, ["request_id"]),
+    ("future_features", advice.future_features, R.FUTURE_FEATURES_SQL, ["request_id", "hour"]),
 ]
 
 
