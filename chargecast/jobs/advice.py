@@ -93,10 +93,13 @@ def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.select("request_id", "step", "slot", "hour", "month", "weekday", "iso_week", "is_weekend")
 
 
-def _slots_with_profile(spark: SparkSession, data_dir: str, columns=("mean_price",), geo=None) -> DataFrame:
+def _slots_with_profile(spark: SparkSession, data_dir: str, columns=("mean_price",), geo=None,
+                        feats: DataFrame | None = None) -> DataFrame:
     geo = geo or common.geography(spark, data_dir)
+    feats = feats if feats is not None else common.features(spark, data_dir, geo)
     horizon = PR.forecast_horizon(common.valid(spark, data_dir), carry=["confidence_level"])
-    return PR.profile_or_default(horizon, _profile(spark, data_dir, geo), list(columns))
+    profile = PR.similar_day_profile(feats, PR.profile_columns(geo))
+    return PR.profile_or_default(horizon, profile, list(columns))
 
 
 def profile_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,16 +114,19 @@ def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_features(spark: SparkSession, data_dir: str) -> DataFrame:
     geo = common.geography(spark, data_dir)
     cols = ["mean_price", *[f"mean_{c}" for c in PR.profile_columns(geo)]]
-    slots = _slots_with_profile(spark, data_dir, cols, geo)
-    fut = PR.future_features(slots, PR.latest_state(common.features(spark, data_dir, geo)), geo)
+    feats = common.features_once(spark, data_dir, geo)
+    slots = _slots_with_profile(spark, data_dir, cols, geo, feats)
+    fut = PR.future_features(slots, PR.latest_state(feats), geo)
     return fut.select("request_id", "hour", "avg_load", "hour_sin", "weekday_cos", "is_weekend",
                       f"{TARGET}_lag_1h")
 
 
 def _blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in day forecast (the series' last known price for every slot), blended with the profile."""
-    slots = _slots_with_profile(spark, data_dir)
-    state = PR.latest_state(common.features(spark, data_dir))
+    geo = common.geography(spark, data_dir)
+    feats = common.features_once(spark, data_dir, geo)
+    slots = _slots_with_profile(spark, data_dir, geo=geo, feats=feats)
+    state = PR.latest_state(feats)
     day = slots.join(state.select(*KEYS, F.col("lag_1").alias("raw_price")), list(KEYS), "left")
     day = day.withColumnRenamed("mean_price", "profile_price")
     return RC.blend_level_shape(day)
@@ -189,7 +195,7 @@ def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     among the actual four cheapest, the mean actual price of the recommended
     hours, the mean of the actual cheapest four, and the difference (regret).
     """
-    feats = common.features(spark, data_dir)
+    feats = common.features_once(spark, data_dir)
     reqs = common.valid(spark, data_dir).select("request_id", *KEYS, "target")
     actual = feats.select(*KEYS, F.to_date("timestamp").alias("target"), "hour", TARGET).where(
         F.col(TARGET).isNotNull())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..plans.features import Geography, build_features, build_training_set, load_geography
 from ..plans.master import build_master
 from ..plans.requests import resolve_province, valid_requests
+from ..session import cut_lineage
 from ..sources.feeds import read_feeds, read_table
 
 
@@ -24,6 +25,12 @@ def features(spark: SparkSession, data_dir: str, geo: Geography | None = None) -
     return build_features(master(spark, data_dir), geo or geography(spark, data_dir))
 
 
+def features_once(spark: SparkSession, data_dir: str, geo: Geography | None = None) -> DataFrame:
+    """The feature table materialized once (reliable checkpoint in the shared work folder), for
+    jobs that read it in several branches: the raw feeds are then scanned and rolled up once."""
+    return cut_lineage(features(spark, data_dir, geo))
+
+
 def training_set(spark: SparkSession, data_dir: str, geo: Geography | None = None) -> DataFrame:
     geo = geo or geography(spark, data_dir)
     return build_training_set(features(spark, data_dir, geo), geo)

@@ -185,7 +185,7 @@ def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = common.requests(spark, data_dir)
     run = fresh_path(spark, "recommendations")
     quarantined_requests(reqs).write.mode("overwrite").parquet(f"{run}/quarantine")
-    feats = common.features(spark, data_dir, geo)
+    feats = common.features_once(spark, data_dir, geo)
     cols = ["mean_price", *[f"mean_{c}" for c in PR.profile_columns(geo)]]
     horizon = PR.forecast_horizon(common.valid(spark, data_dir), carry=["confidence_level"])
     slots = PR.profile_or_default(horizon, PR.similar_day_profile(feats, PR.profile_columns(geo)), cols)
