@@ -261,3 +261,19 @@ def test_arima_beats_mean_on_ar1_and_falls_back():
     short = auto_arima(np.array([1.0, 2.0, 3.0]), 2)
     assert short[4] and list(short[0]) == [3.0, 3.0]
     del test
+
+
+def test_csv_feed_reads_with_declared_types(spark, tmp_path):
+    from chargecast.sources.feeds import read_csv_feed
+
+    # Made-up delivery rows for the test, one with a missing total and one with a blank.
+    path = tmp_path / "demand.csv"
+    path.write_text("series_id,ts,total_load,received_at,batch_id\n"
+                    "zn-a,2024-01-01 00:15:00,8123.5,2024-01-02 06:00:00,7\n"
+                    "zn-a,2024-01-01 00:30:00,,2024-01-02 06:00:00,7\n")
+    df = read_csv_feed(spark, str(path), "demand_raw")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "timestamp_ntz", "double",
+                                                                     "timestamp_ntz", "bigint"]
+    rows = df.orderBy("ts").collect()
+    assert rows[0]["total_load"] == 8123.5 and rows[1]["total_load"] is None
+    assert rows[0]["ts"] == dt.datetime(2024, 1, 1, 0, 15)
