@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import hour_floor, iso_calendar, sunday_calendar
 from ..functions.text import display_form, numeric_text_accepted, numeric_text_value, region_code, region_compact
 from ..plans import master as M
-from ..session import store_path
+from ..session import input_key, store_path
 from ..sources.feeds import FEEDS, read_feeds, read_table, replace_table
 from . import common
 
@@ -21,7 +21,7 @@ def ingest_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stats = []
     for name in FEEDS:
-        target = store_path(spark, "raw", name)
+        target = store_path(spark, "raw", input_key(data_dir), name)
         replace_table(read_table(spark, data_dir, name), target)
         stored = spark.read.schema(read_table(spark, data_dir, name).schema).parquet(target)
         stats.append(stored.agg(
@@ -85,7 +85,7 @@ def align_hourly_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly master table and store it (replaced on each run); returns the stored table."""
     built = common.master(spark, data_dir)
-    target = store_path(spark, "master")
+    target = store_path(spark, "master", input_key(data_dir))
     replace_table(built, target)
     return spark.read.schema(built.schema).parquet(target)
 

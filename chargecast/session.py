@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -35,6 +36,11 @@ def store_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), "chargecast", *parts)
 
 
+def input_key(data_dir: str) -> str:
+    """Short stable name for an input folder, so stored tables of different inputs never collide."""
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique location under the work folder for one run's output."""
     return os.path.join(work_dir(spark), "chargecast", *parts, uuid.uuid4().hex)
