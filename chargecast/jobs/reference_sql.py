@@ -546,3 +546,22 @@ SELECT h.request_id, h.hour,
        st.lag_1 AS price_proxy_lag_1h
 FROM horizon h LEFT JOIN prof p USING (series_id, month, weekday, hour) LEFT JOIN pday d USING (series_id, month, weekday)
      LEFT JOIN state st USING (series_id)"""
+
+
+def _quality(table: str, key: tuple[str, ...], measures: tuple[str, ...]) -> str:
+    order = ", ".join(f"{c} NULLS FIRST" for c in ("received_at", "batch_id", *measures))
+    w = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
+    same = " AND ".join(f"{m} IS NOT DISTINCT FROM lag({m}) {w}" for m in measures)
+    return f"""SELECT '{table.removesuffix("_raw")}' AS feed, batch_id, count(*) AS rows,
+       count(*) FILTER (WHERE received_at > ts + INTERVAL 24 HOUR) AS late_rows,
+       count(*) FILTER (WHERE has_prev AND same) AS repeated_rows,
+       count(*) FILTER (WHERE has_prev AND NOT same) AS corrected_rows
+FROM (SELECT *, (lag(1) {w}) IS NOT NULL AS has_prev, ({same}) AS same FROM {table}) GROUP BY batch_id"""
+
+
+DELIVERY_QUALITY_SQL = " UNION ALL ".join(_quality(t, k, m) for t, (k, m) in {
+    "imbalance_raw": (("series_id", "ts"), ("status", "imbalance", "regulation", "positive_price", "negative_price")),
+    "solar_raw": (("series_id", "ts", "region"), ("measured", "capacity")),
+    "wind_raw": (("series_id", "ts", "region"), ("measured", "capacity")),
+    "demand_raw": (("series_id", "ts"), ("total_load",)),
+}.items())

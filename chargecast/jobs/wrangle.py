@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import hour_floor, iso_calendar, sunday_calendar
 from ..functions.text import display_form, numeric_text_accepted, numeric_text_value, region_code, region_compact
+from ..operators.resample import redelivery_flags
 from ..plans import master as M
 from ..session import input_key, store_path
 from ..sources.feeds import FEEDS, read_feeds, read_table, replace_table
@@ -116,3 +117,31 @@ def normalize_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.select("raw_name", code.alias("code"), region_compact(F.col("raw_name")).alias("compact"),
                         display_form(code).alias("display"))
 
+
+
+# Row key and measures of each feed, for telling re-sent rows from corrections.
+FEED_KEYS = {
+    "imbalance_raw": (("series_id", "ts"), ("status", "imbalance", "regulation", "positive_price", "negative_price")),
+    "solar_raw": (("series_id", "ts", "region"), ("measured", "capacity")),
+    "wind_raw": (("series_id", "ts", "region"), ("measured", "capacity")),
+    "demand_raw": (("series_id", "ts"), ("total_load",)),
+}
+LATE_AFTER_HOURS = 24
+
+
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and delivery batch: rows, rows arriving more than a day after their time,
+    exact re-sends of an earlier delivery, and corrections (same key, changed measure)."""
+    parts = []
+    for table, (key, measures) in FEED_KEYS.items():
+        flagged = redelivery_flags(read_table(spark, data_dir, table), key, measures)
+        late = (F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS"))
+        parts.append(flagged.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
+            F.count_if("is_repeat").alias("repeated_rows"), F.count_if("is_correction").alias("corrected_rows"),
+        ).select(F.lit(table.removesuffix("_raw")).alias("feed"), "batch_id", "rows", "late_rows",
+                 "repeated_rows", "corrected_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

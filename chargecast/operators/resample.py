@@ -89,3 +89,23 @@ def pivot_region_means(
         for suffix, value in measures.items():
             aggs.append(F.avg(F.when(hit, value)).alias(f"{names[region]}_{suffix}"))
     return df.groupBy(*keys, hour_floor(F.col(ts)).alias(out_ts)).agg(*aggs)
+
+
+def redelivery_flags(df: DataFrame, key: Sequence[str], measures: Sequence[str],
+                     order: Sequence[str] = ("received_at", "batch_id")) -> DataFrame:
+    """Flag rows delivered again for the same key: ``is_repeat`` when the measures equal the
+    previous delivery's (NULL-safe), ``is_correction`` when they differ.
+
+    The window is partitioned by the full row key (series, time, region), so
+    a hot series still spreads over its many keys. Deliveries at the same
+    moment are ordered by their measures, so the flags never depend on row order.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in (*order, *measures)])
+    prev = [F.lag(F.col(m)).over(w) for m in measures]
+    has_prev = F.lag(F.lit(1)).over(w).isNotNull()
+    same = F.lit(True)
+    for m, p in zip(measures, prev):
+        same = same & F.col(m).eqNullSafe(p)
+    return df.select("*", (has_prev & same).alias("is_repeat"), (has_prev & ~same).alias("is_correction"))

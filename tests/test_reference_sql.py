@@ -70,6 +70,7 @@ CASES = [
      ["series_id", "timestamp"]),
     ("backtest_recommendations", advice.backtest_recommendations, R.BACKTEST_RECOMMENDATIONS_SQL, ["request_id"]),
     ("future_features", advice.future_features, R.FUTURE_FEATURES_SQL, ["request_id", "hour"]),
+    ("delivery_quality", wrangle.delivery_quality, R.DELIVERY_QUALITY_SQL, ["feed", "batch_id"]),
 ]
 
 
