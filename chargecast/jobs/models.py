@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..models import sequence as SQ
 from ..models import store as ST
+from ..models.trees import per_series
 from ..operators.sequences import sequence_samples
 from ..operators.series import chronological_split
 from ..plans import modeling as MD
@@ -27,6 +28,8 @@ from . import common
 # Stand-in predictors scored by the error jobs, in candidate order: each predicts
 # the price with one of its stored lags.
 LAG_PREDICTORS = (("lag_1", f"{TARGET}_lag_1h"), ("lag_24", f"{TARGET}_lag_24h"))
+# Zones whose hourly recursions are served at the same time.
+SERVING_PARALLELISM = 4
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,11 +197,14 @@ def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cut_lineage(SV.request_rows(future, model_features(geo)))
 
     out = f"{run}/forecasts"
-    for i, m in enumerate(meta):
-        if m["model_path"] is None:
-            continue
+
+    def serve(item) -> None:
+        i, m = item
         part = SV.recursive_forecast(rows.where(F.col("series_id") == m["series_id"]), ST.load_model(m["model_path"]))
         part.write.mode("overwrite").parquet(f"{out}/part{i:06d}")
+
+    # Zones are independent, so several zones' 24-step recursions run at once.
+    per_series([(i, m) for i, m in enumerate(meta) if m["model_path"] is not None], serve, SERVING_PARALLELISM)
     forecasts = spark.read.schema("request_id bigint, preds array<double>").parquet(f"{out}/*") if any(
         m["model_path"] for m in meta) else rows.select("request_id", F.lit(None).cast("array<double>").alias("preds"))
     rmse = ST.read_metadata(spark, root).select("series_id", "served_rmse")
