@@ -56,3 +56,33 @@ def test_coerce_int(spark):
     texts = ["7", "7.0", " 8 ", "7.5", "x", "", None, "1e2", "-3"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(coerce_int(F.col("t"))).collect()] == [7, 7, 8, None, None, None, None, 100, -3]
+
+
+quarter_rows = st.lists(
+    st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 11), st.sampled_from(["North Side", "Lièvremont"]),
+              st.one_of(st.none(), st.floats(-100, 100, allow_nan=False))),
+    min_size=1, max_size=40)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=quarter_rows)
+def test_pivot_matches_brute_force_under_any_partitioning(spark, rows):
+    from chargecast.plans.master import pivot_solar
+
+    data = [(s, T0 + dt.timedelta(minutes=15 * q), r, v, 1.0) for s, q, r, v in rows]
+    df = spark.createDataFrame(data, "series_id string, ts timestamp_ntz, region string, measured double, "
+                                     "capacity double").repartition(4)
+    got = {(r["series_id"], r["timestamp"]): r for r in pivot_solar(df).collect()}
+    want: dict = {}
+    for s, q, r, v in rows:
+        if v is not None:
+            hour = (T0 + dt.timedelta(minutes=15 * q)).replace(minute=0)
+            want.setdefault((s, hour), {}).setdefault(r, []).append(v)
+    assert set(got) == set(want)
+    for k, by_region in want.items():
+        for region, col in (("North Side", "area_northside_pv_production"), ("Lièvremont", "area_lievremont_pv_production")):
+            vals = by_region.get(region)
+            if vals is None:
+                assert col not in got[k].asDict() or got[k][col] is None
+            else:
+                assert abs(got[k][col] - sum(vals) / len(vals)) <= 1e-9 * max(1.0, abs(sum(vals)))
