@@ -42,7 +42,11 @@ def _per_series_predictions(spark: SparkSession, split: DataFrame, feature_names
     by_series = os.path.join(run, "split")
     split.write.mode("overwrite").partitionBy("series_id").parquet(by_series)
     stored = spark.read.schema(split.schema).parquet(by_series)
-    ids = TRE.series_ids(stored)
+    # One small aggregate tells which series have both training and test rows.
+    sizes = stored.groupBy("series_id").agg(
+        F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"))
+    usable = {r[0] for r in sizes.where("n_train > 0 AND n_test > 0").select("series_id").collect()}
+    ids = sorted(usable)
     models: dict[str, tuple] = {}
 
     def fit_one(item):
@@ -50,8 +54,6 @@ def _per_series_predictions(spark: SparkSession, split: DataFrame, feature_names
         rows = stored.where(F.col("series_id") == sid)
         train = rows.where(F.col("split") == "train")
         test = rows.where(F.col("split") == "test")
-        if train.limit(1).count() == 0 or test.limit(1).count() == 0:
-            return sid, None, None
         if kind == "forest":
             model, rounds = TRE.fit_forest(train, feature_names), None
         else:
@@ -67,19 +69,11 @@ def _per_series_predictions(spark: SparkSession, split: DataFrame, feature_names
             models[sid] = (model, rounds)
     schema = "series_id string, timestamp timestamp_ntz, label double, prediction double" + (
         ", rounds int" if kind == "boosted" else "")
-    written = [os.path.join(run, "predictions", f"part{i:06d}") for i, _ in enumerate(ids)]
-    existing = [p for p in written if _exists(spark, p)]
-    preds = spark.read.schema(schema).parquet(*existing) if existing else spark.createDataFrame([], schema)
+    preds = (spark.read.schema(schema).parquet(os.path.join(run, "predictions", "*")) if ids
+             else spark.createDataFrame([], schema))
     return preds, models
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 # Concurrent per-series fits. A forest level aggregates statistics for many
 # trees at once, so forests run one at a time; boosting grows one small tree
 # per round and is dominated by job latency, so several series run together.
