@@ -203,3 +203,13 @@ def approx_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table: imputed master, price target, utilization rates, row lags and encodings."""
+    return common.features(spark, data_dir)
+
+
+def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-free, filled training matrix with ``is_filled`` for inserted hours."""
+    return common.training_set(spark, data_dir)

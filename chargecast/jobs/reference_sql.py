@@ -565,3 +565,5 @@ DELIVERY_QUALITY_SQL = " UNION ALL ".join(_quality(t, k, m) for t, (k, m) in {
     "wind_raw": (("series_id", "ts", "region"), ("measured", "capacity")),
     "demand_raw": (("series_id", "ts"), ("total_load",)),
 }.items())
+
+BUILD_FEATURE_TABLE_SQL = f"WITH {FEATURES_CTE} SELECT * FROM features"

@@ -71,6 +71,7 @@ CASES = [
     ("backtest_recommendations", advice.backtest_recommendations, R.BACKTEST_RECOMMENDATIONS_SQL, ["request_id"]),
     ("future_features", advice.future_features, R.FUTURE_FEATURES_SQL, ["request_id", "hour"]),
     ("delivery_quality", wrangle.delivery_quality, R.DELIVERY_QUALITY_SQL, ["feed", "batch_id"]),
+    ("build_feature_table", features.build_feature_table, R.BUILD_FEATURE_TABLE_SQL, ["series_id", "timestamp"]),
 ]
 
 
