@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_path
 from .near_duplicates import near_duplicates
 from .repeated_passages import remove_repeated_passages
+from .sharding import write_shards
+from .token_counts import count_tokens
+from .toxicity import score_toxicity
+from .url_rules import judge_urls
+
+PIECE_MODEL = "piece_bpe_32k.model"
+SHARDS = [f"shard-{n:03d}" for n in range(64)]
+
+# Host, path and verdict.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +40,42 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates of every document, and the one document of each group to keep."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def toxicity_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled texts that a toxicity model may learn from: four fifths, by the checksum of doc_id."""
+    labels = _table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
+    return _table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; held_out marks those whose labels the model never learns from."""
+    scored = score_toxicity(_table(spark, data_dir, "documents"), toxicity_training_rows(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether it is longer than a context of 4,096 tokens."""
+    return count_tokens(_table(spark, data_dir, "documents"), _tokenizer(PIECE_MODEL))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to 64 shards, and return where each one is, as read from the shards."""
+    path = fresh_path(spark, "llm", "shards")
+    write_shards(_table(spark, data_dir, "documents"), path, SHARDS)
+    return spark.read.parquet(path).select("doc_id", "slot", "shard", F.octet_length("text").alias("n_bytes"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")
