@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_path
+from .benchmark_leaks import find_benchmark_leaks
+from .embedding_duplicates import embedding_duplicates
+from .main_text import extract_main_text
 from .near_duplicates import near_duplicates
+from .piece_lattice import decode_pieces, encode_pieces
 from .repeated_passages import remove_repeated_passages
 from .sharding import write_shards
 from .token_counts import count_tokens
@@ -79,3 +83,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that each document contains."""
+    return find_benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding among those with its label."""
+    return embedding_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def nbest_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best segmentation of every document and its runner-up, and whether decoding restores the text."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs, _tokenizer(PIECE_MODEL), with_text=True)
+    return decode_pieces(encoded, _tokenizer(PIECE_MODEL)).select(
+        "doc_id", F.size("ids").alias("n_pieces"), "score", F.col("alternatives")[0]["score"].alias("second_score"),
+        F.xxhash64("ids").alias("ids_hash"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))

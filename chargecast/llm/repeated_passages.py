@@ -12,13 +12,14 @@ for a repeated one by chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .graph import rekeyed
 from .words import WordGroup, window_hashes, word_groups
@@ -131,8 +132,9 @@ def _removal(width: int):
                     kept.append(b" ".join(parts))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(words.first, rows), pa.array(np.diff(words.bounds), pa.int64()),
-                    pa.array(counts), pa.array(kept, pa.binary()).cast(pa.string())],
-                    ["doc_id", "n_words", "n_removed", "kept_text"])
+                    pa.array(counts), pa.array(kept, pa.binary()).cast(pa.string()),
+                    batch.column("carried").slice(words.first, rows)],
+                    ["doc_id", "n_words", "n_removed", "kept_text", "carried"])
 
     return run
 
@@ -144,22 +146,27 @@ def _repeated(hashes: DataFrame) -> DataFrame:
         F.collect_list("hash").alias("hashes"))
 
 
-def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS,
+                             carry: Sequence[str] = ()) -> DataFrame:
     """Remove every word that lies in a window of ``window_words`` words that occurs elsewhere too.
 
-    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored. All occurrences go,
-    the first included, and so do those that repeat within one document. Windows are judged on the
-    input as it is. Returns a row per input row: doc_id, n_words, n_removed and kept_text, the kept
-    words joined by single spaces.
+    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored but for those named in
+    ``carry``. All occurrences go, the first included, and so do those that repeat within one
+    document. Windows are judged on the input as it is. Returns a row per input row: doc_id, n_words,
+    n_removed, kept_text (the kept words joined by single spaces) and carried, a struct of the
+    columns to carry (null without any).
 
     Null, empty and blank texts have no words and an empty kept_text. Texts shorter than a window
     stay whole. Rows with a null doc_id count as places where a window occurs, but keep all words.
     Repeated rows are repeated passages. An empty table gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    carried = F.struct(*[F.col(f"`{name}`") for name in carry]) if carry else F.lit(None).cast("string")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       carried.alias("carried"))
     schema = "doc_id long, hash long"
     # Both joins shuffle the texts in the same way, so Spark does it once.
-    anchors = _repeated(docs.mapInArrow(_anchors(window_words), schema))
+    anchors = _repeated(docs.select("doc_id", "text").mapInArrow(_anchors(window_words), schema))
     windows = _repeated(docs.join(anchors, "doc_id", "left").mapInArrow(_windows(window_words), schema))
-    return docs.join(windows, "doc_id", "left").mapInArrow(
-        _removal(window_words), "doc_id long, n_words long, n_removed long, kept_text string")
+    result = StructType().add("doc_id", "long").add("n_words", "long").add("n_removed", "long").add(
+        "kept_text", "string").add(docs.schema["carried"])
+    return docs.join(windows, "doc_id", "left").mapInArrow(_removal(window_words), result)
