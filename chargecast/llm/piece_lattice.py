@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import count
 from math import log
 
 import numpy as np
@@ -33,6 +34,7 @@ ROWS_AT_ONCE = 2000
 
 _SPACE = "▁"
 _BYTE_PENALTY = 10.0
+_TIE = 1e-9  # differences up to this come from rounding
 
 SCHEMA = ("doc_id long, ids array<int>, score double, "
           "alternatives array<struct<score: double, place: array<int>, length: array<int>, ids: array<array<int>>>>")
@@ -117,19 +119,22 @@ class PieceLattice:
         """The ``n_best`` best segmentations of a unit, as (score, ids), best first."""
         best, into = self._forward(unit)
         out: list[tuple[float, tuple[int, ...]]] = []
-        # Cost, edges from the end (ties: later edges first, as in best()), place, score behind it, path.
-        queue: list[tuple] = [(-best[-1], (), len(unit), 0.0, None)]
+        order = count()
+        # By how much the path from the end falls short of the best one, place, order, path. Of equally
+        # good paths the one that is furthest goes on, so long runs of ties cost no more than others.
+        queue: list[tuple] = [(0.0, len(unit), next(order), None)]
         while queue and len(out) < self.n_best:
-            cost, ranks, place, behind, path = heappop(queue)
+            loss, place, _, path = heappop(queue)
             if place == 0:
                 ids: list[int] = []
                 while path:
                     ids += path[0]
                     path = path[1]
-                out.append((-cost, tuple(ids)))
+                out.append((best[-1] - loss, tuple(ids)))
                 continue
-            for rank, (reached, start, ids, score) in enumerate(sorted(into[place], reverse=True)):
-                heappush(queue, (-(reached + behind), (*ranks, rank), start, score + behind, (ids, path)))
+            for reached, start, ids, _ in into[place]:
+                less = best[place] - reached
+                heappush(queue, (loss + less if less > _TIE else loss, start, next(order), (ids, path)))
         return out
 
     def split(self, text: str) -> list[str]:
@@ -190,12 +195,18 @@ class _Encoder:
             low += len(own)
         return gathered, offsets, scores, others
 
+    def _segmentations(self, number: int) -> list[tuple[float, tuple[int, ...]]]:
+        """The best segmentations of a unit; of equally good ones, the one in use comes first."""
+        used = tuple(self.ids[self.starts[number]:self.starts[number + 1]])
+        others = [found for found in self.lattice.segment(self.names[number]) if found[1] != used]
+        return [(self.scores[number], used), *others][:self.lattice.n_best]
+
     def _alternatives(self, units: np.ndarray, gaps: np.ndarray, places: np.ndarray, best: float) -> list[dict]:
         """The text's next segmentations: where they replace how many of the best one's ids by which."""
         wanted = self.lattice.n_best - 1
         closest = np.argpartition(gaps, wanted)[:wanted] if len(gaps) > wanted else np.arange(len(gaps))
         combined: list[tuple[float, tuple]] = [(0.0, ())]
-        found_at = {at: self.lattice.segment(self.names[units[at]]) for at in sorted(closest.tolist())}
+        found_at = {at: self._segmentations(int(units[at])) for at in sorted(closest.tolist())}
         for at, found in found_at.items():
             combined = sorted((loss + found[0][0] - score, (*changes, (at, k)) if k else changes)
                               for loss, changes in combined for k, (score, _) in enumerate(found))[:wanted + 1]
