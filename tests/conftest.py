@@ -1,28 +1,16 @@
-"""Shared fixtures: a local Spark session, the test-data folder and a DuckDB reader."""
+"""Shared fixture: a local Spark session."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("imbalance_raw", "solar_raw", "wind_raw", "demand_raw", "province_ref", "charge_requests")
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01, sf0.1 and odd")
-    return root
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Spark's Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")]).rstrip(os.pathsep)
 
 
 @pytest.fixture(scope="session")
@@ -40,66 +28,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
-    return con
-
-
-def _norm(v):
-    if v is None or v is pd.NaT:
-        return None
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and not hasattr(v, "isoformat"):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
-def _rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    pdf = pdf[columns].astype(object)
-    rows = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x) if not isinstance(x, float) else f"{x:.6e}")
-                                            for x in r))
-
-
-def _close(a, b) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, tuple) or isinstance(b, tuple):
-        return isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b) and all(
-            _close(x, y) for x, y in zip(a, b))
-    if isinstance(a, float) or isinstance(b, float):
-        try:
-            return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
-        except (TypeError, ValueError):
-            return False
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return pd.Timestamp(a) == pd.Timestamp(b)
-    return a == b
-
-
-def assert_same_rows(spark_df, sql: str, folder: str, key: list[str] | None = None) -> None:
-    """The Spark result and the DuckDB statement give the same multiset of rows (floats to 1e-9)."""
-    got = spark_df.toPandas()
-    want = duck_for(folder).execute(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    assert len(got) == len(want), (len(got), len(want))
-    cols = list(got.columns)
-    if key:
-        got = got.sort_values(key, kind="stable")
-        want = want.sort_values(key, kind="stable")
-        g = [tuple(_norm(v) for v in r) for r in got[cols].astype(object).itertuples(index=False, name=None)]
-        w = [tuple(_norm(v) for v in r) for r in want[cols].astype(object).itertuples(index=False, name=None)]
-    else:
-        g, w = _rows(got, cols), _rows(want, cols)
-    for i, (a, b) in enumerate(zip(g, w)):
-        for c, x, y in zip(cols, a, b):
-            assert _close(x, y), f"row {i} column {c}: spark={x!r} duckdb={y!r}\n{a}\n{b}"

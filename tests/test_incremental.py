@@ -8,7 +8,7 @@ import tempfile
 from chargecast.jobs import common
 from chargecast.sources.feeds import read_table
 from chargecast.streaming import incremental as INC
-from conftest import data_dir
+from table_checks import data_dir
 
 MEASURE_TOL = 1e-9
 

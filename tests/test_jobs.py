@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chargecast.jobs import common, features, models
 from chargecast.plans.features import TARGET
 from chargecast.sources.feeds import read_table
-from conftest import data_dir
+from table_checks import data_dir
 
 
 def test_approx_quartiles_within_rank_error(spark):

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from chargecast.jobs import advice, common, features, models, wrangle
-from conftest import data_dir
+from table_checks import data_dir
 
 LIGHT_JOBS = [
     wrangle.hourly_imbalance, wrangle.hourly_load, wrangle.solar_region_pivot, wrangle.wind_region_pivot,

@@ -9,7 +9,7 @@ import pytest
 
 from chargecast.jobs import advice, features, models, wrangle
 from chargecast.jobs import reference_sql as R
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 
 CASES = [
     ("ingest_raw_feeds", wrangle.ingest_raw_feeds, R.INGEST_RAW_FEEDS_SQL, ["feed"]),
