@@ -210,7 +210,7 @@ def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     rmse = ST.read_metadata(spark, root).select("series_id", "served_rmse")
 
     day = slots.select("request_id", "series_id", "target", "slot", "hour", "month", "confidence_level",
-                       F.col("mean_price").alias("profile_price"))
+                       F.when(F.col("imputed"), 0.0).otherwise(F.col("mean_price")).alias("profile_price"))
     day = day.join(forecasts, "request_id", "left").join(rmse, "series_id", "left")
     day = day.withColumn("raw_price", F.col("preds")[F.col("hour")])
     hourly = RC.tiers(RC.with_interval(RC.blend_level_shape(day), rmse=F.coalesce(

@@ -10,7 +10,9 @@ small NumPy code:
   (Hannan and Rissanen, 1982): a long autoregression estimates the
   innovations, then ``y_t`` is regressed on its own lags and lagged
   innovations;
-* the order with the lowest corrected AIC wins (Hyndman and Khandakar, 2008);
+* of the stable fits, all judged on the same rows, the one with the lowest
+  corrected AIC wins (Hyndman and Khandakar, 2008); twice differenced series
+  have no constant;
 * forecasts are multi-step (future innovations zero) and integrated back.
 
 Series that are too short or constant forecast their last value, flagged.
@@ -25,6 +27,8 @@ MAX_P = 3
 MAX_Q = 3
 MAX_D = 2
 MIN_ROWS = 30
+# Fits with a root this close to the unit circle, or outside, are rejected: their forecasts can explode.
+MAX_ROOT = 0.999
 # 5% critical value of the KPSS level-stationarity statistic.
 KPSS_CRITICAL_5PCT = 0.463
 
@@ -59,36 +63,43 @@ def _lagmat(x: np.ndarray, lags: int, start: int) -> np.ndarray:
         (len(x) - start, 0))
 
 
-def fit_arma(z: np.ndarray, p: int, q: int) -> tuple[np.ndarray, float, float, int] | None:
-    """Hannan-Rissanen fit of ARMA(p, q) with a constant. Returns (coef, sigma2, aicc, k) or None."""
+def innovations(z: np.ndarray) -> tuple[np.ndarray, int]:
+    """Residuals of a long autoregression and the first row that has one; zeros for short series."""
     n = len(z)
-    m = max(p, q, int(np.ceil(np.log(n) ** 2)), 1) if q else 0
-    if q:
-        if n <= 2 * m + 5:
-            return None
-        xl = np.column_stack([np.ones(n - m), _lagmat(z, m, m)])
-        beta, *_ = np.linalg.lstsq(xl, z[m:], rcond=None)
-        resid = np.zeros(n)
-        resid[m:] = z[m:] - xl @ beta
-    else:
-        resid = np.zeros(n)
-    start = max(p, q) + m
-    if n - start <= p + q + 3:
+    m = int(np.ceil(np.log(n) ** 2))
+    resid = np.zeros(n)
+    if n <= 2 * m + MAX_P + MAX_Q + 5:
+        return resid, 0
+    x = np.column_stack([np.ones(n - m), _lagmat(z, m, m)])
+    beta, *_ = np.linalg.lstsq(x, z[m:], rcond=None)
+    resid[m:] = z[m:] - x @ beta
+    return resid, m
+
+
+def stable(coef: np.ndarray, p: int) -> bool:
+    """Whether the autoregressive part is stationary and the moving-average part invertible."""
+    parts = (np.r_[1.0, -coef[1:1 + p]], np.r_[1.0, coef[1 + p:]])
+    return all(np.all(np.abs(np.roots(part)) < MAX_ROOT) for part in parts)
+
+
+def fit_arma(z: np.ndarray, resid: np.ndarray, start: int, p: int, q: int,
+             constant: bool = True) -> tuple[np.ndarray, float] | None:
+    """Least-squares fit of ARMA(p, q) on the rows from ``start`` on: (coefficients, corrected AIC).
+
+    Information criteria compare only over equal rows, so every order of a series gets the same
+    ``start``. None for unstable fits and for too few rows.
+    """
+    nobs = len(z) - start
+    k = p + q + 1 + constant
+    if nobs <= k + 2:
         return None
-    cols = [np.ones(n - start), _lagmat(z, p, start)] if p else [np.ones(n - start)]
-    if q:
-        cols.append(_lagmat(resid, q, start))
-    x = np.column_stack(cols)
+    x = np.column_stack([np.ones(nobs) if constant else np.zeros(nobs), _lagmat(z, p, start), _lagmat(resid, q, start)])
     coef, *_ = np.linalg.lstsq(x, z[start:], rcond=None)
     e = z[start:] - x @ coef
-    nobs = len(e)
     sigma2 = float(e @ e) / nobs
-    if not np.isfinite(sigma2) or sigma2 <= 0:
+    if not np.isfinite(sigma2) or sigma2 <= 0 or not stable(coef, p):
         return None
-    k = p + q + 2
-    aic = nobs * np.log(sigma2) + 2 * k
-    aicc = aic + (2 * k * (k + 1)) / max(nobs - k - 1, 1)
-    return coef, sigma2, float(aicc), k
+    return coef, float(nobs * np.log(sigma2) + 2 * k + 2 * k * (k + 1) / (nobs - k - 1))
 
 
 def forecast_arma(z: np.ndarray, coef: np.ndarray, p: int, q: int, steps: int) -> np.ndarray:
@@ -136,11 +147,13 @@ def auto_arima(y: np.ndarray, steps: int) -> tuple[np.ndarray, int, int, int, bo
     d = choose_d(y)
     z = np.diff(y, n=d) if d else y
     best = None
+    resid, burn_in = innovations(z)
+    start = burn_in + max(MAX_P, MAX_Q)
     for p in range(MAX_P + 1):
-        for q in range(MAX_Q + 1):
-            fit = fit_arma(z, p, q)
-            if fit is not None and (best is None or fit[2] < best[0]):
-                best = (fit[2], p, q, fit[0])
+        for q in range(MAX_Q + 1 if burn_in else 1):
+            fit = fit_arma(z, resid, start, p, q, constant=d < 2)
+            if fit is not None and (best is None or fit[1] < best[0]):
+                best = (fit[1], p, q, fit[0])
     if best is None:
         return np.full(steps, y[-1]), 0, d, 0, True
     _, p, q, coef = best

@@ -42,7 +42,8 @@ def with_texts(df: DataFrame, price: str = "predicted_price", slot: str = "slot"
     has = F.col(price).isNotNull()
     return df.select(
         "*",
-        F.when(has, F.date_format(slot, "HH:mm")).alias("time_text"),
+        # From the wall clock's own parts: formatting would read the slot in the session's time zone.
+        F.when(has, F.format_string("%02d:%02d", F.hour(slot), F.minute(slot))).alias("time_text"),
         two_decimals(F.col(price)).alias("price_text"),
         F.when(has, interval_text(F.col("lower_bound"), F.col("upper_bound"))).alias("interval_text"),
     )

@@ -17,12 +17,13 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
     Read from ``spark.checkpoint.dir``, which on a cluster must name shared
-    storage that every executor and the driver can reach. Only when the
-    setting is absent (a local session, as in tests) is a fresh local folder
-    created and registered, so lineage cuts still work.
+    storage that every executor and the driver can reach. A local session
+    without the setting gets a fresh local folder; any other one is refused.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        if not spark.sparkContext._jsc.sc().isLocal():
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="chargecast-")
         spark.conf.set(CHECKPOINT_CONF, current)
     jsc = spark.sparkContext._jsc

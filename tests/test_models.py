@@ -3,6 +3,8 @@ predicts the same; the sequence model's samples come from training origins only.
 
 from __future__ import annotations
 
+import numpy as np
+
 import math
 import os
 import tempfile
@@ -91,3 +93,25 @@ def test_boosted_fit_reports_rounds(spark):
     model, rounds = TR.fit_boosted(split, FEATURES)
     assert 1 <= rounds <= TR.BOOST_ROUNDS
     assert model.stages[-1].getNumTrees == rounds
+
+
+def test_arima_order_does_not_depend_on_the_scale_of_prices():
+    from chargecast.models.arima import auto_arima
+
+    for seed in range(8):
+        noise = np.random.default_rng(seed).normal(size=600)
+        y = np.zeros(600)
+        for t in range(1, 600):
+            y[t] = 0.7 * y[t - 1] + noise[t]
+        orders = {auto_arima(y * scale, 24)[1:4] for scale in (0.1, 1.0, 300.0)}
+        assert len(orders) == 1
+
+
+def test_arima_forecasts_of_trending_series_do_not_explode():
+    from chargecast.models.arima import auto_arima
+
+    t = np.arange(500.0)
+    for seed in range(6):
+        y = 0.002 * t ** 2 + np.random.default_rng(seed).normal(size=500)
+        forecast = auto_arima(y, 200)[0]
+        assert np.abs(forecast).max() < 20 * np.abs(y).max()

@@ -277,3 +277,17 @@ def test_csv_feed_reads_with_declared_types(spark, tmp_path):
     rows = df.orderBy("ts").collect()
     assert rows[0]["total_load"] == 8123.5 and rows[1]["total_load"] is None
     assert rows[0]["ts"] == dt.datetime(2024, 1, 1, 0, 15)
+
+
+def test_clock_text_ignores_the_session_time_zone(spark):
+    from chargecast.plans.recommend import with_texts
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Brussels")
+    try:
+        # 02:00 doesn't exist on this day in that zone.
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-30 02:00:00' AS slot, 1.0D AS predicted_price, "
+                        "0.0D AS lower_bound, 2.0D AS upper_bound")
+        assert with_texts(row).first()["time_text"] == "02:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
