@@ -136,6 +136,9 @@ def _path(element: _Element) -> list[_Element]:
 
 def page_text(html: str) -> str:
     """The article's blocks, one per line, in page order; empty if there is no text."""
+    last = html.rfind("<")
+    if last > html.rfind(">") and html[last + 1:last + 2].isalpha():
+        html = html[:last]  # a tag that the page's end cuts off; the parser would take it for text
     parser = _Blocks()
     parser.feed(html)
     parser.close()
