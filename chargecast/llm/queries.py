@@ -105,5 +105,5 @@ def nbest_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = encode_pieces(docs, _tokenizer(PIECE_MODEL), with_text=True)
     return decode_pieces(encoded, _tokenizer(PIECE_MODEL)).select(
-        "doc_id", F.size("ids").alias("n_pieces"), "score", F.col("alternatives")[0]["score"].alias("second_score"),
+        "doc_id", F.size("ids").alias("n_pieces"), "score", F.get("alternatives", F.lit(0))["score"].alias("second_score"),
         F.xxhash64("ids").alias("ids_hash"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))

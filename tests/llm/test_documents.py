@@ -14,6 +14,7 @@ import sentencepiece
 from chargecast.llm.benchmark_leaks import find_benchmark_leaks
 from chargecast.llm.near_duplicates import near_duplicates
 from chargecast.llm.piece_lattice import PieceLattice, decode_pieces, encode_pieces
+from chargecast.llm.queries import nbest_pieces
 from chargecast.llm.repeated_passages import remove_repeated_passages
 from chargecast.llm.token_counts import ChunkedEncoder, count_tokens
 from chargecast.llm.toxicity import score_toxicity
@@ -106,7 +107,7 @@ def test_rows_without_an_id_stay(spark):
 
 def test_benchmark_items_are_found_within_the_edit_limit(spark, docs, no_docs):
     rng = random.Random(9)
-    items = [_passage(rng, n) for n in (15, 24, 40, 59, 8)]
+    items = [[f"é{word}" for word in _passage(rng, n)] for n in (15, 24, 40, 59, 8)]
     rows, expected = [], {}
     for i in range(200):
         number = i % len(items)
@@ -186,6 +187,15 @@ def test_segmentations_come_in_order_and_restore_the_text(spark, docs, texts, no
     assert encode_pieces(no_docs, MODEL).count() == 0
 
 
+def test_texts_with_one_segmentation_have_no_second_score(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(MODEL))
+    spark.createDataFrame([(1, ""), (2, None), (3, "the words")], "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    rows = {r["doc_id"]: r for r in nbest_pieces(spark, str(tmp_path)).collect()}
+    assert [rows[i]["second_score"] is None for i in (1, 2, 3)] == [True, True, False]
+    assert all(r["restored"] for r in rows.values())
+
+
 def test_toxicity_model_separates_held_out_texts(spark, docs, no_docs):
     # Insults and texts are made up for the test.
     rng = random.Random(8)
