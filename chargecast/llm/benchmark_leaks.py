@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .words import WordGroup, mix, window_hashes, word_groups
@@ -94,7 +94,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.by_length: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
         known = np.zeros(1 << _TABLE_BITS, dtype=bool)
-        for words in word_groups(pa.array([text for _, text in items], pa.string()), lower=True):
+        for words in word_groups(pa.array([text for _, text in items], pa.string())):
             for r in range(words.first, words.last):
                 own = words.hashes[words.bounds[r - words.first]:words.bounds[r - words.first + 1]]
                 if len(own) >= MIN_WORDS:
@@ -154,18 +154,18 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, block_words: int
     """Find items of ``benchmark`` that documents contain, up to one edited word in ten.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; ``benchmark`` has ``item_id`` (long) and ``text``;
-    other columns are ignored. Words are compared with A-Z as a-z. Returns a row per document:
+    other columns are ignored. Words are compared in lower case, in any script. Returns a row per document:
     doc_id, leaked (whether it contains an item), item_ids (sorted) and places (number of the word
     at which each begins).
 
     Null and empty texts contain nothing. Items that are null or shorter than eight words are
     ignored; repeated items are found alike. Without items, no document is leaked.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), _lower_text())
     items = items.where("item_id IS NOT NULL AND text IS NOT NULL")
     words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     blocks = max(1, -(-words // block_words))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _lower_text(),
                         F.expr("cast(array() as array<struct<item_id: long, place: int>>)").alias("found"))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
@@ -176,12 +176,16 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, block_words: int
         F.col("found.place").alias("places"))
 
 
+def _lower_text() -> Column:
+    return F.lower(F.col("text").cast("string")).alias("text")
+
+
 def _finder(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(shared.value)
         for batch in batches:
             found = batch.column("found").to_pylist()
-            for words in word_groups(batch.column("text"), lower=True):
+            for words in word_groups(batch.column("text")):
                 for row, items in index.find(words).items():
                     found[words.first + row] += [{"item_id": i, "place": p} for i, p in items.items()]
             yield pa.RecordBatch.from_arrays(
