@@ -77,7 +77,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arima_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     split, _ = _split(spark, data_dir)
-    return MD.arima_predictions(split)
+    return MD.arima_predictions(split).drop("coef")
 
 
 def multi_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,17 +99,18 @@ def _fit_all(spark: SparkSession, data_dir: str, root: str):
     split = cut_lineage(split)
     forest, forest_models = MD.forest_predictions(spark, split, names, keep_models=True)
     boosted, boosted_models = MD.boosted_predictions(spark, split, names, keep_models=True)
+    arima = cut_lineage(MD.arima_predictions(split))
+    sequence = MD.sequence_models(split)
     preds = {
         "random_forest": forest,
         "boosted_trees": boosted,
-        "arima": MD.arima_predictions(split),
-        "sequence_model": MD.sequence_predictions(split),
+        "arima": arima,
+        "sequence_model": MD.sequence_predictions(split, sequence),
     }
-    board = MD.full_leaderboard(MD.score_candidates(preds), split)
-    board = cut_lineage(board)
-    meta = MD.save_serving_models(spark, board, {"random_forest": forest_models, "boosted_trees": boosted_models},
-                                  names, root)
-    return board, meta, split, preds
+    board = cut_lineage(MD.full_leaderboard(MD.score_candidates(preds), split))
+    MD.save_winners(spark, board, {"random_forest": forest_models, "boosted_trees": boosted_models}, arima, sequence,
+                    names, root)
+    return board
 
 
 def model_store(spark: SparkSession, data_dir: str) -> str:
@@ -124,7 +125,7 @@ def model_store(spark: SparkSession, data_dir: str) -> str:
         for st in fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]:
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     digest = hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
-    return store_path(spark, "model_store", digest)
+    return store_path(spark, "winners", digest)
 
 
 def _saved(spark: SparkSession, root: str) -> bool:
@@ -135,7 +136,7 @@ def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the four candidates per series, score the test hours, mark the winner and save it
     (with its feature order and measured RMSE) in the model store of this input."""
     root = model_store(spark, data_dir)
-    board, _, _, _ = _fit_all(spark, data_dir, root)
+    board = _fit_all(spark, data_dir, root)
     board.write.mode("overwrite").parquet(f"{root}/leaderboard")
     return spark.read.schema(board.schema).parquet(f"{root}/leaderboard").select(
         "series_id", "model", "test_rows", "mae", "rmse", "is_best")
@@ -153,7 +154,7 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     for i, (sid, (model, _)) in enumerate(sorted(models.items())):
         path = ST.model_path(root, i)
         ST.save_winner(model, path)
-        rows.append((sid, "random_forest", list(names), float(rmse[sid]), path, "random_forest", float(rmse[sid])))
+        rows.append((sid, "random_forest", list(names), float(rmse[sid]), path))
     ST.save_metadata(spark, rows, root)
     meta = ST.read_metadata(spark, root).collect()
     checks = None
@@ -205,16 +206,23 @@ def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Zones are independent, so several zones' 24-step recursions run at once.
     per_series([(i, m) for i, m in enumerate(meta) if m["model_path"] is not None], serve, SERVING_PARALLELISM)
-    forecasts = spark.read.schema("request_id bigint, preds array<double>").parquet(f"{out}/*") if any(
-        m["model_path"] for m in meta) else rows.select("request_id", F.lit(None).cast("array<double>").alias("preds"))
-    rmse = ST.read_metadata(spark, root).select("series_id", "served_rmse")
+    winners = ST.read_metadata(spark, root)
+    by_sequence = winners.where("model = 'sequence_model'").select("series_id")
+    # ARIMA and the sequence model know only the series, so its requests share one forecast.
+    forecasts = rows.select("request_id", "series_id").join(
+        SV.arima_next_day(feats, ST.read_arima(spark, root)).unionByName(SV.sequence_next_day(
+            feats.join(by_sequence, "series_id", "left_semi"), ST.read_sequence(spark, root))), "series_id").select(
+        "request_id", "preds")
+    if any(m["model_path"] for m in meta):
+        forecasts = forecasts.unionByName(spark.read.schema("request_id bigint, preds array<double>").parquet(f"{out}/*"))
+    rmse = winners.select("series_id", "rmse")
 
     day = slots.select("request_id", "series_id", "target", "slot", "hour", "month", "confidence_level",
                        F.when(F.col("imputed"), 0.0).otherwise(F.col("mean_price")).alias("profile_price"))
     day = day.join(forecasts, "request_id", "left").join(rmse, "series_id", "left")
     day = day.withColumn("raw_price", F.col("preds")[F.col("hour")])
     hourly = RC.tiers(RC.with_interval(RC.blend_level_shape(day), rmse=F.coalesce(
-        F.col("served_rmse"), F.lit(RC.FALLBACK_RMSE))))
+        F.col("rmse"), F.lit(RC.FALLBACK_RMSE))))
     hourly = cut_lineage(hourly)
     report = RC.report(RC.with_insight(RC.with_texts(hourly)), extra=["target"])
     report.write.mode("overwrite").parquet(f"{run}/report")

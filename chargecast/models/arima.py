@@ -136,14 +136,10 @@ def integrate(y: np.ndarray, dz: np.ndarray, d: int) -> np.ndarray:
     return out
 
 
-def auto_arima(y: np.ndarray, steps: int) -> tuple[np.ndarray, int, int, int, bool]:
-    """Forecast ``steps`` values; returns (forecast, p, d, q, fallback)."""
-    y = np.asarray(y, dtype=float)
-    if steps <= 0:
-        return np.empty(0), 0, 0, 0, False
+def fit_arima(y: np.ndarray) -> tuple[int, int, int, np.ndarray | None]:
+    """Choose and fit a model: (p, d, q, coefficients); None for coefficients when nothing fits."""
     if len(y) < MIN_ROWS or np.ptp(y) == 0 or not np.all(np.isfinite(y)):
-        last = y[-1] if len(y) else np.nan
-        return np.full(steps, last), 0, 0, 0, True
+        return 0, 0, 0, None
     d = choose_d(y)
     z = np.diff(y, n=d) if d else y
     best = None
@@ -155,17 +151,37 @@ def auto_arima(y: np.ndarray, steps: int) -> tuple[np.ndarray, int, int, int, bo
             if fit is not None and (best is None or fit[1] < best[0]):
                 best = (fit[1], p, q, fit[0])
     if best is None:
-        return np.full(steps, y[-1]), 0, d, 0, True
+        return 0, d, 0, None
     _, p, q, coef = best
-    dz = forecast_arma(z, coef, p, q, steps)
-    fc = integrate(y, dz, d)
-    if not np.all(np.isfinite(fc)):
-        return np.full(steps, y[-1]), p, d, q, True
-    return fc, p, d, q, False
+    return p, d, q, coef
+
+
+def continue_series(y: np.ndarray, p: int, d: int, q: int, coef: np.ndarray | None, steps: int) -> np.ndarray | None:
+    """The ``steps`` values after ``y`` by a fitted model; None without one or when they aren't finite."""
+    if coef is None or len(y) <= d + max(p, q):
+        return None
+    forecast = integrate(y, forecast_arma(np.diff(y, n=d) if d else y, np.asarray(coef), p, q, steps), d)
+    return forecast if np.all(np.isfinite(forecast)) else None
+
+
+def last_value(y: np.ndarray, steps: int) -> np.ndarray:
+    return np.full(steps, y[-1] if len(y) else np.nan)
+
+
+def auto_arima(y: np.ndarray, steps: int) -> tuple[np.ndarray, int, int, int, bool, np.ndarray | None]:
+    """Forecast ``steps`` values; returns (forecast, p, d, q, fallback, coefficients)."""
+    y = np.asarray(y, dtype=float)
+    if steps <= 0:
+        return np.empty(0), 0, 0, 0, False, None
+    p, d, q, coef = fit_arima(y)
+    forecast = continue_series(y, p, d, q, coef, steps)
+    if forecast is None:
+        return last_value(y, steps), p, d, q, True, None
+    return forecast, p, d, q, False, coef
 
 
 ARIMA_SCHEMA = ("series_id string, timestamp timestamp_ntz, label double, prediction double, step int, "
-                "p int, d int, q int, fallback boolean")
+                "p int, d int, q int, fallback boolean, coef array<double>")
 
 
 def arima_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -173,7 +189,7 @@ def arima_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("timestamp")
     train = pdf[pdf["split"] == "train"]
     test = pdf[pdf["split"] == "test"]
-    fc, p, d, q, fallback = auto_arima(train["label"].to_numpy(dtype=float), len(test))
+    fc, p, d, q, fallback, coef = auto_arima(train["label"].to_numpy(dtype=float), len(test))
     return pd.DataFrame({
         "series_id": test["series_id"].to_numpy(),
         "timestamp": test["timestamp"].to_numpy(),
@@ -184,4 +200,14 @@ def arima_group(pdf: pd.DataFrame) -> pd.DataFrame:
         "d": np.full(len(test), d, dtype="int32"),
         "q": np.full(len(test), q, dtype="int32"),
         "fallback": np.full(len(test), fallback, dtype=bool),
+        "coef": [coef] * len(test),
     })
+
+
+def next_day(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One series with its saved model (p, d, q, coef) on every row: the 24 values after its last ``label``."""
+    pdf = pdf.sort_values("timestamp")
+    y, saved = pdf["label"].to_numpy(dtype=float), pdf.iloc[0]
+    forecast = continue_series(y, int(saved["p"]), int(saved["d"]), int(saved["q"]), saved["coef"], 24)
+    return pd.DataFrame({"series_id": [saved["series_id"]],
+                         "preds": [last_value(y, 24) if forecast is None else forecast]})

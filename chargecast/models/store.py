@@ -1,7 +1,8 @@
 """Saving and reloading a fitted winner with its ordered feature list and measured RMSE.
 
-The model is an MLlib ``PipelineModel`` written with overwrite; its metadata
-(series, model name, feature order, RMSE) is a small Parquet table beside it.
+Trees are MLlib ``PipelineModel``s written with overwrite; ARIMA and sequence
+models are tables of coefficients. The metadata (series, model name, feature
+order, RMSE) is a small Parquet table beside them.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ META_SCHEMA = T.StructType([
     T.StructField("features", T.ArrayType(T.StringType())),
     T.StructField("rmse", T.DoubleType()),
     T.StructField("model_path", T.StringType()),
-    T.StructField("served_model", T.StringType()),
-    T.StructField("served_rmse", T.DoubleType()),
 ])
+# Tables of coefficients beside the saved trees.
+ARIMA = "arima"
+SEQUENCE = "sequence"
+ARIMA_SCHEMA = "series_id string, p int, d int, q int, coef array<double>"
+SEQUENCE_SCHEMA = "horizon int, intercept double, coef array<double>"
 
 
 def model_path(root: str, index: int) -> str:
@@ -33,11 +37,9 @@ def save_winner(model: PipelineModel, path: str) -> None:
 
 
 def save_metadata(spark: SparkSession, rows: Sequence[tuple], root: str) -> None:
-    """One metadata row per series: (series_id, model, features, rmse, model_path, served_model, served_rmse).
+    """One metadata row per series: (series_id, model, features, rmse, model_path).
 
-    ``model`` and ``rmse`` describe the winner; ``served_model`` is the saved
-    model that scores one feature row per hour (the winner when it does) and
-    ``served_rmse`` its measured error, used for forecast intervals.
+    ``model_path`` is null for models kept as coefficients.
     """
     spark.createDataFrame(list(rows), META_SCHEMA).write.mode("overwrite").parquet(os.path.join(root, "metadata"))
 
@@ -46,5 +48,19 @@ def read_metadata(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(META_SCHEMA).parquet(os.path.join(root, "metadata"))
 
 
+def save_table(df: DataFrame, root: str, name: str) -> None:
+    df.write.mode("overwrite").parquet(os.path.join(root, name))
+
+
+def read_arima(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(ARIMA_SCHEMA).parquet(os.path.join(root, ARIMA))
+
+
+def read_sequence(spark: SparkSession, root: str) -> list[tuple[float, list[float]]] | None:
+    """The sequence model's (intercept, coefficients) per horizon; None when none could be fitted."""
+    rows = spark.read.schema(SEQUENCE_SCHEMA).parquet(os.path.join(root, SEQUENCE)).orderBy("horizon").collect()
+    return [(r["intercept"], r["coef"]) for r in rows] or None
+
+
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)

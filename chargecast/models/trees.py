@@ -20,10 +20,14 @@ from pyspark.sql import functions as F
 FEATURES = "features"
 LABEL = "label"
 
-# Forest settings: 100 trees, fixed seed, every feature considered at each split.
+# Forest settings: 100 trees, fixed seed, every feature considered at each split. Trees grow until
+# their leaves hold fewer than ten rows, the usual size for regression forests (five rows a side);
+# the depth is the largest that MLlib allows.
 FOREST_TREES = 100
-FOREST_DEPTH = 8
-# Memory per task for one tree-level aggregation; kept small so eight concurrent tasks fit a 1 GB heap.
+FOREST_DEPTH = 30
+FOREST_LEAF_ROWS = 5
+# Memory per task for one aggregation of split statistics. It decides how many nodes are split at
+# once, never the result.
 TREE_MEMORY_MB = 32
 SEED = 42
 # Boosting settings: at most 100 rounds at rate 0.1; stop after 10 rounds without gain.
@@ -53,7 +57,7 @@ def per_series(ids: Sequence[str], fit_one: Callable[[str], object], parallelism
 def _forest(feature_names: Sequence[str], depth: int) -> RandomForestRegressor:
     return RandomForestRegressor(
         featuresCol=FEATURES, labelCol=LABEL, numTrees=FOREST_TREES, seed=SEED, maxDepth=depth,
-        featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=TREE_MEMORY_MB,
+        minInstancesPerNode=FOREST_LEAF_ROWS, featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=TREE_MEMORY_MB,
     )
 
 

@@ -16,13 +16,15 @@ def sequence_samples(
     carry: Sequence[str] = ("avg_load",),
     keys: Sequence[str] = ("series_id",),
     ts: str = "timestamp",
+    complete: bool = True,
 ) -> DataFrame:
     """One sample per position with ``lookback - 1`` earlier and ``horizon`` later rows.
 
     ``history`` holds the target at rows ``t-lookback+1 .. t`` in time order,
     ``target`` the values at ``t+1 .. t+horizon``; ``last_<c>`` carries each
     ``carry`` column at ``t``. Both arrays are bounded window frames over the
-    series' time order; positions without a full window give no sample.
+    series' time order; positions without a full window give no sample. With
+    ``complete`` false, the last positions of a series stay, with shorter targets.
     """
     order = Window.partitionBy(*keys).orderBy(ts)
     past = order.rowsBetween(-(lookback - 1), 0)
@@ -36,7 +38,7 @@ def sequence_samples(
         *[F.col(c).cast("double").alias(f"last_{c.removeprefix('avg_')}") for c in carry],
         pos.alias("_pos"), n.alias("_n"),
     )
-    return framed.where(
-        (F.col("_pos") >= lookback) & (F.col("_pos") + horizon <= F.col("_n"))
-        & (F.size("history") == lookback) & (F.size("target") == horizon)
-    ).drop("_pos", "_n")
+    full = (F.col("_pos") >= lookback) & (F.size("history") == lookback)
+    if complete:
+        full &= (F.col("_pos") + horizon <= F.col("_n")) & (F.size("target") == horizon)
+    return framed.where(full).drop("_pos", "_n")

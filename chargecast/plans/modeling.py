@@ -97,19 +97,24 @@ def arima_predictions(split: DataFrame) -> DataFrame:
     return rows.groupBy("series_id").applyInPandas(AR.arima_group, AR.ARIMA_SCHEMA)
 
 
-def sequence_predictions(split: DataFrame, lookback: int = 168, horizon: int = 24) -> DataFrame:
-    """Multi-horizon linear forecasts scored on the test rows with daily forecast origins.
+def sequence_models(split: DataFrame, lookback: int = 168, horizon: int = 24):
+    """Fit the multi-horizon model on the training rows alone: no target window reaches into the test part."""
+    return SQ.fit_multi_horizon(sequence_samples(split.where("split = 'train'"), lookback=lookback, horizon=horizon),
+                                horizon)
 
-    Samples whose origin lies in the train part fit the models. Each test row
-    is then predicted from the origin at the end of training or a whole number
-    of days later (the latest such origin before it), at the matching horizon:
-    each day is forecast from the history known at its start.
+
+def sequence_predictions(split: DataFrame, models, lookback: int = 168, horizon: int = 24) -> DataFrame:
+    """Multi-horizon linear forecasts of every test row with daily forecast origins.
+
+    Each test row is predicted from the origin at the end of training or a
+    whole number of days later (the latest such origin before it), at the
+    matching horizon: each day is forecast from the history known at its start.
+    Series whose training part is shorter than ``lookback`` get no prediction
+    at all, so that models never compete on different rows.
     """
-    samples = sequence_samples(split, lookback=lookback, horizon=horizon)
-    pos = split.select("series_id", F.col("timestamp").alias("origin"), F.col("row_number").alias("_origin_row"),
-                       F.col("split").alias("_origin_split"))
+    samples = sequence_samples(split, lookback=lookback, horizon=horizon, complete=False)
+    pos = split.select("series_id", F.col("timestamp").alias("origin"), F.col("row_number").alias("_origin_row"))
     samples = samples.join(pos, ["series_id", "origin"])
-    models = SQ.fit_multi_horizon(samples.where(F.col("_origin_split") == "train"), horizon)
     n_train = split.groupBy("series_id").agg(F.count_if(F.col("split") == "train").alias("_n_train"))
     test = split.where(F.col("split") == "test").join(n_train, "series_id").select(
         "series_id", "timestamp", "label", "row_number", "_n_train")
@@ -118,7 +123,9 @@ def sequence_predictions(split: DataFrame, lookback: int = 168, horizon: int = 2
         "_h", (offset % horizon).cast("int"))
     scored = samples.select("series_id", "_origin_row", SQ.predict_multi_horizon(samples, models).alias("_preds"))
     joined = test.join(scored, ["series_id", "_origin_row"], "left")
-    return joined.select("series_id", "timestamp", "label", F.col("_preds")[F.col("_h")].alias("prediction"))
+    known = F.col("_n_train") >= lookback
+    return joined.select("series_id", "timestamp", "label",
+                         F.when(known, F.col("_preds")[F.col("_h")]).alias("prediction"))
 
 
 def score_candidates(predictions: dict[str, DataFrame]) -> DataFrame:
@@ -141,36 +148,25 @@ def full_leaderboard(metrics: DataFrame, split: DataFrame, candidates: Sequence[
 FEATURE_MODELS = ("random_forest", "boosted_trees")
 
 
-def save_serving_models(spark: SparkSession, board: DataFrame, models: dict[str, dict],
-                        feature_names: Sequence[str], root: str) -> DataFrame:
-    """Save, per series, the winner's record and the model that will serve hourly forecasts.
+def save_winners(spark: SparkSession, board: DataFrame, trees: dict[str, dict], arima: DataFrame, sequence,
+                 feature_names: Sequence[str], root: str) -> None:
+    """Save each series' winner with its ordered feature list and measured RMSE.
 
-    Hourly recursive forecasting feeds one feature row per step, which the
-    tree models take directly. When the winner is a horizon model (ARIMA or
-    the sequence model), the better tree model is saved for serving and both
-    are recorded. Returns the metadata table.
+    Trees are saved as MLlib pipelines, ARIMA winners as a table of coefficients
+    (from ``arima``, the predictions of ``arima_predictions``), and the sequence
+    model, which all series share, as one table of coefficients.
     """
-    rows_by_series: dict[str, list] = {}
-    for r in board.select("series_id", "model", "rmse", "is_best").collect():
-        rows_by_series.setdefault(r["series_id"], []).append(r)
+    winners = board.where("is_best").select("series_id", "model", "rmse")
+    orders = arima.groupBy("series_id").agg(*[F.first(c).alias(c) for c in ("p", "d", "q")],
+                                            F.first("coef", ignorenulls=True).alias("coef"))
+    ST.save_table(orders.join(winners.where("model = 'arima'").select("series_id"), "series_id"), root, ST.ARIMA)
+    ST.save_table(spark.createDataFrame([(h, *model) for h, model in enumerate(sequence or [])], ST.SEQUENCE_SCHEMA),
+                  root, ST.SEQUENCE)
     meta = []
-    for i, sid in enumerate(sorted(rows_by_series)):
-        rows = rows_by_series[sid]
-        winner = next((r for r in rows if r["is_best"]), None)
-        scored = [r for r in rows if r["model"] in FEATURE_MODELS and r["rmse"] is not None
-                  and models.get(r["model"], {}).get(sid) is not None]
-        served = None
-        if winner is not None and winner["model"] in FEATURE_MODELS and winner in scored:
-            served = winner
-        elif scored:
-            served = min(scored, key=lambda r: (r["rmse"], FEATURE_MODELS.index(r["model"])))
+    for i, (sid, model, rmse) in enumerate(winners.orderBy("series_id").collect()):
         path = None
-        if served is not None:
+        if model in FEATURE_MODELS:
             path = ST.model_path(root, i)
-            ST.save_winner(models[served["model"]][sid][0], path)
-        meta.append((sid, winner["model"] if winner else None, list(feature_names),
-                     float(winner["rmse"]) if winner and winner["rmse"] is not None else None, path,
-                     served["model"] if served else None,
-                     float(served["rmse"]) if served else None))
+            ST.save_winner(trees[model][sid][0], path)
+        meta.append((sid, model, list(feature_names) if path else [TARGET], rmse, path))
     ST.save_metadata(spark, meta, root)
-    return ST.read_metadata(spark, root)

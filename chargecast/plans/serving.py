@@ -13,9 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..models import arima as AR
+from ..models import sequence as SQ
 from ..session import cut_lineage
 from .features import TARGET
 
@@ -38,6 +40,26 @@ def request_rows(future: DataFrame, feature_names: Sequence[str]) -> DataFrame:
              "s1", "s6", "s24", F.array().cast("array<double>").alias("preds"))
 
 
+def arima_next_day(features: DataFrame, saved: DataFrame) -> DataFrame:
+    """``series_id, preds``: the 24 prices after the last known one, by each series' saved ARIMA model."""
+    prices = features.where(F.col(TARGET).isNotNull()).select("series_id", "timestamp", F.col(TARGET).alias("label"))
+    return prices.join(saved, "series_id").groupBy("series_id").applyInPandas(
+        AR.next_day, "series_id string, preds array<double>")
+
+
+def sequence_next_day(features: DataFrame, models, lookback: int = 168) -> DataFrame:
+    """``series_id, preds``: the 24 prices after each series' last known week, by the saved sequence model."""
+    latest = Window.partitionBy("series_id").orderBy(F.col("timestamp").desc())
+    week = features.where(F.col(TARGET).isNotNull()).select(
+        "series_id", "timestamp", TARGET, "avg_load", F.row_number().over(latest).alias("_n")).where(
+        F.col("_n") <= lookback)
+    histories = week.groupBy("series_id").agg(
+        F.array_sort(F.collect_list(F.struct("timestamp", TARGET))).alias("_rows"),
+        F.max_by("avg_load", "timestamp").alias("last_load")).where(F.size("_rows") == lookback).select(
+        "series_id", F.transform("_rows", lambda r: r[TARGET].cast("double")).alias("history"), "last_load")
+    return histories.select("series_id", SQ.predict_multi_horizon(histories, models).alias("preds"))
+
+
 def recursive_forecast(rows: DataFrame, model: PipelineModel, steps: int = STEPS,
                        cut_every: int = CUT_EVERY) -> DataFrame:
     """Run ``steps`` recursive predictions with ``model`` (assembler + regressor) on request rows.

@@ -17,6 +17,8 @@ from chargecast.models import store as ST
 from chargecast.models import trees as TR
 from chargecast.operators.sequences import sequence_samples
 from chargecast.operators.series import chronological_split
+from chargecast.plans import modeling as MD
+from chargecast.plans import serving as SV
 
 FEATURES = ["hour_sin", "hour_cos", "lag_24"]
 
@@ -77,6 +79,35 @@ def test_sequence_model_beats_mean(spark):
     assert len(models) == 24 and _rmse(scored) < 0.5 * _rmse(scored.withColumn("m", F.lit(mean)), "m")
 
 
+def test_sequence_model_predicts_every_test_row_and_never_learns_from_them(spark):
+    split = planted(spark, 530).where("series_id = 'a'")
+    models = MD.sequence_models(split)
+    rows = MD.sequence_predictions(split, models).collect()
+    assert len(rows) == split.where("split = 'test'").count() and len(rows) % 24
+    assert all(r["prediction"] is not None for r in rows)
+    changed = split.withColumn("price_proxy", F.when(F.col("split") == "test", -999.0).otherwise(F.col("price_proxy")))
+    assert np.allclose([m[0] for m in MD.sequence_models(changed)], [m[0] for m in models], rtol=1e-6)
+
+
+def test_saved_coefficients_forecast_the_next_day_as_the_fitted_models_do(spark, tmp_path):
+    split = planted(spark, 530)
+    history = split.where("split = 'train'")
+    fitted = MD.arima_predictions(split)
+    sequence = MD.sequence_models(split)
+    board = spark.createDataFrame([("a", "arima", 1.5, True), ("b", "sequence_model", 2.5, True), ("b", "arima", 3.5, False)],
+                                  "series_id string, model string, rmse double, is_best boolean")
+    MD.save_winners(spark, board, {}, fitted, sequence, FEATURES, str(tmp_path))
+    meta = {r["series_id"]: r for r in ST.read_metadata(spark, str(tmp_path)).collect()}
+    assert (meta["a"]["model"], meta["a"]["rmse"], meta["b"]["model"], meta["b"]["rmse"]) == (
+        "arima", 1.5, "sequence_model", 2.5)
+    served = SV.arima_next_day(history, ST.read_arima(spark, str(tmp_path))).unionByName(
+        SV.sequence_next_day(history.where("series_id = 'b'"), ST.read_sequence(spark, str(tmp_path))))
+    got = {r["series_id"]: r["preds"] for r in served.collect()}
+    for series, predictions in (("a", fitted), ("b", MD.sequence_predictions(split, sequence))):
+        want = [r["prediction"] for r in predictions.where(F.col("series_id") == series).orderBy("timestamp").take(24)]
+        assert np.allclose(got[series], want)
+
+
 def test_boosting_prefix_is_deterministic(spark):
     """A shorter boosting fit equals the first rounds of a longer one, which the staged
     round search relies on."""
