@@ -106,6 +106,11 @@ def iso_calendar(ts: Column) -> dict[str, Column]:
     return out
 
 
+def is_repeated_hour(ts: Column) -> Column:
+    """Whether the wall clock shows this hour twice: 02:00 on the last Sunday of October."""
+    return (F.month(ts) == 10) & (F.dayofmonth(ts) > 24) & (F.dayofweek(ts) == 1) & (F.hour(ts) == 2)
+
+
 # Accepted request date layouts: year first and day first.
 DATE_FORMATS = ("yyyy-MM-dd", "dd-MM-yyyy")
 _DATE_SHAPES = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z")

@@ -12,12 +12,16 @@ from ..plans import recommend as RC
 from ..plans.features import TARGET
 from ..plans.master import KEYS
 from ..plans.requests import parse_requests, resolve_province
+from ..session import cut_lineage
 from ..sources.feeds import read_table
 from . import common
 
 # Weights of the linear stand-in predictor on the lag register (lag 1, 6, 24).
 STAND_IN_WEIGHTS = (0.5, 0.3, 0.2)
 
+# What price profiles and the latest state of a series need of the feature table.
+PRICE_HISTORY = (*KEYS, "timestamp", TARGET, f"{TARGET}_lag_6h", f"{TARGET}_lag_24h")
+
 
 def parse_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_requests(common.requests(spark, data_dir))
@@ -93,12 +97,11 @@ def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.select("request_id", "step", "slot", "hour", "month", "weekday", "iso_week", "is_weekend")
 
 
-def _slots_with_profile(spark: SparkSession, data_dir: str, columns=("mean_price",), geo=None,
+def _slots_with_profile(spark: SparkSession, data_dir: str, columns=("mean_price",),
                         feats: DataFrame | None = None) -> DataFrame:
-    geo = geo or common.geography(spark, data_dir)
-    feats = feats if feats is not None else common.features(spark, data_dir, geo)
+    feats = feats if feats is not None else common.features(spark, data_dir)
     horizon = PR.forecast_horizon(common.valid(spark, data_dir), carry=["confidence_level"])
-    profile = PR.similar_day_profile(feats, PR.profile_columns(geo))
+    profile = PR.similar_day_profile(feats, [c.removeprefix("mean_") for c in columns if c != "mean_price"])
     return PR.profile_or_default(horizon, profile, list(columns))
 
 
@@ -115,7 +118,7 @@ def future_features(spark: SparkSession, data_dir: str) -> DataFrame:
     geo = common.geography(spark, data_dir)
     cols = ["mean_price", *[f"mean_{c}" for c in PR.profile_columns(geo)]]
     feats = common.features_once(spark, data_dir, geo)
-    slots = _slots_with_profile(spark, data_dir, cols, geo, feats)
+    slots = _slots_with_profile(spark, data_dir, cols, feats)
     fut = PR.future_features(slots, PR.latest_state(feats), geo)
     return fut.select("request_id", "hour", "avg_load", "hour_sin", "weekday_cos", "is_weekend",
                       f"{TARGET}_lag_1h")
@@ -123,9 +126,8 @@ def future_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in day forecast (the series' last known price for every slot), blended with the profile."""
-    geo = common.geography(spark, data_dir)
-    feats = common.features_once(spark, data_dir, geo)
-    slots = _slots_with_profile(spark, data_dir, geo=geo, feats=feats)
+    feats = common.features_once(spark, data_dir, columns=PRICE_HISTORY)
+    slots = _slots_with_profile(spark, data_dir, feats=feats)
     state = PR.latest_state(feats)
     day = slots.join(state.select(*KEYS, F.col("lag_1").alias("raw_price")), list(KEYS), "left")
     day = day.withColumnRenamed("mean_price", "profile_price")
@@ -190,17 +192,18 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each valid request whose target day lies in the history: recommend the four cheapest
     hours from earlier similar days only, and compare them with the day's actual cheapest hours.
+    Only prices that were delivered count, on both sides.
 
     One row per replayed request: how many of the four recommended hours were
     among the actual four cheapest, the mean actual price of the recommended
     hours, the mean of the actual cheapest four, and the difference (regret).
     """
-    feats = common.features_once(spark, data_dir)
+    prices = cut_lineage(common.known_prices(spark, data_dir))
     reqs = common.valid(spark, data_dir).select("request_id", *KEYS, "target")
-    actual = feats.select(*KEYS, F.to_date("timestamp").alias("target"), "hour", TARGET).where(
-        F.col(TARGET).isNotNull())
+    actual = prices.select(*KEYS, F.to_date("timestamp").alias("target"),
+                           F.hour("timestamp").cast("int").alias("hour"), TARGET)
     day = reqs.join(actual, [*KEYS, "target"])
-    recommended = RC.cheapest_hours(PR.prior_similar_profile(feats, reqs), "profile_price").select(
+    recommended = RC.cheapest_hours(PR.prior_similar_profile(prices, reqs), "profile_price").select(
         "request_id", "hour", F.lit(True).alias("_recommended"))
     best = RC.cheapest_hours(day, TARGET).select("request_id", "hour", F.lit(True).alias("_best"))
     scored = day.join(recommended, ["request_id", "hour"], "left").join(best, ["request_id", "hour"], "left")

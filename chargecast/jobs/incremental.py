@@ -8,22 +8,15 @@ from ..session import fresh_path
 from ..sources.feeds import read_table
 from ..streaming import incremental as INC
 
-# Deliveries applied per run when catching up; each run is one merge.
-BATCHES_PER_RUN = 16
-
 
 def upsert_master_from_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every delivered batch, in batch order and in several runs, to a stored master table.
+    """Merge all delivered batches that a stored master table lacks, and return the table.
 
-    Each run merges a block of pending batches and logs their ids; the next
-    run resumes after the last logged batch. The result equals a full rebuild
-    over all delivered rows.
+    One pass over the feeds reduces the whole backlog; every batch keeps partial sums of its own,
+    so a run that stops half-way, or a batch applied twice, counts nothing twice. The result
+    equals a full rebuild over all delivered rows.
     """
     feeds = {feed: read_table(spark, data_dir, table) for feed, table in INC.FEED_TABLES.items()}
     root = fresh_path(spark, "incremental_master")
-    while True:
-        pending = INC.pending_batches(spark, feeds, root)
-        if not pending:
-            break
-        INC.apply_batches(spark, feeds, root, pending[:BATCHES_PER_RUN])
+    INC.apply_batches(spark, feeds, root, INC.pending_batches(spark, feeds, root))
     return INC.read_master(spark, root)

@@ -515,7 +515,9 @@ SELECT series_id, timestamp,
        price_proxy AS label
 FROM training"""
 
-BACKTEST_RECOMMENDATIONS_SQL = f"""WITH {FEATURES_CTE}, {REQUESTS_CTE},
+BACKTEST_RECOMMENDATIONS_SQL = f"""WITH {REQUESTS_CTE},
+features AS (SELECT series_id, timestamp, CAST(hour(timestamp) AS INTEGER) AS hour, {_PRICE} AS price_proxy
+             FROM ({HOURLY_IMBALANCE_SQL}) WHERE avg_systemimbalance IS NOT NULL),
 prior AS (SELECT v.request_id, CAST(hour(f.timestamp) AS INTEGER) AS hour, avg(f.price_proxy) AS profile_price
           FROM valid v JOIN features f ON f.series_id = v.series_id AND month(f.timestamp) = month(v.target)
                AND isodow(f.timestamp) = isodow(v.target) AND f.timestamp < CAST(v.target AS TIMESTAMP)
@@ -551,12 +553,14 @@ FROM horizon h LEFT JOIN prof p USING (series_id, month, weekday, hour) LEFT JOI
 def _quality(table: str, key: tuple[str, ...], measures: tuple[str, ...]) -> str:
     order = ", ".join(f"{c} NULLS FIRST" for c in ("received_at", "batch_id", *measures))
     w = f"OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
-    same = " AND ".join(f"{m} IS NOT DISTINCT FROM lag({m}) {w}" for m in measures)
+    same, same_before = (" AND ".join(f"{m} IS NOT DISTINCT FROM lag({m}, {n}) {w}" for m in measures) for n in (1, 2))
+    twice = "coalesce(month(ts) = 10 AND day(ts) > 24 AND dayofweek(ts) = 0 AND hour(ts) = 2, false)"
     return f"""SELECT '{table.removesuffix("_raw")}' AS feed, batch_id, count(*) AS rows,
        count(*) FILTER (WHERE received_at > ts + INTERVAL 24 HOUR) AS late_rows,
        count(*) FILTER (WHERE has_prev AND same) AS repeated_rows,
        count(*) FILTER (WHERE has_prev AND NOT same) AS corrected_rows
-FROM (SELECT *, (lag(1) {w}) IS NOT NULL AS has_prev, ({same}) AS same FROM {table}) GROUP BY batch_id"""
+FROM (SELECT *, row_number() {w} > CASE WHEN {twice} THEN 2 ELSE 1 END AS has_prev,
+             ({same}) OR ({twice} AND {same_before}) AS same FROM {table}) GROUP BY batch_id"""
 
 
 DELIVERY_QUALITY_SQL = " UNION ALL ".join(_quality(t, k, m) for t, (k, m) in {

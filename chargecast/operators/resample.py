@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import hour_floor
+from ..functions.calendar import hour_floor, is_repeated_hour
 from ..functions.text import compact_name
 
 
@@ -92,20 +92,26 @@ def pivot_region_means(
 
 
 def redelivery_flags(df: DataFrame, key: Sequence[str], measures: Sequence[str],
-                     order: Sequence[str] = ("received_at", "batch_id")) -> DataFrame:
+                     order: Sequence[str] = ("received_at", "batch_id"), ts: str = "ts") -> DataFrame:
     """Flag rows delivered again for the same key: ``is_repeat`` when the measures equal the
     previous delivery's (NULL-safe), ``is_correction`` when they differ.
 
+    The wall clock shows one autumn hour twice, so a key in that hour has two readings of its own:
+    flags start with its third row, which may repeat either of the two rows before it.
+
     The window is partitioned by the full row key (series, time, region), so
     a hot series still spreads over its many keys. Deliveries at the same
     moment are ordered by their measures, so the flags never depend on row order.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in (*order, *measures)])
-    prev = [F.lag(F.col(m)).over(w) for m in measures]
-    has_prev = F.lag(F.lit(1)).over(w).isNotNull()
-    same = F.lit(True)
-    for m, p in zip(measures, prev):
-        same = same & F.col(m).eqNullSafe(p)
-    return df.select("*", (has_prev & same).alias("is_repeat"), (has_prev & ~same).alias("is_correction"))
+    twice = F.coalesce(is_repeated_hour(F.col(ts)), F.lit(False))
+
+    def equals_row(before: int) -> Column:
+        same = F.lit(True)
+        for m in measures:
+            same = same & F.col(m).eqNullSafe(F.lag(F.col(m), before).over(w))
+        return same
+
+    again = F.row_number().over(w) > F.when(twice, 2).otherwise(1)
+    same = equals_row(1) | (twice & equals_row(2))
+    return df.select("*", (again & same).alias("is_repeat"), (again & ~same).alias("is_correction"))

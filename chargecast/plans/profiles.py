@@ -154,12 +154,13 @@ def future_features(horizon_with_profile: DataFrame, state: DataFrame, geo: Geog
     return joined.select("request_id", *keys, "slot", "step", "hour", "has_history", *cols)
 
 
-def prior_similar_profile(features: DataFrame, requests: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def prior_similar_profile(prices: DataFrame, requests: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Per request and hour, the mean price of the series' earlier days with the target's month
     and weekday (Monday = 0): only history strictly before the target date counts."""
-    rows = similar_days_by_month(features, requests.select("request_id", *keys, "target"), keys)
-    rows = rows.join(requests.select("request_id", "target"), "request_id").where(
-        F.col("timestamp") < F.col("target").cast("timestamp_ntz"))
-    hist = features.select(*keys, "timestamp", TARGET)
-    return rows.join(hist, [*keys, "timestamp"]).groupBy("request_id", F.hour("timestamp").cast("int").alias("hour")).agg(
+    hist = prices.select(*keys, "timestamp", TARGET, F.month("timestamp").alias("_m"),
+                         weekday_monday(F.col("timestamp")).alias("_wd"))
+    req = requests.select("request_id", *keys, F.col("target").cast("timestamp_ntz").alias("_from"),
+                          F.month("target").alias("_m"), weekday_monday(F.col("target")).alias("_wd"))
+    rows = req.join(hist, [*keys, "_m", "_wd"]).where(F.col("timestamp") < F.col("_from"))
+    return rows.groupBy("request_id", F.hour("timestamp").cast("int").alias("hour")).agg(
         F.avg(TARGET).alias("profile_price"), F.count(F.lit(1)).alias("profile_rows"))

@@ -70,8 +70,7 @@ def apply_batches(spark: SparkSession, feeds: Mapping[str, DataFrame], root: str
     days = None
     for feed, rows in feeds.items():
         chosen = rows.join(F.broadcast(ids), "batch_id", "left_semi")
-        parts = P.partials(chosen, feed, F.col("batch_id"))
-        P.write_partials(parts, root, feed)
+        P.write_partials(chosen, root, feed, F.col("batch_id"))
         d = chosen.select(F.to_date("ts").alias("day")).distinct()
         days = d if days is None else days.union(d)
     _refresh_master(spark, root, days.distinct())
@@ -109,8 +108,7 @@ def run_feed_stream(spark: SparkSession, table: str, landing: str, checkpoint: s
 def master_stream_handler(spark: SparkSession, feed: str, root: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` body: store the micro-batch's partials under its epoch, then rebuild touched days."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        parts = P.partials(batch, feed, F.lit(f"{feed}-{epoch}"))
-        P.write_partials(parts, root, feed)
+        P.write_partials(batch, root, feed, F.lit(f"{feed}-{epoch}"))
         _refresh_master(spark, root, batch.select(F.to_date("ts").alias("day")).distinct())
     return handle
 
@@ -120,8 +118,7 @@ def imbalance_stream_handler(spark: SparkSession, root: str) -> Callable[[DataFr
     table = os.path.join(root, "hourly_imbalance")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        parts = P.partials(batch, "imbalance", F.lit(f"imbalance-{epoch}"))
-        P.write_partials(parts, root, "imbalance")
+        P.write_partials(batch, root, "imbalance", F.lit(f"imbalance-{epoch}"))
         days = [r[0] for r in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
         scoped = P.read_partials(spark, root, "imbalance").where(F.col("day").isin(days))
         P.merge_days(spark, P.hourly_from_partials(scoped, "imbalance"), table)

@@ -65,10 +65,21 @@ def partials(rows: DataFrame, feed: str, tag: Column) -> DataFrame:
     return out.withColumn("day", F.to_date("timestamp"))
 
 
-def write_partials(df: DataFrame, root: str, feed: str) -> None:
-    """Store an increment's partials, replacing only that increment's own partitions."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "tag").parquet(os.path.join(root, "partials", feed)))
+def _replace_partitions(df: DataFrame, path: str, *by: str) -> None:
+    """Replace the partitions present in ``df``; the rebalance gives each of them few files."""
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(path))
+
+
+def write_partials(rows: DataFrame, root: str, feed: str, tag: Column) -> None:
+    """Store the partials of one or more increments, replacing only their own partitions.
+
+    The regions of all rows are listed beside them, those without any valid measurement included.
+    """
+    _replace_partitions(partials(rows, feed, tag), os.path.join(root, "partials", feed), "day", "tag")
+    if FEED_SPECS[feed]["by"]:
+        regions = rows.where("region IS NOT NULL").select("region", tag.cast("string").alias("tag")).distinct()
+        _replace_partitions(regions, os.path.join(root, "regions", feed), "tag")
 
 
 def _partial_schema(feed: str) -> str:
@@ -113,10 +124,11 @@ def hourly_from_partials(parts: DataFrame, feed: str, regions: Sequence[str] = (
 
 
 def feed_regions(spark: SparkSession, root: str, feed: str) -> list[str]:
-    parts = read_partials(spark, root, feed)
-    if parts is None:
+    """Regions delivered so far, in column order, from the short lists kept with the partials."""
+    path = os.path.join(root, "regions", feed)
+    if not path_exists(spark, path):
         return []
-    found = [r[0] for r in parts.select("region").distinct().collect() if r[0] is not None]
+    found = [r[0] for r in spark.read.schema("region string").parquet(path).select("region").distinct().collect()]
     return order_regions(found, WIND_ORDER) if feed == "wind" else sorted(found)
 
 
@@ -152,7 +164,4 @@ def merge_days(spark: SparkSession, fresh: DataFrame, table: str) -> None:
     ``fresh`` must hold complete days. Its lineage is cut first, so the write
     never reads the folder it replaces.
     """
-    staged = cut_lineage(fresh.withColumn("day", F.to_date("timestamp")))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table))
-
+    _replace_partitions(cut_lineage(fresh.withColumn("day", F.to_date("timestamp"))), table, "day")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from chargecast.jobs import common
 from chargecast.sources.feeds import read_table
 from chargecast.streaming import incremental as INC
@@ -45,3 +47,12 @@ def test_upsert_in_runs_equals_full_build(spark):
     INC.apply_batches(spark, feeds, root, pending[:half])
     _same(_rows(INC.read_master(spark, root)), full)
     assert INC.pending_batches(spark, feeds, root) == []
+
+
+def test_regions_without_valid_measurements_keep_their_columns(spark):
+    feeds = {f: read_table(spark, data_dir("sf0.001"), t) for f, t in INC.FEED_TABLES.items()}
+    feeds["wind"] = feeds["wind"].withColumn("measured", F.expr("CASE WHEN region = 'Offshore' THEN 'n/a' ELSE measured END"))
+    root = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "store")
+    INC.apply_batches(spark, feeds, root, INC.pending_batches(spark, feeds, root))
+    offshore = INC.read_master(spark, root).select("area_offshore_wind_production").distinct().collect()
+    assert [r[0] for r in offshore] == [None]

@@ -14,6 +14,7 @@ from chargecast.functions.text import numeric_text_accepted, numeric_text_value,
 from chargecast.models.arima import auto_arima
 from chargecast.models.trees import best_round
 from chargecast.operators.ranking import cheapest, costliest, with_tiers
+from chargecast.operators.resample import redelivery_flags
 from chargecast.operators.sequences import sequence_samples
 from chargecast.operators.series import (
     add_lags, chronological_split, forward_backward_fill, impute_group_mean, regular_grid,
@@ -291,3 +292,17 @@ def test_clock_text_ignores_the_session_time_zone(spark):
         assert with_texts(row).first()["time_text"] == "02:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_redelivery_flags_allow_two_readings_in_the_repeated_autumn_hour(spark):
+    def row(when: dt.datetime, minute: int, measured: float):
+        return ("s", when, measured, when + dt.timedelta(minutes=minute), 1)
+
+    autumn, usual = dt.datetime(2024, 10, 27, 2), dt.datetime(2024, 10, 27, 4)
+    rows = [row(autumn, 10, 1.0), row(autumn, 70, 2.0), row(autumn, 200, 1.0), row(autumn, 300, 9.0),
+            row(usual, 10, 1.0), row(usual, 70, 2.0), row(usual, 200, 2.0)]
+    df = spark.createDataFrame(rows, "series_id string, ts timestamp_ntz, measured double, received_at timestamp_ntz, batch_id long")
+    flags = [(r["is_repeat"], r["is_correction"]) for r in redelivery_flags(df, ("series_id", "ts"), ("measured",)).orderBy(
+        "ts", "received_at").collect()]
+    new, repeat, correction = (False, False), (True, False), (False, True)
+    assert flags == [new, new, repeat, correction, new, correction, repeat]
