@@ -4,22 +4,28 @@ A graph links every vector to some near neighbours. It starts from random groups
 lie on the same sides of random hyperplanes, and is refined by comparing neighbours of neighbours:
 whoever shares a neighbour is likely near. Lists hold a fixed number of neighbours; those over the
 threshold are kept in a random order, so that dense regions stay connected. Edges over the threshold
-connect vectors to groups. Where lists are full of such edges they can't hold all links, so each
-group is then compared in whole, in blocks of bounded size. At the end the links of a sample of
-vectors are counted against all vectors; if too few were found, all is repeated with longer lists.
+connect vectors to groups.
+
+Full lists can't hold all links. So vectors of different groups, and those in none, are searched once
+more: all that lie on the same sides of some hyperplanes are compared, and this is repeated with other
+hyperplanes until a link at the threshold is missed once in a thousand times, however its vectors are
+linked otherwise. The groups that such links join become one. Each group is then compared in whole, in
+blocks of bounded size, to count its links. At the end the links of a sample of vectors are counted
+against all vectors; while too many of these vectors lack a link, the search goes on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log2
+from itertools import count
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .blocks import block_cells, map_groups, pairs_of_cell
+from .blocks import block_cells, map_groups, pairs_of_cell, spanning_edges
 from .graph import connected_components, rekeyed, stored
 
 MIN_COSINE = 0.98
@@ -31,9 +37,13 @@ DESCENTS = 2
 GROUP_ROWS = 128
 BLOCK_ROWS = 512
 
+# How often the search between groups may miss a link at the threshold.
+MISSED = 0.001
+
 AUDITED = 256
 MIN_RECALL = 0.99
-MAX_ATTEMPTS = 3
+# Cosines so near the threshold may fall on either side of it, by the order of the sum.
+ROUNDING = 1e-9
 
 _VALID = "vec_id long, part long, vector binary"
 
@@ -120,11 +130,15 @@ def _shortened(graph: DataFrame, neighbours: int) -> DataFrame:
     return graph.withColumn("place", F.row_number().over(order)).where(F.col("place") <= neighbours).drop("place")
 
 
-def neighbour_graph(vectors: DataFrame, neighbours: int, trees: int, min_cosine: float) -> DataFrame:
-    """Approximate nearest neighbours (vec_id, near_id, rank) of unit vectors of the same part."""
+def _depth(vectors: DataFrame) -> int:
+    """Hyperplanes that cut the largest part into groups of half of GROUP_ROWS on average."""
     largest = vectors.groupBy("part").count().agg(F.max("count")).first()[0] or 0
-    depth = max(1, ceil(log2(max(2, largest / GROUP_ROWS * 2))))
-    groups = vectors.mapInArrow(_sides(trees, depth, neighbours), "hub long, vec_id long")
+    return max(1, ceil(log2(max(2, largest / GROUP_ROWS * 2))))
+
+
+def neighbour_graph(vectors: DataFrame, neighbours: int, trees: int, depth: int, min_cosine: float) -> DataFrame:
+    """Approximate nearest neighbours (vec_id, near_id, rank) of unit vectors of the same part."""
+    groups = vectors.mapInArrow(_sides(trees, depth, 0), "hub long, vec_id long")
     graph = stored(_shortened(_compared(groups, vectors, neighbours, min_cosine), neighbours), "neighbours")
     for _ in range(DESCENTS):
         pairs = graph.select(F.col("vec_id").alias("hub"), F.col("near_id").alias("vec_id"))
@@ -135,6 +149,51 @@ def neighbour_graph(vectors: DataFrame, neighbours: int, trees: int, min_cosine:
     return graph
 
 
+def _bridges(min_cosine: float):
+    """Links between the components in a cell, as pairs of components; enough of them to join these."""
+
+    def work(table: pa.Table) -> pa.RecordBatch | None:
+        components = table.column("component").to_numpy()
+        if (components == components[0]).all():
+            return None
+        matrix = _matrix(table)
+        linked = (matrix @ matrix.T >= min_cosine) & (components[:, None] != components[None, :])
+        rows = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
+        if not len(rows):
+            return None
+        a, b = components[rows][np.array(spanning_edges(linked[np.ix_(rows, rows)]))].T
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return work
+
+
+def join_groups(groups: DataFrame, vectors: DataFrame, depth: int, seed: int, min_cosine: float) -> DataFrame:
+    """Join the groups (vec_id, component) between which there are links.
+
+    Vectors on the same sides of ``depth`` hyperplanes meet, in blocks of bounded size. The members of
+    the largest component there needn't be compared with each other, so each of them meets only the others.
+    """
+    together = (1 - acos(min(1.0, max(-1.0, min_cosine))) / pi) ** depth
+    trees = ceil(log(MISSED) / log(1 - together)) if together < 1 else 1
+    members = stored(vectors.mapInArrow(_sides(trees, depth, seed), "hub long, vec_id long").join(groups, "vec_id"), "sides")
+    sizes = members.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("hub").agg(
+        F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n")).where("n > top.n").select(
+        "hub", F.col("top.component").alias("top"), F.ceil(F.col("top.n") / BLOCK_ROWS).cast("int").alias("tops"),
+        F.ceil((F.col("n") - F.col("top.n")) / BLOCK_ROWS).cast("int").alias("rests"))
+    met = rekeyed(members, "hub").join(rekeyed(sizes, "hub"), "hub")
+    # Cells (i, j) hold block i of the largest component and block j of the rest; cells (-1 - i, j) two blocks of the rest.
+    own = "cast(pmod(xxhash64(vec_id, 23), IF(component = top, tops, rests)) AS int)"
+    cells = met.withColumn("own", F.expr(own)).withColumn("cell", F.explode(F.expr("""
+        IF(component = top, transform(sequence(0, rests - 1), j -> struct(own AS i, j AS j)),
+           concat(transform(sequence(0, tops - 1), i -> struct(i AS i, own AS j)),
+                  transform(sequence(0, rests - 1), o -> struct(-1 - least(own, o) AS i, greatest(own, o) AS j))))""")))
+    cells = cells.select("hub", "vec_id", "component", F.col("cell.i").alias("cell_i"), F.col("cell.j").alias("cell_j"))
+    bridges = map_groups(cells.join(vectors, "vec_id"), ["hub", "part", "cell_i", "cell_j"], _bridges(min_cosine), "a long, b long")
+    joined = connected_components(bridges).select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    return stored(groups.join(joined, "component", "left").select(
+        "vec_id", F.coalesce("joined", "component").alias("component")), "groups")
+
+
 def _link_counts(min_cosine: float):
     def work(table: pa.Table) -> pa.RecordBatch | None:
         matrix = _matrix(table)
@@ -147,7 +206,10 @@ def _link_counts(min_cosine: float):
 
 
 def _audit(vectors: DataFrame, counted: DataFrame, min_cosine: float) -> float:
-    """Share of the links of AUDITED vectors that were found, by comparing these with all vectors."""
+    """Share of AUDITED vectors, of those with links, whose links were all found, by comparing these with all vectors.
+
+    All links within a component are counted, so a vector lacks some only if its component lacks vectors.
+    """
     asked = vectors.orderBy(F.xxhash64("vec_id", F.lit(3))).limit(AUDITED).collect()
     by_part: dict[int, list] = {}
     for row in asked:
@@ -161,13 +223,14 @@ def _audit(vectors: DataFrame, counted: DataFrame, min_cosine: float) -> float:
             for part, (ids, asked_vectors) in queries.items():
                 rows = table.filter(pa.array(parts == part))
                 if rows.num_rows:
-                    links = (_matrix(rows) @ asked_vectors.T >= min_cosine).sum(axis=0)
+                    links = (_matrix(rows) @ asked_vectors.T >= min_cosine + ROUNDING).sum(axis=0)
                     yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(links, pa.int64())],
                                                      ["vec_id", "links"])
 
     true = vectors.mapInArrow(run, "vec_id long, links long").groupBy("vec_id").agg((F.sum("links") - 1).alias("links"))
-    sums = true.join(counted, "vec_id", "left").agg(F.sum("links"), F.sum(F.coalesce("n_links", F.lit(0)))).first()
-    return sums[1] / sums[0] if sums[0] else 1.0
+    whole = F.coalesce("n_links", F.lit(0)) >= F.col("links")
+    share = true.where("links > 0").join(counted, "vec_id", "left").agg(F.avg(whole.cast("int"))).first()[0]
+    return 1.0 if share is None else share
 
 
 def embedding_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -186,20 +249,21 @@ def embedding_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE)
                              F.col("embedding").cast("array<double>").alias("embedding"))
     vectors = stored(rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL").dropDuplicates(
         ["vec_id"]).mapInArrow(_unit_vectors, _VALID), "vectors")
-    neighbours, trees = NEIGHBOURS, TREES
-    for attempt in range(MAX_ATTEMPTS):
-        graph = neighbour_graph(vectors, neighbours, trees, min_cosine)
-        groups = connected_components(graph.where("rank >= 2").select(
-            F.col("vec_id").alias("a"), F.col("near_id").alias("b"))).withColumnRenamed("id", "vec_id")
-        sizes = rekeyed(groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component")
+    depth = _depth(vectors)
+    graph = neighbour_graph(vectors, NEIGHBOURS, TREES, depth, min_cosine)
+    found = connected_components(graph.where("rank >= 2").select(F.col("vec_id").alias("a"), F.col("near_id").alias("b")))
+    groups = vectors.select("vec_id").join(found.withColumnRenamed("id", "vec_id"), "vec_id", "left").select(
+        "vec_id", F.coalesce("component", "vec_id").alias("component"))
+    for seed in count(1):
+        groups = join_groups(groups, vectors, depth, seed, min_cosine)
+        sizes = rekeyed(groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "component")
         cells = block_cells(rekeyed(groups, "component").join(sizes, "component"), F.ceil(F.col("n") / BLOCK_ROWS),
                             "vec_id").drop("n")
         counted = map_groups(cells.join(vectors, "vec_id"), ["component", "cell_i", "cell_j"],
                              _link_counts(min_cosine), "vec_id long, n_links long")
         counted = stored(counted.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")), "links")
-        if attempt + 1 == MAX_ATTEMPTS or _audit(vectors, counted, min_cosine) >= MIN_RECALL:
+        if _audit(vectors, counted, min_cosine) >= MIN_RECALL:
             break
-        neighbours, trees = neighbours * 2, trees * 2
     return rows.select("vec_id").join(counted, "vec_id", "left").join(groups, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),

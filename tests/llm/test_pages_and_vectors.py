@@ -110,3 +110,20 @@ def test_embedding_links_match_brute_force(spark):
         assert got[i]["component_id"] <= np.flatnonzero(links[i])[0]
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in got if i >= 1000)
     assert embedding_duplicates(frame.limit(0)).count() == 0
+
+
+def test_large_groups_joined_by_a_single_link_are_one(spark):
+    rng = np.random.default_rng(5)
+    pairs, copies = 6, 500
+    # Cosines of 0.98 reach 11.48 degrees: of two groups in a plane, only one vector each is so near the other group.
+    degrees = np.concatenate([rng.uniform(-4, -1, size=(pairs, copies)), np.tile([0, 11.4], (pairs, 1)),
+                              rng.uniform(12.5, 15, size=(pairs, copies))], axis=1)
+    unit = np.zeros((degrees.size, 2 * pairs))
+    plane = np.repeat(np.arange(pairs), degrees.shape[1])
+    unit[np.arange(len(unit)), 2 * plane] = np.cos(np.radians(degrees.ravel()))
+    unit[np.arange(len(unit)), 2 * plane + 1] = np.sin(np.radians(degrees.ravel()))
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(unit)],
+                                  "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r for r in embedding_duplicates(frame).collect()}
+    assert [got[i]["n_links"] for i in range(len(unit))] == ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()
+    assert [got[i]["component_id"] for i in range(len(unit))] == (plane * degrees.shape[1]).tolist()
