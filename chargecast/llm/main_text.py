@@ -2,8 +2,9 @@
 
 The standard library's streaming parser turns a page into blocks of text. The text-to-tag ratio of
 each block, smoothed with a Gaussian over its neighbours, separates dense regions from sparse ones
-at a threshold of the page's own. The innermost container that holds the dense regions is the
-article; all its blocks belong to the text, but for elements that mark themselves as something else.
+at a threshold of the page's own. The innermost container that holds the dense regions, and the
+headings and text beside them, is the article; all its blocks belong to the text, but for elements that
+mark themselves as something else, and sparse or linked ones beside the dense regions.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ SKIPPED = frozenset(
     "dialog menu".split())
 CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in class, id and role that mark menus, notices, adverts and comments.
 MARKS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -53,21 +55,22 @@ class _Element:
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, tags, element) of every block outside skipped elements."""
+    """Collects (text, tags, element, characters in links) of every block outside skipped elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.element = _Element("html", None, False)
-        self.blocks: list[tuple[str, int, _Element]] = []
+        self.blocks: list[tuple[str, int, _Element, int]] = []
         self.parts: list[str] = []
-        self.tags = 0
+        self.tags = self.linked = 0
+        self.in_link = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.tags, self.element))
+            self.blocks.append((text, self.tags, self.element, self.linked))
             self.tags = 0
-        self.parts = []
+        self.parts, self.linked = [], 0
 
     def _marked(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED or (tag == "header" and not self.element.in_article):
@@ -82,12 +85,15 @@ class _Blocks(HTMLParser):
 
     def _leave(self, element: _Element) -> None:
         self.end_block()
+        self.in_link = False
         self.element = element.parent or element
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
+        elif tag == "a":
+            self.in_link = True
         skipped = self.element.skipped or self._marked(tag, attributes)
         if tag in VOID or (tag in INLINE and skipped == self.element.skipped):
             return
@@ -104,6 +110,8 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        if tag == "a":
+            self.in_link = False
         element = self.element
         while element.parent is not None and element.tag != tag:
             element = element.parent
@@ -116,6 +124,8 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.element.skipped:
             self.parts.append(data)
+            if self.in_link:
+                self.linked += len(data.strip())
 
 
 def _smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -134,6 +144,25 @@ def _path(element: _Element) -> list[_Element]:
     return path[::-1]
 
 
+def _text_beside(blocks: list, dense: np.ndarray, paths: list[list[_Element]], depth: int, best: _Element,
+                 inside: list[int]) -> list[int]:
+    """Blocks of a container that belong to the text in its inner container ``best``, but lie outside of it.
+
+    These are headings and dense text; and any text, if the container holds some without a container
+    of its own. Whatever consists of links for the most part is none.
+    """
+    units: dict[object, list[int]] = {}
+    for i in inside:
+        unit = paths[i][depth + 1] if len(paths[i]) > depth + 1 else i
+        if unit is not best:
+            units.setdefault(unit, []).append(i)
+    heading = {i: blocks[i][2].tag in HEADINGS for unit in units.values() for i in unit}
+    text = {unit: own for unit, own in units.items() if all(heading[i] for i in own)
+            or 2 * sum(blocks[i][3] for i in own) <= sum(len(blocks[i][0]) for i in own)}
+    direct = any(isinstance(unit, int) for unit in text)
+    return [i for own in text.values() if direct or any(dense[i] or heading[i] for i in own) for i in own]
+
+
 def page_text(html: str) -> str:
     """The article's blocks, one per line, in page order; empty if there is no text."""
     last = html.rfind("<")
@@ -146,24 +175,29 @@ def page_text(html: str) -> str:
     blocks = parser.blocks
     if not blocks:
         return ""
-    sizes = np.array([len(text) for text, _, _ in blocks], dtype=np.float64)
-    ratios = _smooth(sizes / np.maximum(1, [tags for _, tags, _ in blocks]), SMOOTHING)
+    sizes = np.array([len(text) for text, *_ in blocks], dtype=np.float64)
+    ratios = _smooth(sizes / np.maximum(1, [tags for _, tags, *_ in blocks]), SMOOTHING)
     dense = ratios >= min(ratios.std(), ratios.max())
-    paths = [_path(element) for _, _, element in blocks]
+    paths = [_path(element) for _, _, element, _ in blocks]
     weights = np.where(dense, sizes, 0.0)
     chosen, depth = paths[0][0], 0
+    inside = list(range(len(blocks)))
     while chosen.tag not in ARTICLES:
         inner: dict[_Element, list[int]] = {}
-        for i, path in enumerate(paths):
-            if len(path) > depth + 1 and path[depth] is chosen:
-                inner.setdefault(path[depth + 1], []).append(i)
+        for i in inside:
+            if len(paths[i]) > depth + 1:
+                inner.setdefault(paths[i][depth + 1], []).append(i)
         best = max(inner, key=lambda e: weights[inner[e]].sum(), default=None)
         if best is None or weights[inner[best]].sum() < SHARE * weights.sum():
             break
         if len(inner[best]) < 2 and best.tag not in ("body", *ARTICLES) and len(inner) > 1:
             break
-        chosen, depth = best, depth + 1
-    return "\n".join(text for (text, _, _), path in zip(blocks, paths) if len(path) > depth and path[depth] is chosen)
+        if best.tag not in ("body", *ARTICLES) and (
+                beside := _text_beside(blocks, dense, paths, depth, best, inside)):
+            inside = sorted(inner[best] + beside)
+            break
+        chosen, depth, inside = best, depth + 1, inner[best]
+    return "\n".join(blocks[i][0] for i in inside)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

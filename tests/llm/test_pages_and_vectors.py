@@ -31,6 +31,15 @@ def test_article_is_extracted_without_its_surroundings(tag):
     assert page_text(PAGE.format(tag)) == TEXT
 
 
+def test_text_beside_the_largest_container_stays():
+    long = "A paragraph of the text that goes on for quite a while, so that it is dense, and then some more. " * 8
+    page = f"""<html><body><div class="top"><a href="/">Home</a> <a href="/x">Shop</a></div><div class="content">
+    <h1><a href="#">Tea</a></h1><p>What it is.</p><div class="text"><p>{long}</p><p>{long}</p></div>
+    <div class="more"><p>A last word.</p></div><div class="links"><h3>See</h3><a href="/a">Coffee and cocoa</a></div></div>
+    <div><a href="/terms">Terms of use</a></div></body></html>"""
+    assert page_text(page).split("\n") == ["Tea", "What it is.", long.strip(), long.strip(), "A last word."]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<div"), (4, "u", "plain  text"), (5, "u", "<p>" * 3000 + "deep"),
             (6, "u", "<nav>only a menu</nav>"), (7, "u", PAGE.format("article")), (7, "u", PAGE.format("article"))]
