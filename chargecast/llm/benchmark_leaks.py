@@ -7,6 +7,10 @@ words at most steps, so edit distance becomes Hamming distance. Some steps are s
 key; a window and an item with equal keys are a candidate, and repeated embeddings with keys of
 their own raise the recall. Exact edit distances decide.
 
+The walks over two texts drift apart with every edit, so long items are cut into pieces. At least one piece
+of a passage has no more than its share of the edits, and is found like a short item; the passage around it
+is then compared with the whole item.
+
 An edit changes three runs of three words at most, so a window can only match if most of its runs of
 three words occur in some item. Other windows are left out beforehand, which loses nothing.
 """
@@ -27,7 +31,8 @@ from .words import WordGroup, mix, window_hashes, word_groups
 WORDS_PER_EDIT = 10
 # Shorter items are common phrases rather than test questions.
 MIN_WORDS = 8
-# With 4 sampled steps and 32 embeddings, more than 99 of 100 passages at the edit limit are found.
+# With 4 sampled steps and 32 embeddings, more than 99 of 100 passages of so many words are found at the edit limit.
+PIECE_WORDS = 60
 SAMPLED_STEPS = 4
 EMBEDDINGS = 32
 # Items are sent to the tasks in blocks of about so many words; each block is one pass over the documents.
@@ -65,6 +70,32 @@ def passage_distance(item: np.ndarray, words: np.ndarray, limit: int) -> int:
     return min(row)
 
 
+def _last_row(item: np.ndarray, words: np.ndarray, anywhere: bool) -> np.ndarray:
+    """Edit distances of ``item`` to what ends at each place of ``words`` and begins at 0, or ``anywhere``."""
+    places = np.arange(len(words) + 1)
+    row = np.zeros_like(places) if anywhere else places
+    for i, symbol in enumerate(item, 1):
+        new = np.full_like(places, i)
+        new[1:] = np.minimum(row[:-1] + (words != symbol), row[1:] + 1)
+        row = np.minimum.accumulate(new - places) + places
+    return row
+
+
+def passage_place(item: np.ndarray, words: np.ndarray, limit: int) -> int | None:
+    """Where the part of ``words`` nearest to ``item`` begins; None if its edit distance is over ``limit``."""
+    distances = _last_row(item, words, anywhere=True)
+    end = int(distances.argmin())
+    if distances[end] > limit:
+        return None
+    return end - int(_last_row(item[::-1], words[:end][::-1], anywhere=False).argmin())
+
+
+def _pieces(length: int) -> tuple[int, list[int]]:
+    """Words of each piece of an item, and where the pieces begin."""
+    count = -(-length // PIECE_WORDS)
+    return length // count, [i * (length // count) for i in range(count)]
+
+
 def embedding_keys(windows: np.ndarray) -> np.ndarray:
     """Hash keys of the sampled steps of every embedding: (embeddings, windows) for (windows, words)."""
     n, length = windows.shape
@@ -101,7 +132,10 @@ class ItemIndex:
                     self.by_length[len(own)].append((items[r][0], own))
                     known[window_hashes(own, _RUN) >> np.uint64(64 - _TABLE_BITS)] = True
         self.known = known
-        self.keys = {length: embedding_keys(np.stack([own for _, own in items])) for length, items in self.by_length.items()}
+        self.keys: dict[int, list[np.ndarray]] = {}  # by length: the keys of each piece of the items
+        for length, items in self.by_length.items():
+            size, offsets = _pieces(length)
+            self.keys[length] = [embedding_keys(np.stack([own[o:o + size] for _, own in items])) for o in offsets]
         self.runs = {length: np.unique(np.concatenate([window_hashes(own, _RUN) for _, own in items]))
                      for length, items in self.by_length.items()}
 
@@ -131,17 +165,51 @@ class ItemIndex:
             fits = (places + length - limit <= row_end) & (np.searchsorted(own, np.minimum(
                 places + length + limit, row_end)) - np.searchsorted(own, places) >= _least_runs(length))
             at, ends, rows = places[fits], row_end[fits], row[fits]
+            if length > PIECE_WORDS:
+                self._match_pieces(words, length, items, at, ends, found)
+                continue
             for low in range(0, len(at), _WINDOWS_AT_ONCE):
                 self._match(words, length, items, *(x[low:low + _WINDOWS_AT_ONCE] for x in (at, ends, rows)), found)
         return found
 
+    @staticmethod
+    def _keys_at(words: WordGroup, length: int, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        index = at[:, None] + np.arange(length)
+        return embedding_keys(np.where(
+            index < ends[:, None], words.hashes[np.minimum(index, len(words.hashes) - 1)], np.uint64(0)))
+
+    def _match_pieces(self, words, length, items, at, ends, found) -> None:
+        limit = _edit_limit(length)
+        size, offsets = _pieces(length)
+        # All places that a passage beginning at one of ``at`` may cover.
+        edges = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+        np.add.at(edges, at, 1)
+        np.add.at(edges, np.minimum(at + length + limit, ends), -1)
+        covered = np.flatnonzero(np.cumsum(edges)[:-1])
+        tried: dict[tuple[int, int], list[int]] = defaultdict(list)
+        for low in range(0, len(covered), _WINDOWS_AT_ONCE):
+            places = covered[low:low + _WINDOWS_AT_ONCE]
+            rows = np.searchsorted(words.bounds, places, side="right") - 1
+            keys = self._keys_at(words, size, places, words.bounds[rows + 1])
+            for offset, own in zip(offsets, self.keys[length]):
+                for number, (item_id, item) in enumerate(items):
+                    for w in np.flatnonzero((keys == own[:, number:number + 1]).any(axis=0)).tolist():
+                        row, start = int(rows[w]), int(places[w]) - offset
+                        if item_id in found[row] or any(abs(start - t) <= limit for t in tried[row, number]):
+                            continue
+                        tried[row, number].append(start)
+                        # Edits move the passage by up to the limit, and so does the start tried for its neighbours.
+                        first = max(int(words.bounds[row]), start - 2 * limit)
+                        last = min(int(words.bounds[row + 1]), start + length + 3 * limit)
+                        place = passage_place(item, words.hashes[first:last], limit)
+                        if place is not None:
+                            found[row][item_id] = first + place - int(words.bounds[row])
+
     def _match(self, words, length, items, at, ends, rows, found) -> None:
         limit = _edit_limit(length)
-        index = at[:, None] + np.arange(length)
-        windows = np.where(index < ends[:, None], words.hashes[np.minimum(index, len(words.hashes) - 1)], np.uint64(0))
-        keys = embedding_keys(windows)
+        keys = self._keys_at(words, length, at, ends)
         for number, (item_id, item) in enumerate(items):
-            equal = (keys == self.keys[length][:, number:number + 1]).sum(axis=0)
+            equal = (keys == self.keys[length][0][:, number:number + 1]).sum(axis=0)
             # The windows with the most equal keys first: they are the closest.
             for w in sorted(np.flatnonzero(equal).tolist(), key=lambda w: -equal[w]):
                 if item_id in found[int(rows[w])]:

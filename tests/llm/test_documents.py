@@ -11,13 +11,14 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from chargecast.llm.benchmark_leaks import find_benchmark_leaks
+from chargecast.llm.benchmark_leaks import ItemIndex, find_benchmark_leaks
 from chargecast.llm.near_duplicates import near_duplicates
 from chargecast.llm.piece_lattice import PieceLattice, decode_pieces, encode_pieces
 from chargecast.llm.queries import nbest_pieces
 from chargecast.llm.repeated_passages import remove_repeated_passages
 from chargecast.llm.token_counts import ChunkedEncoder, count_tokens
 from chargecast.llm.toxicity import score_toxicity
+from chargecast.llm.words import word_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -225,3 +226,19 @@ def test_word_groups_split_at_rows():
     groups = list(word_groups(column))
     assert [g.bounds.tolist() for g in groups] == [[0, 1, 2, 2, 4]]
     assert len(set(groups[0].hashes.tolist())) == 4
+
+
+@pytest.mark.parametrize("length", [61, 100, 200, 400])
+def test_long_benchmark_items_are_found_at_the_edit_limit(length):
+    rng = random.Random(length)
+    item = _passage(rng, length)
+    texts = []
+    for i in range(60):
+        words = list(item)
+        for _ in range(length // 10 if i < 50 else length // 4):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randrange(2)] = [f"edit{rng.randrange(10 ** 6)}"] * rng.randrange(2)
+        texts.append(" ".join(_passage(rng, rng.randrange(90)) + words + _passage(rng, rng.randrange(90))))
+    index = ItemIndex([(5, " ".join(item))])
+    found = {words.first + row for words in word_groups(pa.array(texts)) for row, items in index.find(words).items() if items}
+    assert found == set(range(50))
