@@ -19,6 +19,9 @@ from chargecast.llm.queries import PIECE_MODEL, toxicity_training_rows
 from chargecast.llm.repeated_passages import remove_repeated_passages
 from chargecast.llm.toxicity import score_toxicity
 
+# Documents are near-duplicates from this overlap of their shingles on, in percent.
+NEAR_PERCENT = 80
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
@@ -31,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    return _without(docs, near_duplicates(docs, min_percent=NEAR_PERCENT).where("NOT kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,3 +37,17 @@ def test_stages_drop_cut_and_encode(spark, tmp_path):
     assert len(kept["repeated_passages"][102].split()) == 20
     assert 104 not in kept["benchmark_leaks"] and {102, 105, 106} <= kept["benchmark_leaks"].keys()
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(kept["benchmark_leaks"])
+
+
+def _documents(spark, rows):
+    return spark.createDataFrame([(i, " ".join(words), "en") for i, words in rows], "doc_id long, text string, lang string")
+
+
+def test_near_copies_that_share_long_passages_stay_once(spark):
+    base = [f"w{i}" for i in range(200)]
+    near = [*base[:95], "x1", "x2", *base[97:150], "x3", *base[151:190], "x4", "x5", "x6", *base[193:]]
+    shingles = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in (base, near)]
+    assert 0.8 <= len(shingles[0] & shingles[1]) / len(shingles[0] | shingles[1]) < 0.85
+    docs = corpus_pipeline.drop_near_duplicates(spark, _documents(spark, [(1, base), (2, near)]), "")
+    assert [(r["doc_id"], r["text"]) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()] == [
+        (1, " ".join(base))]
