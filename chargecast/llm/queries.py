@@ -11,6 +11,7 @@ from ..session import fresh_path
 from .benchmark_leaks import find_benchmark_leaks
 from .embedding_duplicates import embedding_duplicates
 from .main_text import extract_main_text
+from .middle_spans import move_middles, restored_text
 from .near_duplicates import near_duplicates
 from .piece_lattice import decode_pieces, encode_pieces
 from .repeated_passages import remove_repeated_passages
@@ -107,3 +108,11 @@ def nbest_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_pieces(encoded, _tokenizer(PIECE_MODEL)).select(
         "doc_id", F.size("ids").alias("n_pieces"), "score", F.get("alternatives", F.lit(0))["score"].alias("second_score"),
         F.xxhash64("ids").alias("ids_hash"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's middle was moved, with digests of the new text and of the one restored from it."""
+    moved = move_middles(_table(spark, data_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *[
+        F.sha2(F.encode(text, "UTF-8"), 256).alias(name) for name, text in (
+            ("output_sha256", F.col("output")), ("restored_sha256", restored_text(F.col("output"), F.col("form"))))])
