@@ -99,7 +99,7 @@ def test_vectors_of_unequal_length_and_missing_ids(spark):
 @pytest.mark.parametrize("same", [True, False])
 def test_search_opens_few_boxes_of_clustered_rows(same):
     rng = np.random.default_rng(4)
-    n, groups = 40 * LEAF_ROWS, 20
+    n, groups = 40 * LEAF_ROWS, 5  # so a cluster fills several leaves
     of = rng.integers(groups, size=n)
     vectors = np.floor(256 * (np.eye(groups)[of] + rng.normal(size=(n, groups)) * 0.01))
     labels = rng.integers(3, size=n)
