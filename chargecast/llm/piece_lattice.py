@@ -22,6 +22,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,8 +144,17 @@ class PieceLattice:
             return []
         return [" " + text] if self.over_space else self.units.findall(" " + text)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join([self.texts[i] for i in ids])[1:].decode()
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of ids stand for; the bytes of all pieces are gathered at once."""
+        ids = pc.if_else(ids.is_valid(), ids, pa.scalar([], ids.type))
+        gathered = pa.array(self.texts, pa.large_binary()).take(ids.flatten())
+        ends = np.frombuffer(gathered.buffers()[1], np.int64, len(gathered) + 1, gathered.offset * 8)
+        lists = ids.offsets.to_numpy()
+        bounds = ends[lists - lists[0]]
+        # The space that the format puts in front of a text becomes a value of its own, and is left out.
+        halves = np.append(np.stack([bounds[:-1], np.minimum(bounds[:-1] + 1, bounds[1:])], axis=1).ravel(), bounds[-1])
+        texts = pa.Array.from_buffers(pa.large_binary(), 2 * len(ids), [None, pa.py_buffer(halves), gathered.buffers()[2]])
+        return texts.take(pa.array(np.arange(1, 2 * len(ids), 2))).cast(pa.string())
 
 
 class _Encoder:
@@ -254,9 +264,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for low in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(low, ROWS_AT_ONCE)
-                texts = pa.array([lattice.decode(ids.values.to_pylist()) if ids.is_valid else "" for ids in part.column("ids")],
-                                 pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, lattice.decode(part.column("ids"))],
+                                                 [*part.schema.names, "decoded"])
 
     encoded = encoded.drop("decoded")
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))

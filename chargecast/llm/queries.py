@@ -17,7 +17,7 @@ from .piece_lattice import decode_pieces, encode_pieces
 from .repeated_passages import remove_repeated_passages
 from .sharding import write_shards
 from .token_counts import count_tokens
-from .toxicity import score_toxicity
+from .toxicity import labelled_sample, score_toxicity
 from .url_rules import judge_urls
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -52,9 +52,9 @@ def _tokenizer(name: str) -> str:
 
 
 def toxicity_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled texts that a toxicity model may learn from: four fifths, by the checksum of doc_id."""
+    """A sample of the labelled texts that a toxicity model may learn from: four fifths, by the checksum of doc_id."""
     labels = _table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return _table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return labelled_sample(_table(spark, data_dir, "documents"), labels)
 
 
 def _held_out() -> Column:
@@ -102,12 +102,13 @@ def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nbest_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best segmentation of every document and its runner-up, and whether decoding restores the text."""
+    """Best segmentations of every document, and whether decoding restores the text."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = encode_pieces(docs, _tokenizer(PIECE_MODEL), with_text=True)
     return decode_pieces(encoded, _tokenizer(PIECE_MODEL)).select(
         "doc_id", F.size("ids").alias("n_pieces"), "score", F.get("alternatives", F.lit(0))["score"].alias("second_score"),
-        F.xxhash64("ids").alias("ids_hash"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+        F.xxhash64("ids").alias("ids_hash"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
+        "ids", "alternatives")
 
 
 def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ DISGUISE = str.maketrans("013457@$!|", "oleastasii")
 FEATURES = ("strongest", "second", "density", "strong_words", "stem_strongest", "stem_density", "stem_words",
             "near_second_person", "capitals", "shouted", "punctuation", "exclamations", "disguised", "length")
 
-_WORD = re.compile(r"[^\W_]+(?:[*@$!|'][^\W_]+)*")
+_WORD = re.compile(r"[@$]?[^\W_]+(?:[*@$!|']+[^\W_]+)*")
 _NEAR = 5
 _STRONG = 2.5
 
@@ -83,7 +83,7 @@ def text_features(text: str, lexicon: dict[str, float]) -> list[float]:
         top[0], top[1] if len(top) > 1 else 0.0, sum(weights[i] for i in hits) / n, float(len(hits)),
         max(stems), stem_hits / n, float(stem_hits), near / n,
         sum(map(str.isupper, text)) / size if not text.islower() else 0.0, sum(map(str.isupper, words)) / n,
-        marks / size, text.count("!") / size, sum(not w.isalnum() for w in words) / n, log(1 + n),
+        marks / size, text.count("!") / size, sum(not w.isalpha() and not w.isdigit() for w in words) / n, log(1 + n),
     ]
 
 
@@ -139,20 +139,30 @@ def _learn_lexicons(sample: DataFrame) -> list[dict[str, float]]:
     return lexicons
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Texts to learn from: (text, label) of at most ``rows`` labelled documents, chosen by a hash of the id.
+
+    ``labels`` has ``doc_id`` and ``label``. The choice needs no texts. Only the chosen ids, whose number
+    is bounded, are sent to the tasks that read ``docs``, so no text is shuffled.
+    """
+    chosen = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label").orderBy(
+        F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Score how likely each text of ``docs`` is toxic, as ``labelled`` shows it.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; ``labelled`` has ``text`` and ``label`` (1 toxic,
-    0 not). The model learns from ``sample_rows`` labelled texts at most, chosen by a hash of the
-    text. Returns a row per input row: doc_id, score (0 to 1) and predicted (1 from 0.5 on).
+    0 not). The model learns from all of ``labelled``; ``labelled_sample`` bounds it. Returns a row per
+    input row: doc_id, score (0 to 1) and predicted (1 from 0.5 on).
 
     Null and empty texts are scored as texts without words. Labelled rows with a null text or label
     are ignored. Where they don't hold both labels, every score is the share of toxic rows (0 if
     there are none).
     """
     sample = labelled.select(F.col("label").cast("double").alias("label"), F.col("text").cast("string").alias("text"))
-    sample = sample.where("text IS NOT NULL AND label IN (0, 1)").withColumn("order", F.xxhash64("text"))
-    sample = stored(sample.orderBy("order", "label").limit(sample_rows).select(
+    sample = stored(sample.where("text IS NOT NULL AND label IN (0, 1)").select(
         F.lit(None).cast("long").alias("doc_id"), "label",
         F.pmod(F.xxhash64("text", F.lit(5)), F.lit(FOLDS)).cast("int").alias("fold"), "text"), "labelled")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0.0).alias("label"),

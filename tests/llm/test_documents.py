@@ -182,7 +182,7 @@ def test_segmentations_come_in_order_and_restore_the_text(spark, docs, texts, no
             ids = list(row["ids"])
             for at, length, put in reversed(list(zip(other["place"], other["length"], other["ids"]))):
                 ids[at:at + length] = put
-            assert lattice.decode(ids) == short[row["doc_id"]]
+            assert lattice.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [short[row["doc_id"]]]
     restored = {r["doc_id"]: r["decoded"] for r in decode_pieces(encode_pieces(docs, MODEL), MODEL).collect()}
     assert restored == {i: t or "" for i, t in enumerate(texts)}
     assert encode_pieces(no_docs, MODEL).count() == 0
