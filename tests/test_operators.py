@@ -254,7 +254,7 @@ def test_arima_beats_mean_on_ar1_and_falls_back():
     for t in range(1, 600):
         y[t] = 0.7 * y[t - 1] + rng.normal()
     train, test = y[:500], y[500:503]
-    fc, p, d, q, fallback = auto_arima(train, 3)
+    fc, p, d, q, fallback, _ = auto_arima(train, 3)
     assert not fallback and d == 0
     assert abs(fc[0] - 0.7 * train[-1]) < 0.35
     const = auto_arima(np.full(50, 3.0), 4)
