@@ -30,8 +30,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 N_BEST = 4
 # Units whose segmentations a task keeps; beyond that it starts anew.
-KEPT_UNITS = 400_000
-ROWS_AT_ONCE = 2000
+KEPT_UNITS = 200_000
+ROWS_AT_ONCE = 500
 
 _SPACE = "▁"
 _BYTE_PENALTY = 10.0
@@ -105,16 +105,37 @@ class PieceLattice:
         The second best leaves the best path at one place, looking back from the end, and is the best
         one before it. So the smallest loss of an edge into the best path is the answer.
         """
-        best, into = self._forward(unit)
-        place, gap, path = len(unit), np.inf, []
+        n, get = len(unit), self.beginnings.get
+        # The two best scores into every place, and where the best edge starts; of ties the shortest edge counts.
+        best, second = [0.0] + [-np.inf] * n, [-np.inf] * (n + 1)
+        starts, ids = [0] * (n + 1), [()] * (n + 1)
+        for start in range(n):
+            base, single = best[start], False
+            for end in range(start + 1, n + 1):
+                found = get(unit[start:end], False)
+                if found:
+                    score = base + found[1]
+                    if score >= best[end]:
+                        second[end], best[end], starts[end], ids[end] = best[end], score, start, found
+                    elif score > second[end]:
+                        second[end] = score
+                    single = single or end == start + 1
+                elif found is False:
+                    break
+            if not single:
+                raw = unit[start].encode()
+                score, end = base + self.byte_score * len(raw), start + 1
+                if score >= best[end]:
+                    second[end], best[end], starts[end] = best[end], score, start
+                    ids[end] = [self.bytes[b] for b in raw]
+                elif score > second[end]:
+                    second[end] = score
+        place, gap, path = n, np.inf, []
         while place:
-            edges = into[place]
-            if len(edges) > 1:
-                edges.sort(reverse=True)
-                gap = min(gap, edges[0][0] - edges[1][0])
-            path.append(edges[0][2])
-            place = edges[0][1]
-        return best[-1], tuple([i for ids in reversed(path) for i in ids]), gap
+            gap = min(gap, best[place] - second[place])
+            path.append(ids[place][:1] if type(ids[place]) is tuple else ids[place])
+            place = starts[place]
+        return best[n], tuple([i for part in reversed(path) for i in part]), gap
 
     def segment(self, unit: str) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n_best`` best segmentations of a unit, as (score, ids), best first."""
@@ -225,21 +246,21 @@ class _Encoder:
                  "ids": [list(found_at[at][k][1]) for at, k in changes]} for loss, changes in combined[1:]]
 
 
-def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST, with_text: bool = False) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST, verify: bool = False) -> DataFrame:
     """Segment every whole text into the pieces of the model at ``model_path``.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored. Returns a row per input
     row: doc_id, ids (the best segmentation), score, and alternatives, the next ``n_best`` - 1 ones
     in order (fewer if there are no more). An alternative has its score and its changes: at ``place``
     in ids, ``length`` ids are replaced by those in ``ids``. Ties come in a fixed order.
-    ``with_text`` adds the input's text.
+    ``verify`` adds ``restored``: whether decoding the ids gives the text, or an empty one for null.
 
     Null and empty texts have no ids, a score of 0 and no alternatives. Characters without a piece
     are encoded by their bytes, so every text can be restored by ``decode_pieces``. The model file
     is read once where the query is built and sent to the executors.
     """
     model = _shared(docs, model_path)
-    names = ["doc_id", "ids", "score", "alternatives"] + ["text"] * with_text
+    names = ["doc_id", "ids", "score", "alternatives"] + ["restored"] * verify
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(PieceLattice(model.value, n_best))
@@ -249,10 +270,13 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST, with_t
                 ids, offsets, scores, others = encoder.encode([t or "" for t in part.column("text").to_pylist()])
                 columns = [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)),
                            pa.array(scores, pa.float64()), pa.array(others, _ALTERNATIVES)]
-                yield pa.RecordBatch.from_arrays(columns + [part.column("text")] * with_text, names)
+                if verify:
+                    texts = pc.fill_null(part.column("text"), "")
+                    columns.append(pc.equal(encoder.lattice.decode(columns[1]), texts.cast(pa.string())))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias(
-        "text")).mapInArrow(run, SCHEMA + ", text string" * with_text)
+        "text")).mapInArrow(run, SCHEMA + ", restored boolean" * verify)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

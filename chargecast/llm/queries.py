@@ -13,7 +13,7 @@ from .embedding_duplicates import embedding_duplicates
 from .main_text import extract_main_text
 from .middle_spans import move_middles, restored_text
 from .near_duplicates import near_duplicates
-from .piece_lattice import decode_pieces, encode_pieces
+from .piece_lattice import encode_pieces
 from .repeated_passages import remove_repeated_passages
 from .sharding import write_shards
 from .token_counts import count_tokens
@@ -104,11 +104,9 @@ def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def nbest_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best segmentations of every document, and whether decoding restores the text."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode_pieces(docs, _tokenizer(PIECE_MODEL), with_text=True)
-    return decode_pieces(encoded, _tokenizer(PIECE_MODEL)).select(
+    return encode_pieces(docs, _tokenizer(PIECE_MODEL), verify=True).select(
         "doc_id", F.size("ids").alias("n_pieces"), "score", F.get("alternatives", F.lit(0))["score"].alias("second_score"),
-        F.xxhash64("ids").alias("ids_hash"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
-        "ids", "alternatives")
+        F.xxhash64("ids").alias("ids_hash"), "restored", "ids", "alternatives")
 
 
 def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
