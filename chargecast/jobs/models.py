@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from ..models import sequence as SQ
 from ..models import store as ST
-from ..models.trees import per_series
 from ..operators.sequences import sequence_samples
 from ..operators.series import chronological_split
+from ..plans import backtest as BT
 from ..plans import modeling as MD
 from ..plans import profiles as PR
 from ..plans import recommend as RC
 from ..plans import serving as SV
 from ..plans.requests import quarantined_requests
 from ..plans import training as TR
-from ..plans.features import TARGET, model_features
+from ..plans.features import TARGET, model_features, with_price_and_rates
 from ..plans.master import KEYS
 from ..session import cut_lineage, fresh_path, store_path
 from ..sources.feeds import FEEDS, table_path
@@ -28,8 +28,6 @@ from . import common
 # Stand-in predictors scored by the error jobs, in candidate order: each predicts
 # the price with one of its stored lags.
 LAG_PREDICTORS = (("lag_1", f"{TARGET}_lag_1h"), ("lag_24", f"{TARGET}_lag_24h"))
-# Zones whose hourly recursions are served at the same time.
-SERVING_PARALLELISM = 4
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +81,7 @@ def arima_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One multi-horizon model for all series, fitted on train-part samples, scoring test-part samples."""
     split, _ = _split(spark, data_dir)
-    samples = sequence_samples(split)
+    samples = sequence_samples(split, covariates=SQ.past_covariates(split.columns))
     part = split.select("series_id", F.col("timestamp").alias("origin"), F.col("split").alias("_part"))
     samples = samples.join(part, ["series_id", "origin"])
     models = SQ.fit_multi_horizon(samples.where(F.col("_part") == "train"))
@@ -108,8 +106,8 @@ def _fit_all(spark: SparkSession, data_dir: str, root: str):
         "sequence_model": MD.sequence_predictions(split, sequence),
     }
     board = cut_lineage(MD.full_leaderboard(MD.score_candidates(preds), split))
-    MD.save_winners(spark, board, {"random_forest": forest_models, "boosted_trees": boosted_models}, arima, sequence,
-                    names, root)
+    MD.save_models(spark, board, {"random_forest": forest_models, "boosted_trees": boosted_models}, arima, sequence,
+                   SQ.past_covariates(split.columns), names, root)
     return board
 
 
@@ -132,6 +130,14 @@ def _saved(spark: SparkSession, root: str) -> bool:
     return P.path_exists(spark, f"{root}/metadata/_SUCCESS")
 
 
+def trained_store(spark: SparkSession, data_dir: str) -> str:
+    """The model store of this input; an error if its models haven't been trained yet."""
+    root = model_store(spark, data_dir)
+    if not _saved(spark, root):
+        raise RuntimeError(f"no saved models for {data_dir}: run train_and_select_model first")
+    return root
+
+
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the four candidates per series, score the test hours, mark the winner and save it
     (with its feature order and measured RMSE) in the model store of this input."""
@@ -175,16 +181,13 @@ def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid request and hour: the saved model's recursive forecast, blended with the
     similar-day profile, bounded with the saved RMSE and tiered.
 
-    The saved winners of this input are read from the model store (a training
-    run fills the store first when it is empty); serving never refits. Invalid request dates are written to a
+    The saved winners of this input are read from the model store, which ``train_and_select_model``
+    fills; serving never fits. Invalid request dates are written to a
     quarantine table with their reason, and one report row per request (three
     price-ordered hour lists) is written beside the hourly result.
     """
     geo = common.geography(spark, data_dir)
-    root = model_store(spark, data_dir)
-    if not _saved(spark, root):
-        train_and_select_model(spark, data_dir)
-    meta = ST.read_metadata(spark, root).collect()
+    root = trained_store(spark, data_dir)
 
     reqs = common.requests(spark, data_dir)
     run = fresh_path(spark, "recommendations")
@@ -197,30 +200,15 @@ def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     future = PR.future_features(slots, state, geo)
     rows = cut_lineage(SV.request_rows(future, model_features(geo)))
 
-    out = f"{run}/forecasts"
-
-    def serve(item) -> None:
-        i, m = item
-        part = SV.recursive_forecast(rows.where(F.col("series_id") == m["series_id"]), ST.load_model(m["model_path"]))
-        part.write.mode("overwrite").parquet(f"{out}/part{i:06d}")
-
-    # Zones are independent, so several zones' 24-step recursions run at once.
-    per_series([(i, m) for i, m in enumerate(meta) if m["model_path"] is not None], serve, SERVING_PARALLELISM)
     winners = ST.read_metadata(spark, root)
-    by_sequence = winners.where("model = 'sequence_model'").select("series_id")
-    # ARIMA and the sequence model know only the series, so its requests share one forecast.
-    forecasts = rows.select("request_id", "series_id").join(
-        SV.arima_next_day(feats, ST.read_arima(spark, root)).unionByName(SV.sequence_next_day(
-            feats.join(by_sequence, "series_id", "left_semi"), ST.read_sequence(spark, root))), "series_id").select(
-        "request_id", "preds")
-    if any(m["model_path"] for m in meta):
-        forecasts = forecasts.unionByName(spark.read.schema("request_id bigint, preds array<double>").parquet(f"{out}/*"))
+    forecasts = SV.winner_forecasts(rows, feats, winners, ST.read_nodes(spark, root), ST.read_arima(spark, root),
+                                    ST.read_sequence(spark, root))
     rmse = winners.select("series_id", "rmse")
 
     day = slots.select("request_id", "series_id", "target", "slot", "hour", "month", "confidence_level",
                        F.when(F.col("imputed"), 0.0).otherwise(F.col("mean_price")).alias("profile_price"))
     day = day.join(forecasts, "request_id", "left").join(rmse, "series_id", "left")
-    day = day.withColumn("raw_price", F.col("preds")[F.col("hour")])
+    day = day.withColumn("raw_price", F.get("preds", F.pmod(F.col("hour") - F.col("first_hour"), F.lit(24))))
     hourly = RC.tiers(RC.with_interval(RC.blend_level_shape(day), rmse=F.coalesce(
         F.col("rmse"), F.lit(RC.FALLBACK_RMSE))))
     hourly = cut_lineage(hourly)
@@ -228,3 +216,14 @@ def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     report.write.mode("overwrite").parquet(f"{run}/report")
     return hourly.select("request_id", "hour", "slot", "raw_price", "predicted_price", "lower_bound",
                          "upper_bound", "rank", "tier")
+
+
+def backtest_day_ahead_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of every kind of saved model, forecasting each held-out day from its midnight.
+
+    Reads the models that ``train_and_select_model`` saved for this input.
+    """
+    root = trained_store(spark, data_dir)
+    split, names = _split(spark, data_dir)
+    actual = with_price_and_rates(common.master(spark, data_dir), common.geography(spark, data_dir))
+    return BT.backtest(spark, split, names, actual, root, spark.read.parquet(f"{root}/leaderboard"))

@@ -102,8 +102,8 @@ def fit_arma(z: np.ndarray, resid: np.ndarray, start: int, p: int, q: int,
     return coef, float(nobs * np.log(sigma2) + 2 * k + 2 * k * (k + 1) / (nobs - k - 1))
 
 
-def forecast_arma(z: np.ndarray, coef: np.ndarray, p: int, q: int, steps: int) -> np.ndarray:
-    """Multi-step forecast of the (differenced) series; future innovations are zero."""
+def arma_residuals(z: np.ndarray, coef: np.ndarray, p: int, q: int) -> np.ndarray:
+    """What the model missed at every step, given all values before it."""
     n = len(z)
     resid = np.zeros(n)
     start = max(p, q)
@@ -111,8 +111,12 @@ def forecast_arma(z: np.ndarray, coef: np.ndarray, p: int, q: int, steps: int) -
         pred = coef[0] + sum(coef[1 + i] * z[t - 1 - i] for i in range(p)) + sum(
             coef[1 + p + j] * resid[t - 1 - j] for j in range(q))
         resid[t] = z[t] - pred
-    hist = list(z)
-    errs = list(resid)
+    return resid
+
+
+def forecast_arma(z: np.ndarray, coef: np.ndarray, p: int, q: int, steps: int, resid: np.ndarray | None = None) -> np.ndarray:
+    """Multi-step forecast of the (differenced) series; future innovations are zero."""
+    hist, errs = list(z[-MAX_P:]), list((arma_residuals(z, coef, p, q) if resid is None else resid)[-MAX_Q:])
     out = []
     for _ in range(steps):
         pred = coef[0] + sum(coef[1 + i] * hist[-1 - i] for i in range(p)) + sum(
@@ -204,10 +208,34 @@ def arima_group(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def day_starts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One series with its saved model on every row: the 24 values from each row with ``starts`` on.
+
+    Each forecast sees the values before its start alone. What the model missed at a step depends on no
+    later value, so one pass over the series serves all starts.
+    """
+    pdf = pdf.sort_values("timestamp")
+    y, saved = pdf["label"].to_numpy(dtype=float), pdf.iloc[0]
+    p, d, q, coef = int(saved["p"]), int(saved["d"]), int(saved["q"]), saved["coef"]
+    starts = np.flatnonzero(pdf["starts"].to_numpy(dtype=bool))
+    if coef is not None:
+        z = np.diff(y, n=d) if d else y
+        resid = arma_residuals(z, np.asarray(coef), p, q)
+    out = []
+    for at in starts:
+        forecast = None
+        if coef is not None and at > d + max(p, q):
+            forecast = integrate(y[:at], forecast_arma(z[:at - d], np.asarray(coef), p, q, 24, resid[:at - d]), d)
+        out.append(forecast if forecast is not None and np.isfinite(forecast).all() else last_value(y[:at], 24))
+    return pd.DataFrame({"request_id": pdf["request_id"].to_numpy()[starts], "preds": out})
+
+
 def next_day(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One series with its saved model (p, d, q, coef) on every row: the 24 values after its last ``label``."""
+    """One series with its saved model (p, d, q, coef) on every row: the 24 values after its last ``label``,
+    and the hour of the day of the first one."""
     pdf = pdf.sort_values("timestamp")
     y, saved = pdf["label"].to_numpy(dtype=float), pdf.iloc[0]
     forecast = continue_series(y, int(saved["p"]), int(saved["d"]), int(saved["q"]), saved["coef"], 24)
-    return pd.DataFrame({"series_id": [saved["series_id"]],
+    first = (pdf["timestamp"].iloc[-1] + pd.Timedelta(hours=1)).hour
+    return pd.DataFrame({"series_id": [saved["series_id"]], "first_hour": [first],
                          "preds": [last_value(y, 24) if forecast is None else forecast]})

@@ -1,52 +1,70 @@
 """Multi-horizon forecaster: one linear model per horizon over a week of history.
 
-Inputs are sequence samples (168 past target values and the latest load at
-the origin). Each horizon's model is an MLlib ``LinearRegression`` solved by
-the normal equations (one aggregation pass); all series share the models.
-Scoring needs no Python: the fitted coefficients (24 x 169 numbers) become a
-native array expression.
+Inputs are sequence samples: 168 past target values, the latest load, and the means of past covariates
+over each day of that week. All series and horizons share one pass over the samples, which adds up the
+products of all inputs and targets; the normal equations of every horizon are solved from these sums.
+Scoring needs no Python: the fitted coefficients become a native array expression.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HORIZON = 24
-# Horizon models fitted at once (each is a short aggregation job).
-FIT_THREADS = 6
-# Small ridge penalty so a flat or collinear history still has a unique solution.
+# Small ridge penalty on standardized inputs, so a flat or collinear history still has a unique solution.
 RIDGE = 1e-3
 
+MEASURES = ("avg_load", "avg_netregulationvolume", "avg_systemimbalance")
+
+
+def past_covariates(columns: Sequence[str]) -> list[str]:
+    """The measures and utilization rates among ``columns``, in a fixed order."""
+    return sorted(c for c in columns if c in MEASURES or c.endswith("_utilization_rate"))
+
 
 def sample_inputs(samples: DataFrame, carry: Sequence[str] = ("last_load",)) -> Column:
-    """Model input array: the history followed by the carried covariates."""
-    return F.concat(F.col("history"), F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in carry]))
+    """Model input array: the history, the carried values and the past covariates, if there are any."""
+    parts = [F.col("history"), F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in carry])]
+    return F.concat(*parts, *[F.col("covariates")] * ("covariates" in samples.columns))
+
+
+def solve_horizons(sums: np.ndarray, horizon: int, ridge: float = RIDGE) -> list[tuple[float, list[float]]]:
+    """Ridge regressions of the last ``horizon`` columns on the others, from the products of all columns.
+
+    The first column is constantly one. Inputs are standardized; those that never vary get no weight.
+    """
+    n, means = sums[0, 0], sums[0, 1:] / sums[0, 0]
+    spread = sums[1:, 1:] / n - np.outer(means, means)
+    p = len(means) - horizon
+    scale = np.sqrt(np.maximum(np.diag(spread)[:p], 0))
+    used = np.flatnonzero(scale > 1e-7 * (1 + np.abs(means[:p])))
+    weights = np.zeros((p, horizon))
+    if len(used):
+        related = spread[np.ix_(used, used)] / np.outer(scale[used], scale[used])
+        weights[used] = np.linalg.solve(related + ridge * np.eye(len(used)), spread[used, p:] / scale[used, None]
+                                        ) / scale[used, None]
+    return [(float(b), w.tolist()) for b, w in zip(means[p:] - means[:p] @ weights, weights.T)]
 
 
 def fit_multi_horizon(train: DataFrame, horizon: int = HORIZON) -> list[tuple[float, list[float]]] | None:
     """Fit one linear model per horizon; returns ``(intercept, coefficients)`` per horizon,
-    or None when there is no training sample (every series shorter than one window)."""
-    data = train.select(array_to_vector(sample_inputs(train)).alias("x"),
-                        *[F.col("target")[h].alias(f"y{h}") for h in range(horizon)]).persist()
-    if data.count() == 0:
-        data.unpersist()
-        return None
-    def fit(h: int) -> tuple[float, list[float]]:
-        lr = LinearRegression(featuresCol="x", labelCol=f"y{h}", solver="normal", regParam=RIDGE,
-                              elasticNetParam=0.0, standardization=True)
-        m = lr.fit(data)
-        return float(m.intercept), [float(c) for c in m.coefficients.toArray()]
+    or None when there is no training sample (every series shorter than one window).
 
+    The driver receives one matrix, whose size depends on the number of inputs alone.
+    """
+    row = F.concat(F.array(F.lit(1.0)), sample_inputs(train), F.slice("target", 1, horizon))
+    data = MLUtils.convertVectorColumnsFromML(train.select(array_to_vector(row).alias("row")), "row").persist()
     try:
-        # The horizons are independent fits over the same cached data; submit them together.
-        with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-            return list(pool.map(fit, range(horizon)))
+        if data.isEmpty():
+            return None
+        return solve_horizons(RowMatrix(data).computeGramianMatrix().toArray(), horizon)
     finally:
         data.unpersist()
 
@@ -60,7 +78,8 @@ def predict_multi_horizon(samples: DataFrame, models: Sequence[tuple[float, Sequ
     x = sample_inputs(samples)
     preds = []
     for intercept, coefs in models:
-        c = F.array(*[F.lit(float(v)) for v in coefs])
+        # One text literal for all coefficients, which Spark folds into an array when it plans the query.
+        c = F.split(F.lit(",".join(map(repr, map(float, coefs)))), ",").cast("array<double>")
         dot = F.aggregate(F.zip_with(x, c, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
         preds.append(F.lit(float(intercept)) + dot)
     return F.array(*preds)

@@ -14,6 +14,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from . import nodes
+
 META_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()),
     T.StructField("model", T.StringType()),
@@ -23,6 +25,7 @@ META_SCHEMA = T.StructType([
 ])
 # Tables of coefficients beside the saved trees.
 ARIMA = "arima"
+NODES = "nodes"
 SEQUENCE = "sequence"
 ARIMA_SCHEMA = "series_id string, p int, d int, q int, coef array<double>"
 SEQUENCE_SCHEMA = "horizon int, intercept double, coef array<double>"
@@ -56,6 +59,11 @@ def read_arima(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ARIMA_SCHEMA).parquet(os.path.join(root, ARIMA))
 
 
+def read_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """The nodes of all saved tree ensembles."""
+    return spark.read.schema(nodes.NODES).parquet(os.path.join(root, NODES))
+
+
 def read_sequence(spark: SparkSession, root: str) -> list[tuple[float, list[float]]] | None:
     """The sequence model's (intercept, coefficients) per horizon; None when none could be fitted."""
     rows = spark.read.schema(SEQUENCE_SCHEMA).parquet(os.path.join(root, SEQUENCE)).orderBy("horizon").collect()

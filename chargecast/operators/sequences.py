@@ -17,6 +17,7 @@ def sequence_samples(
     keys: Sequence[str] = ("series_id",),
     ts: str = "timestamp",
     complete: bool = True,
+    covariates: Sequence[str] = (),
 ) -> DataFrame:
     """One sample per position with ``lookback - 1`` earlier and ``horizon`` later rows.
 
@@ -25,6 +26,9 @@ def sequence_samples(
     ``carry`` column at ``t``. Both arrays are bounded window frames over the
     series' time order; positions without a full window give no sample. With
     ``complete`` false, the last positions of a series stay, with shorter targets.
+
+    Where ``covariates`` are named, the array column ``covariates`` holds their means over each of the
+    last days (24 rows) of the history, latest first, one covariate after the other; 0 where unknown.
     """
     order = Window.partitionBy(*keys).orderBy(ts)
     past = order.rowsBetween(-(lookback - 1), 0)
@@ -37,6 +41,8 @@ def sequence_samples(
         F.collect_list(F.col(target).cast("double")).over(future).alias("target"),
         *[F.col(c).cast("double").alias(f"last_{c.removeprefix('avg_')}") for c in carry],
         pos.alias("_pos"), n.alias("_n"),
+        *[F.array(*[F.coalesce(F.avg(F.col(c).cast("double")).over(order.rowsBetween(1 - day - 24, -day)), F.lit(0.0))
+                    for c in covariates for day in range(0, lookback - 23, 24)]).alias("covariates")] * bool(covariates),
     )
     full = (F.col("_pos") >= lookback) & (F.size("history") == lookback)
     if complete:

@@ -19,6 +19,7 @@ from ..models import arima as AR
 from ..models import sequence as SQ
 from ..models import store as ST
 from ..models import trees as TRE
+from ..models.nodes import node_table
 from ..operators.sequences import sequence_samples
 from ..operators.series import chronological_split
 from ..session import fresh_path
@@ -99,8 +100,8 @@ def arima_predictions(split: DataFrame) -> DataFrame:
 
 def sequence_models(split: DataFrame, lookback: int = 168, horizon: int = 24):
     """Fit the multi-horizon model on the training rows alone: no target window reaches into the test part."""
-    return SQ.fit_multi_horizon(sequence_samples(split.where("split = 'train'"), lookback=lookback, horizon=horizon),
-                                horizon)
+    return SQ.fit_multi_horizon(sequence_samples(split.where("split = 'train'"), lookback=lookback, horizon=horizon,
+                                                 covariates=SQ.past_covariates(split.columns)), horizon)
 
 
 def sequence_predictions(split: DataFrame, models, lookback: int = 168, horizon: int = 24) -> DataFrame:
@@ -112,7 +113,8 @@ def sequence_predictions(split: DataFrame, models, lookback: int = 168, horizon:
     Series whose training part is shorter than ``lookback`` get no prediction
     at all, so that models never compete on different rows.
     """
-    samples = sequence_samples(split, lookback=lookback, horizon=horizon, complete=False)
+    samples = sequence_samples(split, lookback=lookback, horizon=horizon, complete=False,
+                               covariates=SQ.past_covariates(split.columns))
     pos = split.select("series_id", F.col("timestamp").alias("origin"), F.col("row_number").alias("_origin_row"))
     samples = samples.join(pos, ["series_id", "origin"])
     n_train = split.groupBy("series_id").agg(F.count_if(F.col("split") == "train").alias("_n_train"))
@@ -148,25 +150,27 @@ def full_leaderboard(metrics: DataFrame, split: DataFrame, candidates: Sequence[
 FEATURE_MODELS = ("random_forest", "boosted_trees")
 
 
-def save_winners(spark: SparkSession, board: DataFrame, trees: dict[str, dict], arima: DataFrame, sequence,
-                 feature_names: Sequence[str], root: str) -> None:
-    """Save each series' winner with its ordered feature list and measured RMSE.
+def save_models(spark: SparkSession, board: DataFrame, trees: dict[str, dict], arima: DataFrame, sequence,
+                covariates: Sequence[str], feature_names: Sequence[str], root: str) -> None:
+    """Save every fitted candidate, and for each series the winner with its ordered feature list and RMSE.
 
-    Trees are saved as MLlib pipelines, ARIMA winners as a table of coefficients
-    (from ``arima``, the predictions of ``arima_predictions``), and the sequence
-    model, which all series share, as one table of coefficients.
+    Trees are saved as MLlib pipelines, and their nodes once more as one table for all series; ARIMA
+    models as a table of coefficients (from ``arima``, the predictions of ``arima_predictions``); the
+    sequence model, which all series share, as one table of coefficients.
     """
-    winners = board.where("is_best").select("series_id", "model", "rmse")
     orders = arima.groupBy("series_id").agg(*[F.first(c).alias(c) for c in ("p", "d", "q")],
                                             F.first("coef", ignorenulls=True).alias("coef"))
-    ST.save_table(orders.join(winners.where("model = 'arima'").select("series_id"), "series_id"), root, ST.ARIMA)
+    ST.save_table(orders, root, ST.ARIMA)
     ST.save_table(spark.createDataFrame([(h, *model) for h, model in enumerate(sequence or [])], ST.SEQUENCE_SCHEMA),
                   root, ST.SEQUENCE)
-    meta = []
-    for i, (sid, model, rmse) in enumerate(winners.orderBy("series_id").collect()):
-        path = None
-        if model in FEATURE_MODELS:
-            path = ST.model_path(root, i)
-            ST.save_winner(trees[model][sid][0], path)
-        meta.append((sid, model, list(feature_names) if path else [TARGET], rmse, path))
-    ST.save_metadata(spark, meta, root)
+    paths = {}
+    for kind, fitted in trees.items():
+        for sid in sorted(fitted):
+            paths[sid, kind] = ST.model_path(root, len(paths))
+            ST.save_winner(fitted[sid][0], paths[sid, kind])
+    ST.save_table(node_table(spark, os.path.join(root, "models"), [(os.path.basename(path), *key) for key, path in paths.items()]),
+                  root, ST.NODES)
+    names = {"sequence_model": [TARGET, *covariates], "arima": [TARGET]}
+    ST.save_metadata(spark, [
+        (sid, model, names.get(model, list(feature_names)), rmse, paths.get((sid, model)))
+        for sid, model, rmse in board.where("is_best").select("series_id", "model", "rmse").orderBy("series_id").collect()], root)

@@ -1,28 +1,23 @@
-"""Hourly recursive forecasting with saved per-series models.
+"""Day forecasts with the saved winner of each series.
 
-Each request is one row holding its 24 future covariate vectors and a
-three-slot lag register. A step appends the register to the hour's
-covariates, scores the row with the series' model, and shifts the register,
-so no step needs a join. Lineage is cut every few steps with a reliable
-checkpoint in the shared work folder.
+For trees each request is one row with its 24 future covariate vectors and the three past prices that
+the next hour sees. The other models know only the series, so all its requests share one forecast: the
+24 hours after the last known price, which may begin at any hour of the day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..models import arima as AR
 from ..models import sequence as SQ
-from ..session import cut_lineage
+from ..models.nodes import forecast_days
+from ..operators.sequences import sequence_samples
 from .features import TARGET
-
-STEPS = 24
-CUT_EVERY = 6
+from .modeling import FEATURE_MODELS
 
 
 def request_rows(future: DataFrame, feature_names: Sequence[str]) -> DataFrame:
@@ -41,42 +36,33 @@ def request_rows(future: DataFrame, feature_names: Sequence[str]) -> DataFrame:
 
 
 def arima_next_day(features: DataFrame, saved: DataFrame) -> DataFrame:
-    """``series_id, preds``: the 24 prices after the last known one, by each series' saved ARIMA model."""
+    """``series_id, first_hour, preds``: the 24 prices after the last known one, by each series' saved ARIMA model."""
     prices = features.where(F.col(TARGET).isNotNull()).select("series_id", "timestamp", F.col(TARGET).alias("label"))
     return prices.join(saved, "series_id").groupBy("series_id").applyInPandas(
-        AR.next_day, "series_id string, preds array<double>")
+        AR.next_day, "series_id string, first_hour int, preds array<double>")
 
 
 def sequence_next_day(features: DataFrame, models, lookback: int = 168) -> DataFrame:
-    """``series_id, preds``: the 24 prices after each series' last known week, by the saved sequence model."""
+    """``series_id, first_hour, preds``: the 24 prices after each series' last known week, by the saved sequence model."""
     latest = Window.partitionBy("series_id").orderBy(F.col("timestamp").desc())
-    week = features.where(F.col(TARGET).isNotNull()).select(
-        "series_id", "timestamp", TARGET, "avg_load", F.row_number().over(latest).alias("_n")).where(
+    week = features.where(F.col(TARGET).isNotNull()).withColumn("_n", F.row_number().over(latest)).where(
         F.col("_n") <= lookback)
-    histories = week.groupBy("series_id").agg(
-        F.array_sort(F.collect_list(F.struct("timestamp", TARGET))).alias("_rows"),
-        F.max_by("avg_load", "timestamp").alias("last_load")).where(F.size("_rows") == lookback).select(
-        "series_id", F.transform("_rows", lambda r: r[TARGET].cast("double")).alias("history"), "last_load")
-    return histories.select("series_id", SQ.predict_multi_horizon(histories, models).alias("preds"))
+    samples = sequence_samples(week, lookback=lookback, complete=False, covariates=SQ.past_covariates(features.columns))
+    return samples.select("series_id", ((F.hour("origin") + 1) % 24).alias("first_hour"),
+                          SQ.predict_multi_horizon(samples, models).alias("preds"))
 
 
-def recursive_forecast(rows: DataFrame, model: PipelineModel, steps: int = STEPS,
-                       cut_every: int = CUT_EVERY) -> DataFrame:
-    """Run ``steps`` recursive predictions with ``model`` (assembler + regressor) on request rows.
+def winner_forecasts(rows: DataFrame, features: DataFrame, winners: DataFrame, nodes: DataFrame, arima: DataFrame,
+                     sequence) -> DataFrame:
+    """``request_id, first_hour, preds``: the day forecast of each request by its series' winner.
 
-    Feature order: the covariates as stored, then the target lags 1, 6 and 24.
-    Returns ``request_id, preds`` with one prediction per step.
+    One job serves all series. ``preds`` begins at the hour of the day ``first_hour``.
     """
-    regressor = model.stages[-1]
-    nan = F.lit(float("nan"))
-    cur = rows
-    for h in range(steps):
-        reg = F.array(*[F.coalesce(F.col(c).cast("double"), nan) for c in ("s1", "s6", "s24")])
-        x = array_to_vector(F.concat(F.col("covariates")[h], reg)).alias(regressor.getFeaturesCol())
-        scored = regressor.transform(cur.select("*", x))
-        p = F.col(regressor.getPredictionCol())
-        cur = scored.select("request_id", "series_id", "covariates", p.alias("s1"), F.col("s1").alias("s6"),
-                            F.col("s6").alias("s24"), F.concat("preds", F.array(p)).alias("preds"))
-        if (h + 1) % cut_every == 0 and h + 1 < steps:
-            cur = cut_lineage(cur)
-    return cur.select("request_id", "preds")
+    trees = forecast_days(rows.join(winners.where(F.col("model").isin(*FEATURE_MODELS)).select("series_id", "model"),
+                                    "series_id"), nodes).select("request_id", F.lit(0).alias("first_hour"), "preds")
+
+    def won_by(model: str) -> DataFrame:
+        return features.join(winners.where(F.col("model") == model).select("series_id"), "series_id", "left_semi")
+
+    shared = arima_next_day(won_by("arima"), arima).unionByName(sequence_next_day(won_by("sequence_model"), sequence))
+    return trees.unionByName(rows.select("request_id", "series_id").join(shared, "series_id").drop("series_id"))

@@ -96,13 +96,18 @@ def test_saved_coefficients_forecast_the_next_day_as_the_fitted_models_do(spark,
     sequence = MD.sequence_models(split)
     board = spark.createDataFrame([("a", "arima", 1.5, True), ("b", "sequence_model", 2.5, True), ("b", "arima", 3.5, False)],
                                   "series_id string, model string, rmse double, is_best boolean")
-    MD.save_winners(spark, board, {}, fitted, sequence, FEATURES, str(tmp_path))
+    MD.save_models(spark, board, {}, fitted, sequence, ["avg_load"], FEATURES, str(tmp_path))
     meta = {r["series_id"]: r for r in ST.read_metadata(spark, str(tmp_path)).collect()}
     assert (meta["a"]["model"], meta["a"]["rmse"], meta["b"]["model"], meta["b"]["rmse"]) == (
         "arima", 1.5, "sequence_model", 2.5)
-    served = SV.arima_next_day(history, ST.read_arima(spark, str(tmp_path))).unionByName(
-        SV.sequence_next_day(history.where("series_id = 'b'"), ST.read_sequence(spark, str(tmp_path))))
-    got = {r["series_id"]: r["preds"] for r in served.collect()}
+    requests = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "request_id long, series_id string").withColumns(
+        {"covariates": F.array(F.array(F.lit(0.0)))} | {s: F.lit(0.0) for s in ("s1", "s6", "s24")})
+    served = SV.winner_forecasts(requests, history, ST.read_metadata(spark, str(tmp_path)), ST.read_nodes(spark, str(tmp_path)),
+                                 ST.read_arima(spark, str(tmp_path)), ST.read_sequence(spark, str(tmp_path))).collect()
+    assert sorted(r["request_id"] for r in served) == [1, 2, 3]
+    last = history.agg(F.max("timestamp")).first()[0]
+    assert last.hour != 23 and {r["first_hour"] for r in served} == {last.hour + 1}
+    got = {"ab"[r["request_id"] == 2]: r["preds"] for r in served}
     for series, predictions in (("a", fitted), ("b", MD.sequence_predictions(split, sequence))):
         want = [r["prediction"] for r in predictions.where(F.col("series_id") == series).orderBy("timestamp").take(24)]
         assert np.allclose(got[series], want)
