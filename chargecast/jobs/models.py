@@ -81,7 +81,9 @@ def arima_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One multi-horizon model for all series, fitted on train-part samples, scoring test-part samples."""
     split, _ = _split(spark, data_dir)
-    samples = sequence_samples(split, covariates=SQ.past_covariates(split.columns))
+    past = SQ.past_covariates(split.columns)
+    split = cut_lineage(split.select("series_id", "timestamp", "split", TARGET, *past))
+    samples = sequence_samples(split, covariates=past)
     part = split.select("series_id", F.col("timestamp").alias("origin"), F.col("split").alias("_part"))
     samples = samples.join(part, ["series_id", "origin"])
     models = SQ.fit_multi_horizon(samples.where(F.col("_part") == "train"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,7 +28,7 @@ def sequence_samples(
     ``complete`` false, the last positions of a series stay, with shorter targets.
 
     Where ``covariates`` are named, the array column ``covariates`` holds their means over each of the
-    last days (24 rows) of the history, latest first, one covariate after the other; 0 where unknown.
+    last days (24 rows) of the history, latest first, one covariate after the other; unknown values count as 0.
     """
     order = Window.partitionBy(*keys).orderBy(ts)
     past = order.rowsBetween(-(lookback - 1), 0)
@@ -41,9 +41,19 @@ def sequence_samples(
         F.collect_list(F.col(target).cast("double")).over(future).alias("target"),
         *[F.col(c).cast("double").alias(f"last_{c.removeprefix('avg_')}") for c in carry],
         pos.alias("_pos"), n.alias("_n"),
-        *[F.array(*[F.coalesce(F.avg(F.col(c).cast("double")).over(order.rowsBetween(1 - day - 24, -day)), F.lit(0.0))
-                    for c in covariates for day in range(0, lookback - 23, 24)]).alias("covariates")] * bool(covariates),
+        *[F.collect_list(F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in covariates])).over(past).alias(
+            "_past")] * bool(covariates),
     )
+    if covariates:
+        # One expression for all covariates and days: a window for each of them would make a huge plan.
+        def day_mean(c: Column, day: Column) -> Column:
+            rows = F.slice("_past", F.lit(lookback - 23) - 24 * day, F.lit(24))
+            return F.aggregate(rows, F.lit(0.0), lambda total, row: total + F.get(row, c)) / 24
+
+        days = F.sequence(F.lit(0), F.lit(lookback // 24 - 1))
+        framed = framed.withColumn("covariates", F.when(F.size("_past") == lookback, F.flatten(F.transform(
+            F.sequence(F.lit(0), F.lit(len(covariates) - 1)), lambda c: F.transform(days, lambda day: day_mean(c, day)))))
+        ).drop("_past")
     full = (F.col("_pos") >= lookback) & (F.size("history") == lookback)
     if complete:
         full &= (F.col("_pos") + horizon <= F.col("_n")) & (F.size("target") == horizon)
