@@ -29,21 +29,42 @@ SKIPPED = frozenset(
 CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 ARTICLES = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Words in class, id and role that mark menus, notices, adverts and comments.
-MARKS = frozenset(
-    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice notices pagination popup promo promotion related search share sharing sidebar social sponsor sponsored "
-    "subscribe subscription toolbar widget".split())
+ROLES = frozenset("banner complementary contentinfo dialog menu menubar navigation search".split())
+# Words in class names and ids that mark comments and adverts, wherever they stand.
+FOREIGN = frozenset("ad ads adsbygoogle adv advert adverts advertisement advertising comment comments disqus promo promotion "
+                    "reply replies sponsor sponsored".split())
+# Further words that mark menus, notices and the like, but not on the article itself.
+MARKS = FOREIGN | frozenset(
+    "banner breadcrumb breadcrumbs consent cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice notices pagination popup related search share sharing sidebar social subscribe subscription toolbar widget".split())
+# Words beside a mark that say where or how it stands. Any other word makes the name one of the article's own:
+# "related-posts" is a mark, "related-work" isn't.
+NEUTRAL = frozenset(
+    "area articles bar block bottom box button buttons col column container content fixed global group inner item items left "
+    "links list main outer overlay page panel post posts primary right secondary section site slot sticky thread top unit "
+    "user wrap wrapper".split())
+# Elements that may be marked; paragraphs, headings and the like belong to whatever holds them.
+MARKABLE = frozenset("article details div dl figure ins ol section span table ul".split())
 # A start tag that ends an open element of the same kind.
 SELF_ENDING = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"),
                "th": ("td", "th"), "option": ("option",)}
 
+_HEADER = frozenset(("header",))
+
 SMOOTHING = 1.0
 # The article's container holds at least this share of the dense text.
 SHARE = 0.9
 
-_PARTS = re.compile(r"[^a-z]+")
+_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+
+def _names(value: str, marks: frozenset[str]) -> bool:
+    """Whether a class list or id holds a name made of marks and neutral words alone."""
+    for name in value.split():
+        words = [w.lower() for w in _PARTS.findall(name)]
+        if not marks.isdisjoint(words) and all(w in marks or w in NEUTRAL for w in words):
+            return True
+    return False
 
 
 class _Element:
@@ -78,8 +99,12 @@ class _Blocks(HTMLParser):
         for name, value in attributes:
             if name == "hidden" or (name == "aria-hidden" and value == "true"):
                 return True
-            if name in ("class", "id", "role") and value and tag not in ("body", "html", *ARTICLES):
-                if not MARKS.isdisjoint(_PARTS.split(value.lower())):
+            if name == "role" and value and value.lower() in ROLES:
+                return True
+            if name in ("class", "id") and value and tag in MARKABLE:
+                if _names(value, FOREIGN if tag in ARTICLES else MARKS):
+                    return True
+                if not self.element.in_article and tag not in ARTICLES and _names(value, _HEADER):
                     return True
         return False
 
@@ -192,7 +217,7 @@ def page_text(html: str) -> str:
             break
         if len(inner[best]) < 2 and best.tag not in ("body", *ARTICLES) and len(inner) > 1:
             break
-        if best.tag not in ("body", *ARTICLES) and (
+        if best.tag != "body" and (
                 beside := _text_beside(blocks, dense, paths, depth, best, inside)):
             inside = sorted(inner[best] + beside)
             break

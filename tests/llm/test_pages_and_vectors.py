@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import tempfile
 
 import numpy as np
@@ -40,6 +41,40 @@ def test_text_beside_the_largest_container_stays():
     assert page_text(page).split("\n") == ["Tea", "What it is.", long.strip(), long.strip(), "A last word."]
 
 
+LONG = "A sentence of the article that goes on for quite a while, so that there is much text for few tags. " * 4
+
+
+@pytest.mark.parametrize("inside", [
+    '<h2 id="social-effects">Effects</h2>', '<p id="notice-period">A month.</p>',
+    '<section id="related-work"><p>Others wrote before.</p></section>', '<div class="search-results-explained">How it works.</div>'])
+def test_names_of_sections_are_no_marks(inside):
+    words = re.sub("<[^>]*>", "", inside)
+    assert page_text(f"<body><article><p>{LONG}</p>{inside}</article></body>") == f"{LONG.strip()}\n{words}"
+
+
+@pytest.mark.parametrize("outside", [
+    '<div id="header">Site</div>', '<div class="sidebarLeft">More</div>', '<div id="cookieBanner">We use cookies</div>',
+    '<ins class="adsbygoogle">Buy</ins>', '<article class="comment"><p>A reader writes.</p></article>',
+    '<div class="x comment-list"><div>A reader writes.</div></div>', '<div role="navigation">Home</div>'])
+def test_marked_containers_are_left_out(outside):
+    for page in ("<body>{0}<main><p>{1}</p></main></body>", "<body><div><p>{1}</p></div>{0}</body>"):
+        assert page_text(page.format(outside, LONG)) == LONG.strip()
+    if "header" not in outside:
+        assert page_text(f"<body><main><p>{LONG}</p>{outside}</main></body>") == LONG.strip()
+
+
+def test_title_and_lead_beside_the_article_stay():
+    page = f"<body><div><h1>Tea</h1><p>What it is.</p><article><p>{LONG}</p></article></div></body>"
+    assert page_text(page).split("\n") == ["Tea", "What it is.", LONG.strip()]
+
+
+def test_density_alone_tells_text_from_unmarked_menus():
+    menu = "<div>" + "".join(f'<div><i><a href="/{i}">A place to go {i}</a></i></div>' for i in range(60)) + "</div>"
+    text = f"<div><p>{LONG}</p><p>{LONG}</p></div><div><p>Short end.</p></div>"
+    found = page_text(f"<body>{menu}<div>{text}</div>{menu}</body>").split("\n")
+    assert found == [LONG.strip(), LONG.strip(), "Short end."]  # the end is dense by its neighbours
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<div"), (4, "u", "plain  text"), (5, "u", "<p>" * 3000 + "deep"),
             (6, "u", "<nav>only a menu</nav>"), (7, "u", PAGE.format("article")), (7, "u", PAGE.format("article"))]
