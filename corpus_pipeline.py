@@ -33,8 +33,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs, min_percent=NEAR_PERCENT).where("NOT kept"))
+    """Keep one document of each group of near-duplicates.
+
+    Of rows with the same doc_id one stays. Rows without an id stay, but for repeated texts.
+    """
+    kept = _without(docs, near_duplicates(docs, min_percent=NEAR_PERCENT).where("NOT kept"))
+    own = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    return kept.withColumn("_own", own).dropDuplicates(["doc_id", "_own"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
