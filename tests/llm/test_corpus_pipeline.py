@@ -51,3 +51,11 @@ def test_near_copies_that_share_long_passages_stay_once(spark):
     docs = corpus_pipeline.drop_near_duplicates(spark, _documents(spark, [(1, base), (2, near)]), "")
     assert [(r["doc_id"], r["text"]) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()] == [
         (1, " ".join(base))]
+
+
+def test_rows_delivered_twice_stay_once_and_whole(spark):
+    words = [[f"{c}{i}" for i in range(60)] for c in "abc"]
+    docs = _documents(spark, [(1, words[0]), (1, words[0]), (None, words[1]), (None, words[1]), (None, words[2])])
+    kept = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.drop_near_duplicates(spark, docs, ""), "")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [
+        (0, " ".join(words[1])), (0, " ".join(words[2])), (1, " ".join(words[0]))]
