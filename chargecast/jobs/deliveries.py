@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import arrivals, evidence, outages
+from ..plans import arrivals, evidence, live, outages
 from ..sources.feeds import read_feeds, read_table
 from . import common
 
@@ -18,6 +18,12 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.point_in_time_rows(read_table(spark, data_dir, "imbalance_raw"), read_table(spark, data_dir, "demand_raw"))
 
 
+def live_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-ahead prices of every past day and the coming one, from what had arrived by each midnight."""
+    f = read_feeds(spark, data_dir)
+    return live.live_forecast(f["imbalance_raw"], f["demand_raw"], f["solar_raw"], f["wind_raw"])
+
+
 def price_settling(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days hourly prices need until late and corrected readings no longer move them."""
     return arrivals.price_settling(read_table(spark, data_dir, "imbalance_raw"))

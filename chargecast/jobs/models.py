@@ -12,13 +12,14 @@ from ..models import store as ST
 from ..operators.sequences import sequence_samples
 from ..operators.series import chronological_split
 from ..plans import backtest as BT
+from ..plans import explain as EX
 from ..plans import modeling as MD
 from ..plans import profiles as PR
 from ..plans import recommend as RC
 from ..plans import serving as SV
 from ..plans.requests import quarantined_requests
 from ..plans import training as TR
-from ..plans.features import TARGET, model_features, with_price_and_rates
+from ..plans.features import TARGET, feature_groups, model_features, with_price_and_rates
 from ..plans.master import KEYS
 from ..session import cut_lineage, fresh_path, store_path
 from ..sources.feeds import FEEDS, table_path
@@ -229,3 +230,17 @@ def backtest_day_ahead_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     split, names = _split(spark, data_dir)
     actual = with_price_and_rates(common.master(spark, data_dir), common.geography(spark, data_dir))
     return BT.backtest(spark, split, names, actual, root, spark.read.parquet(f"{root}/leaderboard"))
+
+
+def explain_price_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse each series' forest forecasts without a feature, or without a whole group of them.
+
+    Reads the forests that ``train_and_select_model`` saved for this input.
+    """
+    root = trained_store(spark, data_dir)
+    split, names = _split(spark, data_dir)
+    groups: dict[str, list[str]] = {}
+    for name, _, _, group in feature_groups(names, names):
+        groups.setdefault(group, []).append(name)
+    columns = split.select("series_id", "timestamp", "split", "label", *names)
+    return EX.without_features(cut_lineage(columns), ST.read_nodes(spark, root).where("model = 'random_forest'"), names, groups)

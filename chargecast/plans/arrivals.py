@@ -37,13 +37,24 @@ def sums_by_arrival(feed: DataFrame, measures: Sequence[str], keys: Sequence[str
         *[F.count(v).alias(f"{m}_n") for m, v in known.items()])
 
 
-def _mean(measure: str, total) -> Column:
+def known_mean(measure: str, total) -> Column:
     return F.try_divide(total(f"{measure}_sum"), total(f"{measure}_n"))
 
 
+def until_midnight(column: str) -> Column:
+    """What had arrived of an hour by the midnight after it, from the columns of ``sums_by_arrival``."""
+    return F.sum(F.when(F.col("days") <= 1, F.col(column)))
+
+
+def of_next_day(hourly: DataFrame, name: str, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The known values of each day, as a map ``name`` by hour, under the date that follows (``_date``)."""
+    return hourly.where("value IS NOT NULL").groupBy(*keys, F.date_add(F.to_date("timestamp"), 1).alias("_date")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.hour("timestamp"), "value"))).alias(name))
+
+
 def hour_price(total) -> Column:
     """An hour's price from the totals that ``total`` gives for the columns of ``sums_by_arrival``."""
-    return price_proxy(*[_mean(m, total) for m in IMBALANCE])
+    return price_proxy(*[known_mean(m, total) for m in IMBALANCE])
 
 
 def validated(imbalance: DataFrame) -> DataFrame:
@@ -60,23 +71,14 @@ def point_in_time_rows(imbalance: DataFrame, demand: DataFrame, keys: Sequence[s
     All of these hours lie on the day before, so what is known of one day fits into one row of 24 hours,
     which joins the next day's rows.
     """
-
-    def until_midnight(column: str) -> Column:
-        return F.sum(F.when(F.col("days") <= 1, F.col(column)))
-
     prices = sums_by_arrival(validated(imbalance), IMBALANCE, keys).groupBy(*keys, "timestamp").agg(
         hour_price(F.sum).alias("label"), hour_price(until_midnight).alias("value"))
     loads = sums_by_arrival(demand, ["total_load"], keys).groupBy(*keys, "timestamp").agg(
-        _mean("total_load", until_midnight).alias("value"))
-
-    def next_day(hourly: DataFrame, name: str) -> DataFrame:
-        """What was known of each day, by hour, under the date that follows."""
-        return hourly.where("value IS NOT NULL").groupBy(*keys, F.date_add(F.to_date("timestamp"), 1).alias("_date")).agg(
-            F.map_from_entries(F.collect_list(F.struct(F.hour("timestamp"), "value"))).alias(name))
+        known_mean("total_load", until_midnight).alias("value"))
 
     rows = prices.where("label IS NOT NULL").select(*keys, "timestamp", "label", F.to_date("timestamp").alias("_date"))
     for known, name in ((prices, "_prices"), (loads, "_loads")):
-        rows = rows.join(next_day(known, name), [*keys, "_date"], "left")
+        rows = rows.join(of_next_day(known, name, keys), [*keys, "_date"], "left")
     hour = F.hour("timestamp")
     return rows.select(*keys, "timestamp", "label",
                        *[F.try_element_at("_prices", F.lit(24 - lag)).alias(f"price_{lag}h") for lag in LAGS],

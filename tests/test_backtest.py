@@ -18,6 +18,7 @@ from chargecast.models.nodes import Ensemble, forecast_days, node_table
 from chargecast.operators.sequences import sequence_samples
 from chargecast.operators.series import chronological_split
 from chargecast.plans import backtest as BT
+from chargecast.plans import explain as EX
 from chargecast.plans import modeling as MD
 
 NAMES = ["avg_load", "hour_sin", "hour_cos", "price_proxy_lag_1h", "price_proxy_lag_6h", "price_proxy_lag_24h"]
@@ -92,6 +93,27 @@ def test_all_series_are_forecast_hour_after_hour(spark, saved):
     assert node_table(spark, root, []).count() == 0
 
 
+def test_errors_without_features_equal_those_of_changed_rows(spark, saved):
+    root, split, trees = saved
+    groups = {"past": NAMES[3:]}
+    nodes = ST.read_nodes(spark, root).where("model = 'random_forest'")
+    got = {(r["series_id"], r["feature"]): r for r in EX.without_features(split, nodes, NAMES, groups).collect()}
+    assert len(got) == 2 * (len(NAMES) + 1)
+    rows = split.toPandas()
+    for series in ("a", "b"):
+        own = rows[rows["series_id"] == series]
+        test, means = own[own["split"] == "test"], own[own["split"] == "train"][NAMES].mean()
+        for feature, changed in {"": [], "avg_load": ["avg_load"], "past": NAMES[3:]}.items():
+            frame = spark.createDataFrame(test[[*NAMES, "label"]].assign(**{c: means[c] for c in changed}))
+            scored = trees["random_forest"][series][0].transform(frame).toPandas()
+            rmse = ((scored["prediction"] - scored["label"]) ** 2).mean() ** 0.5
+            row = got[series, feature or "avg_load"]
+            assert row["test_rows"] == len(test)
+            assert row["rmse_without" if feature else "rmse"] == pytest.approx(rmse, rel=1e-9)
+    no_training = EX.without_features(split.where("series_id = 'b' OR split = 'test'"), nodes, NAMES, groups)
+    assert {r["series_id"] for r in no_training.select("series_id").distinct().collect()} == {"b"}
+
+
 def test_no_forecast_sees_its_own_or_later_days(spark, saved):
     root, split, _ = saved
     start = datetime(2024, 1, 1)
