@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from .url_rules import judge_urls
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
+# About how many bytes of input go to one file of a shard.
+SHARD_FILE_BYTES = 256 << 20
 
 # Host, path and verdict.
 URL_RULES = [
@@ -72,10 +75,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(_table(spark, data_dir, "documents"), _tokenizer(PIECE_MODEL))
 
 
+def files_per_shard(docs: DataFrame, shards: int, file_bytes: int = SHARD_FILE_BYTES) -> int:
+    """Files for each shard of a stored table, so that more input means more writing tasks, not longer ones."""
+    files = docs.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return max(1, ceil((files.agg(F.sum("file_size")).first()[0] or 0) / (shards * file_bytes)))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to 64 shards, and return where each one is, as read from the shards."""
     path = fresh_path(spark, "llm", "shards")
-    write_shards(_table(spark, data_dir, "documents"), path, SHARDS)
+    docs = _table(spark, data_dir, "documents")
+    write_shards(docs, path, SHARDS, files_per_shard(docs, len(SHARDS)))
     return spark.read.parquet(path).select("doc_id", "slot", "shard", F.octet_length("text").alias("n_bytes"))
 
 

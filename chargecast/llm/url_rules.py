@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from ..session import broadcast_if_small
 
@@ -76,4 +77,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
             F.col("rule_verdict").alias("verdict"))).alias("best"))
         .select("host", "path", "best.rule", "best.verdict")
     )
-    return pages.join(best, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+    # Rows without a host match nothing, so they are spread by their other columns instead of all
+    # meeting in one task. A key of its own also has both sides shuffled for the join, so that adaptive
+    # execution may split the rows of popular addresses.
+    address = F.xxhash64("host", "path")
+    spread = F.xxhash64(*[f.name for f in pages.schema if isinstance(f.dataType, AtomicType)])
+    pages = pages.withColumn("_address", F.when(F.col("host") == "", spread).otherwise(address))
+    best = best.withColumn("_address", address)
+    return pages.join(best, ["_address", "host", "path"], "left").drop("_address").withColumn(
+        "verdict", F.coalesce("verdict", F.lit(default)))

@@ -10,10 +10,12 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chargecast.llm.embedding_duplicates import embedding_duplicates
 from chargecast.llm.graph import connected_components
 from chargecast.llm.main_text import extract_main_text, page_text
+from chargecast.llm.queries import files_per_shard
 from chargecast.llm.sharding import lookup_table, place_on_shards, write_shards
 from chargecast.llm.url_rules import judge_urls
 
@@ -108,6 +110,33 @@ def test_longest_rule_decides(spark):
     assert {r["verdict"] for r in judge_urls(pages, frame.limit(0)).collect()} == {"allow"}
 
 
+def test_pages_without_address_are_split_over_tasks(spark):
+    """Nine of ten URLs are null; no task may join them all."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rules = spark.createDataFrame([("net", "/", "block")], "host string, path string, verdict string")
+        pages = spark.range(0, 60_000, 1, 12).selectExpr("id", "IF(id % 10 = 0, concat('http://h', id, '.net/'), NULL) AS url")
+        judged = judge_urls(pages, rules).withColumn("task", F.spark_partition_id())
+        sizes = [r["count"] for r in judged.groupBy("task", "verdict").count().collect()]
+        assert sum(sizes) == 60_000 and max(sizes) < 30_000
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_larger_tables_get_more_files_per_shard(spark):
+    path = os.path.join(tempfile.mkdtemp(), "docs")
+    spark.range(1000).selectExpr("id AS doc_id", "repeat(string(id), 9) AS text").repartition(3).write.parquet(path)
+    docs = spark.read.parquet(path)
+    size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet"))
+    assert files_per_shard(docs, 4) == 1 and files_per_shard(docs, 4, size // 20) in (5, 6)
+    assert files_per_shard(docs.limit(0), 4) == 1
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     table = lookup_table(names, 1009)
