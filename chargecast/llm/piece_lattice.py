@@ -30,7 +30,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 N_BEST = 4
 # Units whose segmentations a task keeps; beyond that it starts anew.
-KEPT_UNITS = 200_000
+KEPT_UNITS = 500_000
 ROWS_AT_ONCE = 500
 
 _SPACE = "▁"
@@ -192,6 +192,7 @@ class _Encoder:
         self.ids: list[int] = []
         self.starts = [0]
         self.gaps: list[float] = []  # between the best and the second score
+        self.found: dict[int, list[tuple[float, tuple[int, ...]]]] = {}  # the best segmentations of units that had to be searched
 
     def _new(self, unit: str) -> int:
         score, ids, gap = self.lattice.best(unit)
@@ -228,9 +229,12 @@ class _Encoder:
 
     def _segmentations(self, number: int) -> list[tuple[float, tuple[int, ...]]]:
         """The best segmentations of a unit; of equally good ones, the one in use comes first."""
+        if (known := self.found.get(number)) is not None:
+            return known
         used = tuple(self.ids[self.starts[number]:self.starts[number + 1]])
         others = [found for found in self.lattice.segment(self.names[number]) if found[1] != used]
-        return [(self.scores[number], used), *others][:self.lattice.n_best]
+        self.found[number] = [(self.scores[number], used), *others][:self.lattice.n_best]
+        return self.found[number]
 
     def _alternatives(self, units: np.ndarray, gaps: np.ndarray, places: np.ndarray, best: float) -> list[dict]:
         """The text's next segmentations: where they replace how many of the best one's ids by which."""
