@@ -1,51 +1,50 @@
 """Near-duplicate vectors by NN-descent.
 
-A graph links every vector to some near neighbours. It starts from random groups of vectors that
-lie on the same sides of random hyperplanes, and is refined by comparing neighbours of neighbours:
-whoever shares a neighbour is likely near. Lists hold a fixed number of neighbours; those over the
-threshold are kept in a random order, so that dense regions stay connected. Edges over the threshold
-connect vectors to groups.
-
-Full lists can't hold all links. So vectors of different groups, and those in none, are searched once
-more: all that lie on the same sides of some hyperplanes are compared, and this is repeated with other
-hyperplanes until a link at the threshold is missed once in a thousand times, however its vectors are
-linked otherwise. The groups that such links join become one. Each group is then compared in whole, in
-blocks of bounded size, to count its links. At the end the links of a sample of vectors are counted
-against all vectors; while too many of these vectors lack a link, the search goes on.
+Equal vectors count as one, with a number of copies. A graph links every vector to some near
+neighbours. It is seeded by groups of vectors that lie on the same sides of random hyperplanes, and
+refined by comparing neighbours of neighbours: whoever shares a neighbour is likely near.
+
+Neighbours over the threshold are links, and links join vectors to groups. In a dense region a list
+soon holds nothing but members of its own group, and can't show what lies beyond. Such a list is
+enlarged: it gets as many places again for the nearest vectors of other groups. Descents go on until
+one of them joins no more groups.
+
+Each group is then compared in whole, in blocks of bounded size, to count its links. At the end the
+links of a sample of vectors are counted against all vectors; while too many of these lack a link, all
+lists double and the descents go on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
-from math import acos, ceil, log, log2, pi
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .blocks import block_cells, map_groups, pairs_of_cell, spanning_edges
+from .blocks import block_cells, map_groups, pairs_of_cell
 from .graph import connected_components, rekeyed, stored
 
 MIN_COSINE = 0.98
 NEIGHBOURS = 8
+
+# Random groups of each vector at the start, and those added to every descent.
 TREES = 8
-DESCENTS = 2
+MORE_TREES = 2
 
 # Vectors that are compared at a time, in a random group or around a common neighbour.
 GROUP_ROWS = 128
 BLOCK_ROWS = 512
 
-# How often the search between groups may miss a link at the threshold.
-MISSED = 0.001
-
 AUDITED = 256
 MIN_RECALL = 0.99
 # Cosines so near the threshold may fall on either side of it, by the order of the sum.
 ROUNDING = 1e-9
 
 _VALID = "vec_id long, part long, vector binary"
+_NEAR = "vec_id long, near_id long, cosine double, inside boolean"
 
 
 def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,44 +89,39 @@ def _sides(trees: int, depth: int, seed: int):
     return run
 
 
-def _nearest(neighbours: int, min_cosine: float):
-    """The best neighbours of every row within its group."""
+def _nearest(neighbours: int):
+    """The nearest vectors to each row of a hub: some of its own group, and as many of other groups."""
 
     def work(table: pa.Table) -> pa.RecordBatch | None:
-        ids = table.column("vec_id").to_numpy()
-        ids, first = np.unique(ids, return_index=True)
+        ids, first = np.unique(table.column("vec_id").to_numpy(), return_index=True)
         if len(ids) < 2:
             return None
-        matrix = _matrix(table)[first]
+        matrix, components = _matrix(table)[first], table.column("component").to_numpy()[first]
         cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, -2)
-        # Above the threshold all neighbours count alike, and chance decides.
-        order = np.where(cosines >= min_cosine, 2 + np.random.default_rng(int(ids[0] & 0x7FFFFFFF)).random(cosines.shape),
-                         cosines)
+        np.fill_diagonal(cosines, -np.inf)
+        same = components[:, None] == components[None, :]
         k = min(neighbours, len(ids) - 1)
-        best = np.argpartition(-order, k - 1, axis=1)[:, :k]
-        rows = np.repeat(np.arange(len(ids)), k)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids[rows]), pa.array(ids[best.ravel()]), pa.array(order[rows, best.ravel()])],
-            ["vec_id", "near_id", "rank"])
+        found = []
+        for inside in (True, False):
+            ranks = np.where(same == inside, cosines, -np.inf)
+            best = np.argpartition(-ranks, k - 1, axis=1)[:, :k].ravel()
+            rows = np.repeat(np.arange(len(ids)), k)
+            real = np.isfinite(ranks[rows, best])
+            found.append((ids[rows[real]], ids[best[real]], cosines[rows[real], best[real]], np.full(real.sum(), inside)))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)],
+                                          ["vec_id", "near_id", "cosine", "inside"])
 
     return work
 
 
-def _compared(members: DataFrame, vectors: DataFrame, neighbours: int, min_cosine: float) -> DataFrame:
-    """Compare the members (hub, vec_id) of every hub; large groups in random parts of GROUP_ROWS."""
-    sizes = rekeyed(members.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "hub")
-    members = rekeyed(members, "hub").join(sizes, "hub").withColumn("deal", F.pmod(
+def _compared(members: DataFrame, vectors: DataFrame, groups: DataFrame, neighbours: int) -> DataFrame:
+    """Compare the members (hub, vec_id, fresh) of hubs with any fresh one; large hubs in random parts of GROUP_ROWS."""
+    sizes = rekeyed(members.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.max("fresh").alias("any")).where(
+        "n > 1 AND any").drop("any"), "hub")
+    met = rekeyed(members.select("hub", "vec_id"), "hub").join(sizes, "hub").withColumn("deal", F.pmod(
         F.xxhash64("vec_id", "hub"), F.ceil(F.col("n") / GROUP_ROWS)))
-    return map_groups(members.join(vectors, "vec_id").select("hub", "deal", "part", "vec_id", "vector"),
-                      ["hub", "deal", "part"], _nearest(neighbours, min_cosine), "vec_id long, near_id long, rank double")
-
-
-def _shortened(graph: DataFrame, neighbours: int) -> DataFrame:
-    """The best neighbours of each vector; there are a few lists of bounded length for each."""
-    graph = graph.groupBy("vec_id", "near_id").agg(F.max("rank").alias("rank"))
-    order = Window.partitionBy("vec_id").orderBy(F.desc("rank"), "near_id")
-    return graph.withColumn("place", F.row_number().over(order)).where(F.col("place") <= neighbours).drop("place")
+    return map_groups(met.join(vectors.join(groups, "vec_id"), "vec_id").select(
+        "hub", "deal", "part", "vec_id", "component", "vector"), ["hub", "deal", "part"], _nearest(neighbours), _NEAR)
 
 
 def _depth(vectors: DataFrame) -> int:
@@ -136,75 +130,74 @@ def _depth(vectors: DataFrame) -> int:
     return max(1, ceil(log2(max(2, largest / GROUP_ROWS * 2))))
 
 
-def neighbour_graph(vectors: DataFrame, neighbours: int, trees: int, depth: int, min_cosine: float) -> DataFrame:
-    """Approximate nearest neighbours (vec_id, near_id, rank) of unit vectors of the same part."""
-    groups = vectors.mapInArrow(_sides(trees, depth, 0), "hub long, vec_id long")
-    graph = stored(_shortened(_compared(groups, vectors, neighbours, min_cosine), neighbours), "neighbours")
-    for _ in range(DESCENTS):
-        pairs = graph.select(F.col("vec_id").alias("hub"), F.col("near_id").alias("vec_id"))
-        around = pairs.union(pairs.select("vec_id", "hub")).union(
-            graph.select("vec_id", F.col("vec_id").alias("near_id"))).distinct()
-        closer = _compared(around, vectors, neighbours, min_cosine)
-        graph = stored(_shortened(graph.union(closer), neighbours), "neighbours")
-    return graph
-
-
-def _bridges(min_cosine: float):
-    """Links between the components in a cell, as pairs of components; enough of them to join these."""
-
-    def work(table: pa.Table) -> pa.RecordBatch | None:
-        components = table.column("component").to_numpy()
-        if (components == components[0]).all():
-            return None
-        matrix = _matrix(table)
-        linked = (matrix @ matrix.T >= min_cosine) & (components[:, None] != components[None, :])
-        rows = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
-        if not len(rows):
-            return None
-        a, b = components[rows][np.array(spanning_edges(linked[np.ix_(rows, rows)]))].T
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    return work
+def _around(graph: DataFrame) -> DataFrame:
+    """Every vector as a hub, with its neighbours and those that it is a neighbour of."""
+    ways = F.array(*[F.struct(F.col(hub).alias("hub"), F.col(member).alias("vec_id"), fresh.alias("fresh"))
+                     for hub, member, fresh in (("vec_id", "near_id", F.col("fresh")), ("near_id", "vec_id", F.col("fresh")),
+                                                ("vec_id", "vec_id", F.lit(False)))])
+    return graph.select(F.inline(ways)).groupBy("hub", "vec_id").agg(F.max("fresh").alias("fresh"))
 
 
-def join_groups(groups: DataFrame, vectors: DataFrame, depth: int, seed: int, min_cosine: float) -> DataFrame:
-    """Join the groups (vec_id, component) between which there are links.
+def descend(graph: DataFrame | None, groups: DataFrame, vectors: DataFrame, seeds: DataFrame, neighbours: int) -> DataFrame:
+    """Refine the graph once, by comparing neighbours of neighbours and the members of the groups ``seeds``.
 
-    Vectors on the same sides of ``depth`` hyperplanes meet, in blocks of bounded size. The members of
-    the largest component there needn't be compared with each other, so each of them meets only the others.
+    The graph (vec_id, near_id, cosine, inside, fresh) holds up to ``neighbours`` vectors of the own
+    group and as many others for each vector; ``fresh`` marks what the last descent changed, and only
+    hubs with such changes are compared again.
     """
-    together = (1 - acos(min(1.0, max(-1.0, min_cosine))) / pi) ** depth
-    trees = ceil(log(MISSED) / log(1 - together)) if together < 1 else 1
-    members = stored(vectors.mapInArrow(_sides(trees, depth, seed), "hub long, vec_id long").join(groups, "vec_id"), "sides")
-    sizes = members.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("hub").agg(
-        F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n")).where("n > top.n").select(
-        "hub", F.col("top.component").alias("top"), F.ceil(F.col("top.n") / BLOCK_ROWS).cast("int").alias("tops"),
-        F.ceil((F.col("n") - F.col("top.n")) / BLOCK_ROWS).cast("int").alias("rests"))
-    met = rekeyed(members, "hub").join(rekeyed(sizes, "hub"), "hub")
-    # Cells (i, j) hold block i of the largest component and block j of the rest; cells (-1 - i, j) two blocks of the rest.
-    own = "cast(pmod(xxhash64(vec_id, 23), IF(component = top, tops, rests)) AS int)"
-    cells = met.withColumn("own", F.expr(own)).withColumn("cell", F.explode(F.expr("""
-        IF(component = top, transform(sequence(0, rests - 1), j -> struct(own AS i, j AS j)),
-           concat(transform(sequence(0, tops - 1), i -> struct(i AS i, own AS j)),
-                  transform(sequence(0, rests - 1), o -> struct(-1 - least(own, o) AS i, greatest(own, o) AS j))))""")))
-    cells = cells.select("hub", "vec_id", "component", F.col("cell.i").alias("cell_i"), F.col("cell.j").alias("cell_j"))
-    bridges = map_groups(cells.join(vectors, "vec_id"), ["hub", "part", "cell_i", "cell_j"], _bridges(min_cosine), "a long, b long")
+    members = seeds.withColumn("fresh", F.lit(True))
+    if graph is not None:
+        members = members.unionByName(_around(graph))
+    near = _compared(members, vectors, groups, neighbours).withColumn("fresh", F.lit(True))
+    if graph is not None:
+        # Groups have grown since these neighbours were found.
+        own = groups.select("vec_id", F.col("component").alias("own"))
+        other = groups.select(F.col("vec_id").alias("near_id"), F.col("component").alias("other"))
+        inside = F.col("own") == F.col("other")
+        near = near.unionByName(graph.join(own, "vec_id").join(other, "near_id").select(
+            "vec_id", "near_id", "cosine", inside.alias("inside"), (F.col("inside") != inside).alias("fresh")))
+    near = near.groupBy("vec_id", "near_id").agg(*[how(c).alias(c) for c, how in (
+        ("cosine", F.max), ("inside", F.max), ("fresh", F.min))])
+    order = Window.partitionBy("vec_id", "inside").orderBy(F.desc("cosine"), "near_id")
+    return stored(near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= neighbours).drop("place"),
+                  "neighbours")
+
+
+def join_groups(groups: DataFrame, graph: DataFrame, linked: Column) -> tuple[DataFrame, bool]:
+    """Join the groups (vec_id, component) between which the graph holds links; whether there were any."""
+    own = groups.select("vec_id", F.col("component").alias("a"))
+    other = groups.select(F.col("vec_id").alias("near_id"), F.col("component").alias("b"))
+    bridges = stored(graph.where(~F.col("inside") & linked).join(own, "vec_id").join(other, "near_id").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "bridges")
+    if bridges.isEmpty():
+        return groups, False
     joined = connected_components(bridges).select(F.col("id").alias("component"), F.col("component").alias("joined"))
-    return stored(groups.join(joined, "component", "left").select(
-        "vec_id", F.coalesce("joined", "component").alias("component")), "groups")
+    return stored(rekeyed(rekeyed(groups, "component").join(rekeyed(joined, "component"), "component", "left"), "component").select(
+        "vec_id", F.coalesce("joined", "component").alias("component")), "groups"), True
 
 
 def _link_counts(min_cosine: float):
     def work(table: pa.Table) -> pa.RecordBatch | None:
         matrix = _matrix(table)
         links = pairs_of_cell(table) & (matrix @ matrix.T >= min_cosine)
+        copies = table.column("copies").to_numpy()
         return pa.RecordBatch.from_arrays(
-            [table.column("vec_id").combine_chunks(), pa.array(links.sum(axis=0) + links.sum(axis=1), pa.int64())],
+            [table.column("vec_id").combine_chunks(), pa.array(copies @ links + links @ copies, pa.int64())],
             ["vec_id", "n_links"])
 
     return work
 
 
+def count_links(groups: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """Links (vec_id, n_links) of each vector to other ones of its group, copies of these included."""
+    sizes = rekeyed(groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "component")
+    cells = block_cells(rekeyed(groups, "component").join(sizes, "component"), F.ceil(F.col("n") / BLOCK_ROWS),
+                        "vec_id").drop("n")
+    counted = map_groups(cells.join(vectors, "vec_id"), ["component", "cell_i", "cell_j"],
+                         _link_counts(min_cosine), "vec_id long, n_links long")
+    return stored(counted.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")), "links")
+
+
 def _audit(vectors: DataFrame, counted: DataFrame, min_cosine: float) -> float:
     """Share of AUDITED vectors, of those with links, whose links were all found, by comparing these with all vectors.
 
@@ -223,11 +216,12 @@ def _audit(vectors: DataFrame, counted: DataFrame, min_cosine: float) -> float:
             for part, (ids, asked_vectors) in queries.items():
                 rows = table.filter(pa.array(parts == part))
                 if rows.num_rows:
-                    links = (_matrix(rows) @ asked_vectors.T >= min_cosine + ROUNDING).sum(axis=0)
+                    links = rows.column("copies").to_numpy() @ (_matrix(rows) @ asked_vectors.T >= min_cosine + ROUNDING)
                     yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(links, pa.int64())],
                                                      ["vec_id", "links"])
 
-    true = vectors.mapInArrow(run, "vec_id long, links long").groupBy("vec_id").agg((F.sum("links") - 1).alias("links"))
+    true = vectors.mapInArrow(run, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links")).join(
+        vectors.select("vec_id", "copies"), "vec_id").withColumn("links", F.col("links") - F.col("copies"))
     whole = F.coalesce("n_links", F.lit(0)) >= F.col("links")
     share = true.where("links > 0").join(counted, "vec_id", "left").agg(F.avg(whole.cast("int"))).first()[0]
     return 1.0 if share is None else share
@@ -247,24 +241,33 @@ def embedding_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE)
     """
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"),
                              F.col("embedding").cast("array<double>").alias("embedding"))
-    vectors = stored(rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL").dropDuplicates(
-        ["vec_id"]).mapInArrow(_unit_vectors, _VALID), "vectors")
-    depth = _depth(vectors)
-    graph = neighbour_graph(vectors, NEIGHBOURS, TREES, depth, min_cosine)
-    found = connected_components(graph.where("rank >= 2").select(F.col("vec_id").alias("a"), F.col("near_id").alias("b")))
-    groups = vectors.select("vec_id").join(found.withColumnRenamed("id", "vec_id"), "vec_id", "left").select(
-        "vec_id", F.coalesce("component", "vec_id").alias("component"))
-    for seed in count(1):
-        groups = join_groups(groups, vectors, depth, seed, min_cosine)
-        sizes = rekeyed(groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "component")
-        cells = block_cells(rekeyed(groups, "component").join(sizes, "component"), F.ceil(F.col("n") / BLOCK_ROWS),
-                            "vec_id").drop("n")
-        counted = map_groups(cells.join(vectors, "vec_id"), ["component", "cell_i", "cell_j"],
-                             _link_counts(min_cosine), "vec_id long, n_links long")
-        counted = stored(counted.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")), "links")
+    valid = stored(rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL").dropDuplicates(
+        ["vec_id"]).mapInArrow(_unit_vectors, _VALID).withColumns({
+            "key_a": F.xxhash64("part", "vector"), "key_b": F.xxhash64(F.lit(1), "part", "vector")}), "valid")
+    first = valid.groupBy("key_a", "key_b").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    members = stored(rekeyed(valid.select("vec_id", "key_a", "key_b"), "key_a").join(
+        rekeyed(first, "key_a"), ["key_a", "key_b"]).select("vec_id", "first_id", "copies"), "copies")
+    vectors = stored(valid.select("vec_id", "part", "vector").join(
+        members.where("vec_id = first_id").select("vec_id", "copies"), "vec_id"), "vectors")
+
+    depth, neighbours, turn = _depth(vectors), NEIGHBOURS, 0
+    groups, graph = vectors.select("vec_id", F.col("vec_id").alias("component")), None
+    while True:
+        growing = True
+        while growing or turn < 2:
+            trees = MORE_TREES if turn else TREES
+            seeds = vectors.mapInArrow(_sides(trees, depth, turn), "hub long, vec_id long")
+            graph = descend(graph, groups, vectors, seeds, neighbours)
+            groups, growing = join_groups(groups, graph, F.col("cosine") >= min_cosine)
+            turn += 1
+        counted = count_links(groups, vectors, min_cosine)
         if _audit(vectors, counted, min_cosine) >= MIN_RECALL:
             break
-    return rows.select("vec_id").join(counted, "vec_id", "left").join(groups, "vec_id", "left").select(
+        neighbours *= 2
+    found = rekeyed(members, "first_id").join(rekeyed(groups.join(counted, "vec_id", "left").withColumnRenamed(
+        "vec_id", "first_id"), "first_id"), "first_id").select(
+        "vec_id", "component", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return rows.select("vec_id").join(found, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
         F.coalesce(F.col("vec_id") == F.coalesce("component", "vec_id"), F.lit(True)).alias("kept"))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chargecast.llm.embedding_duplicates import embedding_duplicates
+from chargecast.llm.embedding_duplicates import descend, embedding_duplicates
 from chargecast.llm.graph import connected_components
 from chargecast.llm.main_text import extract_main_text, page_text
 from chargecast.llm.queries import files_per_shard
@@ -179,8 +179,10 @@ def test_embedding_links_match_brute_force(spark):
     labels = np.array([label for _, label in rows])
     links = (unit @ unit.T >= 0.98) & (labels[:, None] == labels[None, :])
     assert [got[i]["n_links"] for i in range(len(rows))] == (links.sum(axis=1) - 1).tolist()
-    for i in range(len(rows)):
-        assert got[i]["component_id"] <= np.flatnonzero(links[i])[0]
+    smallest = np.arange(len(rows))
+    while (nearer := np.where(links, smallest, len(rows)).min(axis=1)).tolist() != smallest.tolist():
+        smallest = nearer
+    assert [got[i]["component_id"] for i in range(len(rows))] == smallest.tolist()
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in got if i >= 1000)
     assert embedding_duplicates(frame.limit(0)).count() == 0
 
@@ -200,3 +202,20 @@ def test_large_groups_joined_by_a_single_link_are_one(spark):
     got = {r["vec_id"]: r for r in embedding_duplicates(frame).collect()}
     assert [got[i]["n_links"] for i in range(len(unit))] == ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()
     assert [got[i]["component_id"] for i in range(len(unit))] == (plane * degrees.shape[1]).tolist()
+
+
+def test_descents_find_the_nearest_vectors(spark):
+    """Random parts show each vector an eighth of the others at a time; neighbours of neighbours lead to the nearest."""
+    unit = np.random.default_rng(3).normal(size=(1000, 3))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, 1, v.tobytes()) for i, v in enumerate(unit)], "vec_id long, part long, vector binary")
+    groups = vectors.selectExpr("vec_id", "vec_id AS component")
+    seeds = vectors.selectExpr("explode(array(-1L, -2L, -3L)) AS hub", "vec_id")
+    cosines = unit @ unit.T
+    np.fill_diagonal(cosines, -1)
+    nearest, graph, recalls = cosines.argmax(axis=1), None, []
+    for turn in range(4):
+        graph = descend(graph, groups, vectors, seeds.where(F.lit(turn == 0)), 8)
+        found = {(r["vec_id"], r["near_id"]) for r in graph.collect()}
+        recalls.append(np.mean([(i, int(n)) in found for i, n in enumerate(nearest)]))
+    assert recalls[0] < 0.6 and recalls[-1] > 0.98
