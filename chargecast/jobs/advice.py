@@ -89,7 +89,10 @@ def historical_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore_similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return EX.explore(_week_rows(spark, data_dir, True))
+    geo = common.geography(spark, data_dir)
+    reqs = EX.shared_cases(common.valid_with_province(spark, data_dir).where("matched"))
+    rows = EX.similar_week_rows(common.features(spark, data_dir, geo), reqs.where("request_id = case_id"), geo)
+    return EX.answer_requests(EX.explore(rows), reqs)
 
 
 def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:

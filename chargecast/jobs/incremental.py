@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_path
-from ..sources.feeds import read_table
+from ..sources.feeds import read_deliveries, read_table, store_deliveries
 from ..streaming import incremental as INC
 
 
 def upsert_master_from_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all delivered batches that a stored master table lacks, and return the table.
 
-    One pass over the feeds reduces the whole backlog; every batch keeps partial sums of its own,
+    The feeds are stored by delivery first, so that an update reads only the deliveries it applies.
+    One pass over these reduces the whole backlog; every batch keeps partial sums of its own,
     so a run that stops half-way, or a batch applied twice, counts nothing twice. The result
     equals a full rebuild over all delivered rows.
     """
-    feeds = {feed: read_table(spark, data_dir, table) for feed, table in INC.FEED_TABLES.items()}
     root = fresh_path(spark, "incremental_master")
+    feeds = {}
+    for feed, table in INC.FEED_TABLES.items():
+        store_deliveries(read_table(spark, data_dir, table), f"{root}/deliveries/{feed}")
+        feeds[feed] = read_deliveries(spark, f"{root}/deliveries/{feed}", table)
     INC.apply_batches(spark, feeds, root, INC.pending_batches(spark, feeds, root))
     return INC.read_master(spark, root)

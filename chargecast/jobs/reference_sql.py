@@ -461,8 +461,7 @@ ranked AS (SELECT *, CASE WHEN price_median IS NOT NULL THEN row_number() OVER
              (PARTITION BY request_id, price_median IS NULL ORDER BY price_median, hour) END AS rk FROM agg)
 SELECT request_id, hour, rows_used, renewable_mean, renewable_std, renewable_mean - renewable_std AS band_low,
        renewable_mean + renewable_std AS band_high, price_q1, price_median, price_q3,
-       CASE WHEN rk IS NULL THEN 'uncategorized' WHEN rk <= 4 THEN 'optimal' WHEN rk <= 14 THEN 'moderate'
-            ELSE 'avoid' END AS tier
+       CASE WHEN rk <= 4 THEN 'optimal' WHEN rk <= 14 THEN 'moderate' ELSE 'avoid' END AS tier
 FROM ranked"""
 
 SELECT_BEST_MODEL_SQL = f"""{FORECAST_ERRORS_SQL.replace(

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ranking import with_tiers
+from ..functions.calendar import iso_week, weekday_monday
+from ..operators.ranking import TIER_NAMES, with_tiers
 from ..operators.stats import exact_quantiles
 from .features import TARGET, Geography
 from .master import KEYS
@@ -51,6 +52,24 @@ def similar_week_rows(features: DataFrame, requests: DataFrame, geo: Geography,
     return rows.select("request_id", *keys, "timestamp", "hour", TARGET, (solar + wind).alias("renewable"))
 
 
+def shared_cases(requests: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Add ``case_id``: the smallest id of the requests that ask for the same history.
+
+    These share series, province, week and weekday. History is then read and summed up once for
+    each case, however many requests there are.
+    """
+    asked = requests.withColumns({"_province": F.coalesce("province_code", F.lit("")), "_week": iso_week(F.col("target")),
+                                  "_weekday": weekday_monday(F.col("target"))})
+    case = [*keys, "_province", "_week", "_weekday"]
+    return asked.join(asked.groupBy(*case).agg(F.min("request_id").alias("case_id")), case).select(*requests.columns, "case_id")
+
+
+def answer_requests(answers: DataFrame, requests: DataFrame) -> DataFrame:
+    """Give every request the rows found for its case (``request_id`` of ``answers``)."""
+    return requests.select("request_id", "case_id").join(
+        answers.withColumnRenamed("request_id", "case_id"), "case_id").drop("case_id")
+
+
 def renewable_band(rows: DataFrame) -> DataFrame:
     """Per request and hour: mean renewable share, sample deviation (NULL for one value) and mean -/+ one deviation."""
     return rows.groupBy("request_id", "hour").agg(
@@ -77,7 +96,10 @@ def historical_tiers(quartiles: DataFrame) -> DataFrame:
 
 
 def explore(rows: DataFrame) -> DataFrame:
-    """Per request and hour: rows used, renewable band, price quartiles and the median-price tier."""
+    """Per request and hour: rows used, renewable band, price quartiles and the median-price tier.
+
+    Hours without a known price are to be avoided.
+    """
     q = exact_quantiles(F.col(TARGET))
     agg = rows.groupBy("request_id", "hour").agg(
         F.count(F.lit(1)).alias("rows_used"),
@@ -90,4 +112,5 @@ def explore(rows: DataFrame) -> DataFrame:
         (F.col("renewable_mean") + F.col("renewable_std")).alias("band_high"),
         F.col("_q")[0].alias("price_q1"), F.col("_q")[1].alias("price_median"), F.col("_q")[2].alias("price_q3"),
     )
-    return with_tiers(agg, "price_median", ["request_id"]).drop("rank")
+    tiers = with_tiers(agg, "price_median", ["request_id"])
+    return tiers.withColumn("tier", F.when(F.col("rank").isNull(), TIER_NAMES[2]).otherwise(F.col("tier"))).drop("rank")

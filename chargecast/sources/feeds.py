@@ -83,6 +83,24 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     writer.parquet(path)
 
 
+def store_deliveries(df: DataFrame, path: str) -> None:
+    """Store rows of a raw feed with a folder for each delivery (``batch_id``).
+
+    Deliveries already stored at ``path`` stay, but for those that ``df`` holds: these are replaced,
+    so storing a delivery twice keeps one copy. Large deliveries are written by several tasks.
+    """
+    (df.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
+
+def read_deliveries(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A feed stored by :func:`store_deliveries`, with its declared columns.
+
+    A filter on ``batch_id`` is settled by folder names: other deliveries aren't read.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(path).select(SCHEMAS[name].names)
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,

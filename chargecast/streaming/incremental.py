@@ -62,19 +62,19 @@ def apply_batches(spark: SparkSession, feeds: Mapping[str, DataFrame], root: str
     """Merge the given delivery batches into the stored master table and log them.
 
     ``feeds`` maps feed name (imbalance, solar, wind, demand) to its raw rows.
-    Only days holding a row of these batches are rebuilt.
+    Only days holding a row of these batches are rebuilt. Each feed is read
+    once, and of a feed stored by delivery only the given batches.
     """
     if not batch_ids:
         return
-    ids = spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id bigint")
     days = None
     for feed, rows in feeds.items():
-        chosen = rows.join(F.broadcast(ids), "batch_id", "left_semi")
-        P.write_partials(chosen, root, feed, F.col("batch_id"))
-        d = chosen.select(F.to_date("ts").alias("day")).distinct()
+        P.write_partials(rows.where(F.col("batch_id").isin([int(b) for b in batch_ids])), root, feed, F.col("batch_id"))
+        # Day and batch are folder names of the stored partials.
+        d = P.read_partials(spark, root, feed).where(F.col("tag").isin([str(b) for b in batch_ids])).select("day").distinct()
         days = d if days is None else days.union(d)
     _refresh_master(spark, root, days.distinct())
-    ids.write.mode("append").parquet(_log_path(root))
+    spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id bigint").write.mode("append").parquet(_log_path(root))
 
 
 def read_master(spark: SparkSession, root: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
-from chargecast.jobs import common
-from chargecast.sources.feeds import read_table
+from chargecast.jobs import common, incremental
+from chargecast.sources.feeds import read_deliveries, read_table, store_deliveries
 from chargecast.streaming import incremental as INC
 from table_checks import data_dir
 
@@ -49,6 +50,30 @@ def test_upsert_in_runs_equals_full_build(spark):
     assert INC.pending_batches(spark, feeds, root) == []
 
 
+def test_updates_read_only_their_deliveries(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="deliveries-"), "solar")
+    solar = read_table(spark, data_dir("sf0.001"), "solar_raw")
+    store_deliveries(solar, path)
+    stored = read_deliveries(spark, path, "solar_raw")
+    assert stored.schema == solar.schema
+    assert stored.exceptAll(solar).isEmpty() and solar.exceptAll(stored).isEmpty()
+    batch = solar.agg(F.min("batch_id")).first()[0]
+    store_deliveries(solar.where(F.col("batch_id") == batch), path)
+    again = read_deliveries(spark, path, "solar_raw")
+    assert again.count() == solar.count()
+    files = {r[0] for r in again.select(F.input_file_name()).distinct().collect()}
+    chosen = again.where(F.col("batch_id").isin([batch]))
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id", plan)
+    read = {r[0] for r in chosen.select(F.input_file_name()).distinct().collect()}
+    assert read == {f for f in files if f"batch_id={batch}/" in f} and len(read) < len(files)
+
+
+def test_upsert_job_equals_full_build(spark):
+    d = data_dir("odd")
+    _same(_rows(incremental.upsert_master_from_batches(spark, d)), _rows(common.master(spark, d)))
+
+
 def test_regions_without_valid_measurements_keep_their_columns(spark):
     feeds = {f: read_table(spark, data_dir("sf0.001"), t) for f, t in INC.FEED_TABLES.items()}
     feeds["wind"] = feeds["wind"].withColumn("measured", F.expr("CASE WHEN region = 'Offshore' THEN 'n/a' ELSE measured END"))
