@@ -227,7 +227,8 @@ def day_starts(pdf: pd.DataFrame) -> pd.DataFrame:
         if coef is not None and at > d + max(p, q):
             forecast = integrate(y[:at], forecast_arma(z[:at - d], np.asarray(coef), p, q, 24, resid[:at - d]), d)
         out.append(forecast if forecast is not None and np.isfinite(forecast).all() else last_value(y[:at], 24))
-    return pd.DataFrame({"request_id": pdf["request_id"].to_numpy()[starts], "preds": out})
+    # Without any start the column would hold numbers, not lists.
+    return pd.DataFrame({"request_id": pdf["request_id"].to_numpy()[starts], "preds": pd.Series(out, dtype=object)})
 
 
 def next_day(pdf: pd.DataFrame) -> pd.DataFrame:

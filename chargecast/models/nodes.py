@@ -68,7 +68,7 @@ class Ensemble:
 def _forecast(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
     """Hour after hour: each price becomes the latest of the three past prices that the next hour sees."""
     if rows.empty or nodes.empty:
-        return pd.DataFrame({"request_id": rows["request_id"], "model": rows["model"], "preds": [None] * len(rows)})
+        return pd.DataFrame({"request_id": rows["request_id"], "model": rows["model"], "preds": pd.Series([None] * len(rows), dtype=object)})
     trees = Ensemble(nodes)
     covariates = np.array([np.stack(hours) for hours in rows["covariates"]], dtype=float)
     past = rows[["s1", "s6", "s24"]].to_numpy(float)

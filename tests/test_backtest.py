@@ -131,6 +131,14 @@ def test_no_forecast_sees_its_own_or_later_days(spark, saved):
     assert {key[1] for key, preds in before.items() if not np.allclose(preds, after[key])} == set(MD.CANDIDATES)
 
 
+def test_series_without_a_whole_held_out_day_have_no_forecasts(spark, saved):
+    root, _, _ = saved
+    short = chronological_split(_split(spark).drop("row_number", "split").where("series_id = 'a' OR timestamp < '2024-01-05 12:00:00'"))
+    hours = BT.held_out_hours(short, NAMES)
+    found = BT.day_ahead_forecasts(spark, short, hours, root).select("request_id", "preds").collect()
+    assert found and {r["request_id"][0] for r in found} == {"a"}
+
+
 def test_errors_match_a_direct_computation(spark, saved):
     root, split, _ = saved
     rmse = spark.createDataFrame([("a", "arima", 4.0)], "series_id string, model string, rmse double")
