@@ -55,7 +55,7 @@ def _refresh_master(spark: SparkSession, root: str, days: DataFrame) -> None:
         return
     solar = P.feed_regions(spark, root, "solar")
     wind = P.feed_regions(spark, root, "wind")
-    P.merge_days(spark, P.master_for_days(spark, root, days, solar, wind), master_path(root))
+    P.merge_days(P.master_for_days(spark, root, days, solar, wind), master_path(root))
 
 
 def apply_batches(spark: SparkSession, feeds: Mapping[str, DataFrame], root: str, batch_ids: Sequence[int]) -> None:
@@ -70,7 +70,6 @@ def apply_batches(spark: SparkSession, feeds: Mapping[str, DataFrame], root: str
     days = None
     for feed, rows in feeds.items():
         P.write_partials(rows.where(F.col("batch_id").isin([int(b) for b in batch_ids])), root, feed, F.col("batch_id"))
-        # Day and batch are folder names of the stored partials.
         d = P.read_partials(spark, root, feed).where(F.col("tag").isin([str(b) for b in batch_ids])).select("day").distinct()
         days = d if days is None else days.union(d)
     _refresh_master(spark, root, days.distinct())
@@ -120,8 +119,8 @@ def imbalance_stream_handler(spark: SparkSession, root: str) -> Callable[[DataFr
     def handle(batch: DataFrame, epoch: int) -> None:
         P.write_partials(batch, root, "imbalance", F.lit(f"imbalance-{epoch}"))
         days = [r[0] for r in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
-        scoped = P.read_partials(spark, root, "imbalance").where(F.col("day").isin(days))
-        P.merge_days(spark, P.hourly_from_partials(scoped, "imbalance"), table)
+        scoped = P.of_days(P.read_partials(spark, root, "imbalance"), days)
+        P.merge_days(P.hourly_from_partials(scoped, "imbalance"), table)
     return handle
 
 

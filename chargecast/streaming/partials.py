@@ -2,9 +2,10 @@
 
 Each increment (a delivery batch, or a micro-batch of a stream) is reduced to
 **partial aggregates**: per series, hour (and region) the sum and count of
-every measure. Partials are stored partitioned by ``(day, tag)`` where the tag
-names the increment, and written with dynamic partition overwrite, so
-re-applying an increment replaces its own partials and never double counts.
+every measure. Partials keep the tag that names their increment, so re-applying
+an increment replaces its own partials and never double counts. All tables are
+stored by month: an increment rewrites the months it touches, and a long history
+with late rows in every delivery still has few files.
 
 Means for an hour are ``sum(sums) / sum(counts)`` over all increments, so a
 late row or a correction simply adds to its hour. Only the days an increment
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,12 @@ from ..session import cut_lineage
 
 KEYS = ("series_id",)
 
+
+def _year_month(ts: str) -> Column:
+    """The month of a time as in folder names, such as 202401."""
+    return (F.year(ts) * 100 + F.month(ts)).alias("year_month")
+
+
 # Per feed: row filter, grouping beyond (series, hour), and measures to sum.
 FEED_SPECS = {
     "imbalance": {
@@ -62,24 +70,35 @@ def partials(rows: DataFrame, feed: str, tag: Column) -> DataFrame:
     hour = hour_floor(F.col("ts")).alias("timestamp")
     kept = rows.where(spec["keep"]()).withColumn("tag", tag.cast("string"))
     out = kept.groupBy(*KEYS, hour, *spec["by"], "tag").agg(*aggs)
-    return out.withColumn("day", F.to_date("timestamp"))
+    return out.withColumn("day", F.to_date("timestamp")).withColumn("year_month", _year_month("timestamp"))
 
 
-def _replace_partitions(df: DataFrame, path: str, *by: str) -> None:
-    """Replace the partitions present in ``df``; the rebalance gives each of them few files."""
-    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).parquet(path))
+def _merge(fresh: DataFrame, path: str, key: str) -> None:
+    """Store ``fresh`` by month in place of the stored rows that have the same ``key`` in these months.
+
+    Lineage is cut before rows go back to the folder they were read from. The rebalance gives each
+    month few files.
+    """
+    spark = fresh.sparkSession
+    if path_exists(spark, path):
+        fresh = cut_lineage(fresh)
+        months = [r[0] for r in fresh.select("year_month").distinct().collect()]
+        stored = spark.read.option("mergeSchema", "true").parquet(path).where(F.col("year_month").isin(months))
+        others = stored.join(fresh.select(key).distinct(), key, "left_anti")
+        fresh = cut_lineage(fresh.unionByName(others, allowMissingColumns=True))
+    (fresh.hint("rebalance", "year_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year_month").parquet(path))
 
 
 def write_partials(rows: DataFrame, root: str, feed: str, tag: Column) -> None:
-    """Store the partials of one or more increments, replacing only their own partitions.
+    """Store the partials of one or more increments, replacing only their own rows.
 
     The regions of all rows are listed beside them, those without any valid measurement included.
     """
-    _replace_partitions(partials(rows, feed, tag), os.path.join(root, "partials", feed), "day", "tag")
+    _merge(partials(rows, feed, tag), os.path.join(root, "partials", feed), "tag")
     if FEED_SPECS[feed]["by"]:
-        regions = rows.where("region IS NOT NULL").select("region", tag.cast("string").alias("tag")).distinct()
-        _replace_partitions(regions, os.path.join(root, "regions", feed), "tag")
+        regions = rows.where("region IS NOT NULL").select("region", tag.cast("string").alias("tag"), _year_month("ts")).distinct()
+        _merge(regions, os.path.join(root, "regions", feed), "tag")
 
 
 def _partial_schema(feed: str) -> str:
@@ -87,7 +106,7 @@ def _partial_schema(feed: str) -> str:
     cols = ["series_id string", "timestamp timestamp_ntz", *[f"{b} string" for b in spec["by"]]]
     for name in spec["measures"]:
         cols += [f"{name}__sum double", f"{name}__n bigint"]
-    return ", ".join(cols + ["day date", "tag string"])
+    return ", ".join(cols + ["tag string", "day date", "year_month int"])
 
 
 def read_partials(spark: SparkSession, root: str, feed: str) -> DataFrame | None:
@@ -97,6 +116,12 @@ def read_partials(spark: SparkSession, root: str, feed: str) -> DataFrame | None
     return spark.read.schema(_partial_schema(feed)).parquet(path)
 
 
+def of_days(parts: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Partials of the given days; only folders of their months are read."""
+    months = sorted({100 * d.year + d.month for d in days})
+    return parts.where(F.col("year_month").isin(months) & F.col("day").isin(list(days)))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -137,7 +162,7 @@ def master_for_days(spark: SparkSession, root: str, days: DataFrame | None,
     """Master rows of the given days (all days when ``days`` is None), rebuilt from stored partials.
 
     The touched days (a handful per increment) are collected and applied as a
-    filter on the ``day`` partition column, so only those partitions are read.
+    filter, so only partitions of their months are read.
     """
     day_list = None if days is None else [r[0] for r in days.distinct().collect()]
 
@@ -145,7 +170,7 @@ def master_for_days(spark: SparkSession, root: str, days: DataFrame | None,
         p = read_partials(spark, root, feed)
         if p is None:
             p = spark.createDataFrame([], _partial_schema(feed))
-        return p if day_list is None else p.where(F.col("day").isin(day_list))
+        return p if day_list is None else of_days(p, day_list)
 
     solar = hourly_from_partials(scoped("solar"), "solar", solar_regions)
     others = [hourly_from_partials(scoped("wind"), "wind", wind_regions), hourly_from_partials(scoped("demand"), "demand"),
@@ -158,10 +183,6 @@ def master_for_days(spark: SparkSession, root: str, days: DataFrame | None,
     return out.select(*KEYS, "timestamp", *[c.alias(n) for n, c in cal.items()], *rest)
 
 
-def merge_days(spark: SparkSession, fresh: DataFrame, table: str) -> None:
-    """Replace the stored rows of every day present in ``fresh`` (dynamic partition overwrite by ``day``).
-
-    ``fresh`` must hold complete days. Its lineage is cut first, so the write
-    never reads the folder it replaces.
-    """
-    _replace_partitions(cut_lineage(fresh.withColumn("day", F.to_date("timestamp"))), table, "day")
+def merge_days(fresh: DataFrame, table: str) -> None:
+    """Replace the stored rows of every day present in ``fresh``, which must hold complete days."""
+    _merge(fresh.withColumn("day", F.to_date("timestamp")).withColumn("year_month", _year_month("timestamp")), table, "day")

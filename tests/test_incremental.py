@@ -81,3 +81,13 @@ def test_regions_without_valid_measurements_keep_their_columns(spark):
     INC.apply_batches(spark, feeds, root, INC.pending_batches(spark, feeds, root))
     offshore = INC.read_master(spark, root).select("area_offshore_wind_production").distinct().collect()
     assert [r[0] for r in offshore] == [None]
+
+
+def test_late_rows_add_no_files(spark):
+    """Partials and master rows lie in few files, however many deliveries hold rows of a month."""
+    feeds = {f: read_table(spark, data_dir("sf0.001"), t) for f, t in INC.FEED_TABLES.items()}
+    root = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "store")
+    INC.apply_batches(spark, feeds, root, INC.pending_batches(spark, feeds, root))
+    months = feeds["solar"].select(F.date_trunc("month", "ts")).distinct().count()
+    for table in ("partials/solar", "regions/solar", "master"):
+        assert len(spark.read.parquet(os.path.join(root, table)).inputFiles()) <= months
