@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_path
@@ -18,9 +20,13 @@ def upsert_master_from_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     equals a full rebuild over all delivered rows.
     """
     root = fresh_path(spark, "incremental_master")
-    feeds = {}
-    for feed, table in INC.FEED_TABLES.items():
+
+    def stored(feed: str, table: str) -> DataFrame:
         store_deliveries(read_table(spark, data_dir, table), f"{root}/deliveries/{feed}")
-        feeds[feed] = read_deliveries(spark, f"{root}/deliveries/{feed}", table)
+        return read_deliveries(spark, f"{root}/deliveries/{feed}", table)
+
+    # Moving thousands of finished folders into place takes longer than writing them, so feeds overlap.
+    with ThreadPoolExecutor(len(INC.FEED_TABLES)) as pool:
+        feeds = dict(zip(INC.FEED_TABLES, pool.map(stored, INC.FEED_TABLES.keys(), INC.FEED_TABLES.values())))
     INC.apply_batches(spark, feeds, root, INC.pending_batches(spark, feeds, root))
     return INC.read_master(spark, root)
