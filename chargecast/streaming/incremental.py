@@ -92,12 +92,13 @@ def read_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_feed_stream(spark: SparkSession, table: str, landing: str, checkpoint: str,
-                    on_batch: Callable[[DataFrame, int], None], files_per_batch: int = 1) -> None:
+                    on_batch: Callable[[DataFrame, int], None], bytes_per_batch: int = 1 << 30) -> None:
     """Process everything in ``landing`` as micro-batches (available-now trigger), then stop.
 
-    The checkpoint records offsets, so the next run continues with new files only.
+    The checkpoint records offsets, so the next run continues with new files only. Micro-batches are
+    bounded by the size of their files: a backlog of many small deliveries takes few of them.
     """
-    stream = (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    stream = (spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
               .parquet(landing))
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
