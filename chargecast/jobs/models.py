@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..models import sequence as SQ
 from ..models import store as ST
+from ..models.nodes import predict_rows
 from ..operators.sequences import sequence_samples
 from ..operators.series import chronological_split
 from ..plans import backtest as BT
@@ -63,14 +64,14 @@ def _split(spark: SparkSession, data_dir: str):
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: a 100-tree forest fitted on the training hours, predicting the test hours."""
     split, names = _split(spark, data_dir)
-    preds, _ = MD.forest_predictions(spark, split, names)
+    preds, _ = MD.forest_predictions(spark, cut_lineage(split), names)
     return preds
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: boosted trees with the round count chosen inside the training hours."""
     split, names = _split(spark, data_dir)
-    preds, _ = MD.boosted_predictions(spark, split, names)
+    preds, _ = MD.boosted_predictions(spark, cut_lineage(split), names)
     return preds
 
 
@@ -98,8 +99,8 @@ def multi_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_all(spark: SparkSession, data_dir: str, root: str):
     split, names = _split(spark, data_dir)
     split = cut_lineage(split)
-    forest, forest_models = MD.forest_predictions(spark, split, names, keep_models=True)
-    boosted, boosted_models = MD.boosted_predictions(spark, split, names, keep_models=True)
+    forest, forest_nodes = MD.forest_predictions(spark, split, names)
+    boosted, boosted_nodes = MD.boosted_predictions(spark, split, names)
     arima = cut_lineage(MD.arima_predictions(split))
     sequence = MD.sequence_models(split)
     preds = {
@@ -109,8 +110,8 @@ def _fit_all(spark: SparkSession, data_dir: str, root: str):
         "sequence_model": MD.sequence_predictions(split, sequence),
     }
     board = cut_lineage(MD.full_leaderboard(MD.score_candidates(preds), split))
-    MD.save_models(spark, board, {"random_forest": forest_models, "boosted_trees": boosted_models}, arima, sequence,
-                   SQ.past_covariates(split.columns), names, root)
+    MD.save_models(spark, board, {}, arima, sequence, SQ.past_covariates(split.columns), names, root,
+                   nodes=[forest_nodes, boosted_nodes])
     return board
 
 
@@ -155,29 +156,20 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each series' forest with its feature order and test RMSE, reload it, and compare predictions."""
     split, names = _split(spark, data_dir)
     split = cut_lineage(split)
-    preds, models = MD.forest_predictions(spark, split, names, keep_models=True)
+    preds, nodes = MD.forest_predictions(spark, split, names)
+    preds = cut_lineage(preds)
     metrics = TR.forecast_errors(preds.withColumn("model", F.lit("random_forest"))).collect()
-    rmse = {r["series_id"]: r["rmse"] for r in metrics}
     root = fresh_path(spark, "saved_forests")
-    rows = []
-    for i, (sid, (model, _)) in enumerate(sorted(models.items())):
-        path = ST.model_path(root, i)
-        ST.save_winner(model, path)
-        rows.append((sid, "random_forest", list(names), float(rmse[sid]), path))
-    ST.save_metadata(spark, rows, root)
-    meta = ST.read_metadata(spark, root).collect()
-    checks = None
-    for m in meta:
-        reloaded = ST.load_model(m["model_path"])
-        test = split.where((F.col("series_id") == m["series_id"]) & (F.col("split") == "test"))
-        again = reloaded.transform(test).select("series_id", "timestamp", F.col("prediction").alias("_again"))
-        cmp = again.join(preds, ["series_id", "timestamp"]).groupBy("series_id").agg(
-            F.max(F.abs(F.col("prediction") - F.col("_again"))).alias("max_abs_diff")).select(
-            "series_id", F.lit(len(m["features"])).cast("int").alias("n_features"),
-            F.lit(list(m["features"]) == list(names)).alias("feature_order_same"),
-            F.lit(m["rmse"]).cast("double").alias("rmse_saved"), "max_abs_diff")
-        checks = cmp if checks is None else checks.unionByName(cmp)
-    return checks
+    ST.save_table(nodes, root, ST.NODES)
+    ST.save_metadata(spark, [(r["series_id"], "random_forest", list(names), r["rmse"], None) for r in metrics], root)
+    again = predict_rows(split.where("split = 'test'"), names, ST.read_nodes(spark, root)).select(
+        "series_id", "timestamp", F.col("prediction").alias("_again"))
+    differences = again.join(preds, ["series_id", "timestamp"]).groupBy("series_id").agg(
+        F.max(F.abs(F.col("prediction") - F.col("_again"))).alias("max_abs_diff"))
+    return ST.read_metadata(spark, root).join(differences, "series_id").select(
+        "series_id", F.size("features").alias("n_features"),
+        (F.col("features") == F.array(*[F.lit(n) for n in names])).alias("feature_order_same"),
+        F.col("rmse").alias("rmse_saved"), "max_abs_diff")
 
 
 def recommend_charging_hours(spark: SparkSession, data_dir: str) -> DataFrame:

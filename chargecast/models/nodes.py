@@ -6,7 +6,7 @@ Requests meet the trees of their series in a task, which runs the recursion of a
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -65,6 +65,19 @@ class Ensemble:
         return self.values[at] @ self.weights
 
 
+def predict_rows(rows: DataFrame, feature_names: Sequence[str], nodes: DataFrame) -> DataFrame:
+    """series_id, timestamp, label and prediction of ``rows`` by the trees of their series; ``nodes`` has one
+    ensemble for each series. Rows of series without trees are left out."""
+    def score(own: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+        if own.empty or trees.empty:
+            return pd.DataFrame({"series_id": [], "timestamp": [], "label": [], "prediction": []})
+        return own[["series_id", "timestamp", "label"]].assign(prediction=Ensemble(trees).predict(np.stack(own["x"])))
+
+    x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in feature_names]).alias("x")
+    return rows.select("series_id", "timestamp", "label", x).groupBy("series_id").cogroup(nodes.groupBy("series_id")).applyInPandas(
+        score, "series_id string, timestamp timestamp_ntz, label double, prediction double")
+
+
 def _forecast(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
     """Hour after hour: each price becomes the latest of the three past prices that the next hour sees."""
     if rows.empty or nodes.empty:

@@ -1,15 +1,11 @@
-"""Per-series tree ensembles with MLlib: random forests and gradient-boosted trees.
+"""Tree ensembles with MLlib: random forests and gradient-boosted trees.
 
-MLlib fits one model per DataFrame, so a per-series fit is one distributed
-fit per series. Series ids (bounded metadata) are collected, and the fits are
-submitted from a small thread pool so several run on the cluster at once.
-Predictions of all series are returned as one DataFrame.
+These fit one data frame of any length. ``grow`` fits all hourly series together, with the same settings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -44,16 +40,6 @@ def assembler(feature_names: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(feature_names), outputCol=FEATURES, handleInvalid="keep")
 
 
-def series_ids(df: DataFrame, key: str = "series_id") -> list[str]:
-    return [r[0] for r in df.select(key).distinct().orderBy(key).collect()]
-
-
-def per_series(ids: Sequence[str], fit_one: Callable[[str], object], parallelism: int = 1) -> list:
-    """Run ``fit_one`` for each series, several at a time (each is its own Spark job)."""
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(fit_one, ids))
-
-
 def _forest(feature_names: Sequence[str], depth: int) -> RandomForestRegressor:
     return RandomForestRegressor(
         featuresCol=FEATURES, labelCol=LABEL, numTrees=FOREST_TREES, seed=SEED, maxDepth=depth,

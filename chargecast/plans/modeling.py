@@ -2,15 +2,15 @@
 
 Every candidate yields the same long table
 ``(series_id, timestamp, label, prediction)`` over the test rows, so one
-aggregation scores them all. Per-series MLlib fits write their predictions
-to one folder per series under a fresh run folder in the shared work area;
-the result is a single read of that folder, however many series there are.
+aggregation scores them all. Trees of all series are grown in one job, however
+many series there are.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ..models import arima as AR
 from ..models import sequence as SQ
 from ..models import store as ST
-from ..models import trees as TRE
-from ..models.nodes import node_table
+from ..models.grow import fit_trees
+from ..models.nodes import NODES, node_table, predict_rows
 from ..operators.sequences import sequence_samples
 from ..operators.series import chronological_split
 from ..session import fresh_path
@@ -35,61 +35,23 @@ def split_with_label(training: DataFrame) -> DataFrame:
     return chronological_split(training).withColumn("label", F.col(TARGET))
 
 
-def _per_series_predictions(spark: SparkSession, split: DataFrame, feature_names: Sequence[str], kind: str,
-                            parallelism: int = 1, keep_models: bool = False):
-    run = fresh_path(spark, f"{kind}_predictions")
-    # Store the split partitioned by series once: each fit then reads only its
-    # own series' files (partition pruning) instead of filtering all rows.
-    by_series = os.path.join(run, "split")
-    split.write.mode("overwrite").partitionBy("series_id").parquet(by_series)
-    stored = spark.read.schema(split.schema).parquet(by_series)
-    # One small aggregate tells which series have both training and test rows.
-    sizes = stored.groupBy("series_id").agg(
-        F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"))
-    usable = {r[0] for r in sizes.where("n_train > 0 AND n_test > 0").select("series_id").collect()}
-    ids = sorted(usable)
-    models: dict[str, tuple] = {}
-
-    def fit_one(item):
-        i, sid = item
-        rows = stored.where(F.col("series_id") == sid)
-        train = rows.where(F.col("split") == "train")
-        test = rows.where(F.col("split") == "test")
-        if kind == "forest":
-            model, rounds = TRE.fit_forest(train, feature_names), None
-        else:
-            model, rounds = TRE.fit_boosted(train, feature_names)
-        out = model.transform(test).select(*PRED_COLS)
-        if rounds is not None:
-            out = out.withColumn("rounds", F.lit(rounds).cast("int"))
-        out.write.mode("overwrite").parquet(os.path.join(run, "predictions", f"part{i:06d}"))
-        return sid, model, rounds
-
-    for sid, model, rounds in TRE.per_series(list(enumerate(ids)), fit_one, parallelism):
-        if keep_models and model is not None:
-            models[sid] = (model, rounds)
-    schema = "series_id string, timestamp timestamp_ntz, label double, prediction double" + (
-        ", rounds int" if kind == "boosted" else "")
-    preds = (spark.read.schema(schema).parquet(os.path.join(run, "predictions", "*")) if ids
-             else spark.createDataFrame([], schema))
-    return preds, models
-
-
-# Concurrent per-series fits. A forest level aggregates statistics for many
-# trees at once, so forests run one at a time; boosting grows one small tree
-# per round and is dominated by job latency, so several series run together.
-FOREST_PARALLELISM = 1
-BOOSTED_PARALLELISM = 4
-
-
-def forest_predictions(spark: SparkSession, split: DataFrame, feature_names: Sequence[str],
-                       keep_models: bool = False):
-    return _per_series_predictions(spark, split, feature_names, "forest", FOREST_PARALLELISM, keep_models)
-
-
-def boosted_predictions(spark: SparkSession, split: DataFrame, feature_names: Sequence[str],
-                        keep_models: bool = False):
-    return _per_series_predictions(spark, split, feature_names, "boosted", BOOSTED_PARALLELISM, keep_models)
+def _tree_predictions(spark: SparkSession, split: DataFrame, feature_names: Sequence[str], model: str):
+    """Predictions of the test rows, and the nodes that gave them: stored, so that trees are grown once."""
+    path = fresh_path(spark, f"{model}_nodes")
+    fit_trees(split.where("split = 'train'"), feature_names, model).write.parquet(path)
+    nodes = spark.read.schema(NODES).parquet(path)
+    return predict_rows(split.where("split = 'test'"), feature_names, nodes), nodes
+
+
+def forest_predictions(spark: SparkSession, split: DataFrame, feature_names: Sequence[str]):
+    return _tree_predictions(spark, split, feature_names, "random_forest")
+
+
+def boosted_predictions(spark: SparkSession, split: DataFrame, feature_names: Sequence[str]):
+    """As ``forest_predictions``, with the number of ``rounds`` kept for each series."""
+    preds, nodes = _tree_predictions(spark, split, feature_names, "boosted_trees")
+    rounds = nodes.groupBy("series_id").agg((F.max("tree") + 1).alias("rounds"))
+    return preds.join(rounds, "series_id"), nodes
 
 
 def arima_predictions(split: DataFrame) -> DataFrame:
@@ -151,10 +113,11 @@ FEATURE_MODELS = ("random_forest", "boosted_trees")
 
 
 def save_models(spark: SparkSession, board: DataFrame, trees: dict[str, dict], arima: DataFrame, sequence,
-                covariates: Sequence[str], feature_names: Sequence[str], root: str) -> None:
+                covariates: Sequence[str], feature_names: Sequence[str], root: str, nodes: Sequence[DataFrame] = ()) -> None:
     """Save every fitted candidate, and for each series the winner with its ordered feature list and RMSE.
 
-    Trees are saved as MLlib pipelines, and their nodes once more as one table for all series; ARIMA
+    Trees are saved as one table of nodes for all series. It takes tables of ``nodes`` as they are;
+    MLlib pipelines, given in ``trees`` by model and series, are saved as such besides. ARIMA
     models as a table of coefficients (from ``arima``, the predictions of ``arima_predictions``); the
     sequence model, which all series share, as one table of coefficients.
     """
@@ -168,8 +131,8 @@ def save_models(spark: SparkSession, board: DataFrame, trees: dict[str, dict], a
         for sid in sorted(fitted):
             paths[sid, kind] = ST.model_path(root, len(paths))
             ST.save_winner(fitted[sid][0], paths[sid, kind])
-    ST.save_table(node_table(spark, os.path.join(root, "models"), [(os.path.basename(path), *key) for key, path in paths.items()]),
-                  root, ST.NODES)
+    saved = node_table(spark, os.path.join(root, "models"), [(os.path.basename(path), *key) for key, path in paths.items()])
+    ST.save_table(reduce(DataFrame.unionByName, nodes, saved), root, ST.NODES)
     names = {"sequence_model": [TARGET, *covariates], "arima": [TARGET]}
     ST.save_metadata(spark, [
         (sid, model, names.get(model, list(feature_names)), rmse, paths.get((sid, model)))
