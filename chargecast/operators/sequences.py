@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,7 @@ def sequence_samples(
     order = Window.partitionBy(*keys).orderBy(ts)
     past = order.rowsBetween(-(lookback - 1), 0)
     future = order.rowsBetween(1, horizon)
+    day = order.rowsBetween(-23, 0)
     pos = F.row_number().over(order)
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     framed = df.select(
@@ -41,19 +42,15 @@ def sequence_samples(
         F.collect_list(F.col(target).cast("double")).over(future).alias("target"),
         *[F.col(c).cast("double").alias(f"last_{c.removeprefix('avg_')}") for c in carry],
         pos.alias("_pos"), n.alias("_n"),
-        *[F.collect_list(F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in covariates])).over(past).alias(
-            "_past")] * bool(covariates),
+        *[F.array(*[F.sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).over(day) / 24 for c in covariates]).alias(
+            "_day")] * bool(covariates),
     )
     if covariates:
-        # One expression for all covariates and days: a window for each of them would make a huge plan.
-        def day_mean(c: Column, day: Column) -> Column:
-            rows = F.slice("_past", F.lit(lookback - 23) - 24 * day, F.lit(24))
-            return F.aggregate(rows, F.lit(0.0), lambda total, row: total + F.get(row, c)) / 24
-
-        days = F.sequence(F.lit(0), F.lit(lookback // 24 - 1))
-        framed = framed.withColumn("covariates", F.when(F.size("_past") == lookback, F.flatten(F.transform(
-            F.sequence(F.lit(0), F.lit(len(covariates) - 1)), lambda c: F.transform(days, lambda day: day_mean(c, day)))))
-        ).drop("_past")
+        # Each row has the means of its own last day; those of the days before stand in earlier rows.
+        days = F.array(*[F.lag("_day", 24 * k).over(Window.partitionBy(*keys).orderBy("origin")) for k in range(lookback // 24)])
+        framed = framed.withColumn("_days", days).withColumn("covariates", F.flatten(F.transform(
+            F.sequence(F.lit(0), F.lit(len(covariates) - 1)), lambda c: F.transform("_days", lambda means: F.get(means, c))))
+        ).drop("_day", "_days")
     full = (F.col("_pos") >= lookback) & (F.size("history") == lookback)
     if complete:
         full &= (F.col("_pos") + horizon <= F.col("_n")) & (F.size("target") == horizon)

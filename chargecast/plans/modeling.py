@@ -75,11 +75,13 @@ def sequence_predictions(split: DataFrame, models, lookback: int = 168, horizon:
     Series whose training part is shorter than ``lookback`` get no prediction
     at all, so that models never compete on different rows.
     """
-    samples = sequence_samples(split, lookback=lookback, horizon=horizon, complete=False,
-                               covariates=SQ.past_covariates(split.columns))
-    pos = split.select("series_id", F.col("timestamp").alias("origin"), F.col("row_number").alias("_origin_row"))
-    samples = samples.join(pos, ["series_id", "origin"])
     n_train = split.groupBy("series_id").agg(F.count_if(F.col("split") == "train").alias("_n_train"))
+    samples = sequence_samples(split, lookback=lookback, horizon=horizon, complete=False, carry=("avg_load", "row_number"),
+                               covariates=SQ.past_covariates(split.columns)).join(n_train, "series_id")
+    # Only the origins of test days are scored: one sample a day.
+    past_training = F.col("last_row_number") - F.col("_n_train")
+    samples = samples.where((past_training >= 0) & (past_training % horizon == 0)).withColumn(
+        "_origin_row", F.col("last_row_number").cast("long"))
     test = split.where(F.col("split") == "test").join(n_train, "series_id").select(
         "series_id", "timestamp", "label", "row_number", "_n_train")
     offset = F.col("row_number") - F.col("_n_train") - 1

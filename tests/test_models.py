@@ -89,6 +89,14 @@ def test_sequence_model_predicts_every_test_row_and_never_learns_from_them(spark
     assert np.allclose([m[0] for m in MD.sequence_models(changed)], [m[0] for m in models], rtol=1e-6)
 
 
+def test_sequence_model_scores_one_sample_for_each_test_day(spark, monkeypatch):
+    split = planted(spark, 530).where("series_id = 'a'")
+    models, scored, predict = MD.sequence_models(split), [], SQ.predict_multi_horizon
+    monkeypatch.setattr(SQ, "predict_multi_horizon", lambda samples, *args: scored.append(samples) or predict(samples, *args))
+    rows = MD.sequence_predictions(split, models).count()
+    assert rows % 24 and scored[0].count() == -(-rows // 24)
+
+
 def test_saved_coefficients_forecast_the_next_day_as_the_fitted_models_do(spark, tmp_path):
     split = planted(spark, 530)
     history = split.where("split = 'train'")
