@@ -56,13 +56,18 @@ class Ensemble:
         self.weights = nodes["weight"].to_numpy(float)[self.roots]
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
-        at = np.repeat(self.roots[None, :], len(rows), axis=0)
-        while (inner := self.inner[at]).any():
-            row, tree = np.nonzero(inner)
-            node = at[row, tree]
-            goes_left = rows[row, self.features[node]] <= self.thresholds[node]
-            at[row, tree] = self.children[goes_left.astype(int), node]
-        return self.values[at] @ self.weights
+        trees, width = len(self.roots), rows.shape[1]
+        at, x = np.tile(self.roots, len(rows)), np.ravel(rows)
+        # Only pairs of a row and a tree that haven't reached a leaf yet are followed further.
+        pair = np.flatnonzero(self.inner[at])
+        node, first = at[pair], pair // trees * width
+        while len(pair):
+            goes_left = x[first + self.features[node]] <= self.thresholds[node]
+            node = self.children[goes_left.astype(int), node]
+            at[pair] = node
+            inner = self.inner[node]
+            pair, node, first = pair[inner], node[inner], first[inner]
+        return self.values[at.reshape(len(rows), trees)] @ self.weights
 
 
 def predict_rows(rows: DataFrame, feature_names: Sequence[str], nodes: DataFrame) -> DataFrame:

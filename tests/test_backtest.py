@@ -74,6 +74,27 @@ def test_node_tables_predict_as_the_fitted_trees(spark, saved):
             assert np.allclose(own.predict(test[NAMES].to_numpy()), test["prediction"], rtol=1e-12)
 
 
+def test_rows_in_a_leaf_are_not_followed_further():
+    looked = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, key):
+            looked.append(np.size(key))
+            return np.asarray(self)[key]
+
+    # A chain of 50 splits, each with a leaf on its left.
+    inner = np.arange(101) % 2 == 0
+    inner[100] = False
+    node = np.arange(101)
+    chain = Ensemble(pd.DataFrame({"tree": 0, "node": node, "weight": 1.0, "feature": np.where(inner, 0, -1), "threshold": node / 2,
+                                   "left": np.where(inner, node + 1, -1), "right": np.where(inner, node + 2, -1), "value": node * 1.0}))
+    chain.inner = chain.inner.view(Counted)
+    rows = np.zeros((100, 1))
+    rows[7] = 99
+    assert chain.predict(rows).tolist() == [1.0] * 7 + [100.0] + [1.0] * 92
+    assert sum(looked) < 300
+
+
 def test_all_series_are_forecast_hour_after_hour(spark, saved):
     root, _, trees = saved
     x = [[[float(r + h), math.sin(h), math.cos(h)] for h in range(24)] for r in range(3)]
