@@ -22,6 +22,8 @@ from .nodes import NODES
 BINS = 32
 # Trees of a forest that one task grows.
 TREES_PER_TASK = 5
+# Numbers that one NumPy call handles while trees grow: few enough for a core's cache.
+AT_ONCE = 1 << 16
 
 
 def cut_points(values: np.ndarray) -> np.ndarray:
@@ -38,56 +40,84 @@ def cut_points(values: np.ndarray) -> np.ndarray:
     return (distinct[after] + distinct[after + 1]) / 2
 
 
-def grow_tree(bins: np.ndarray, y: np.ndarray, weight: np.ndarray, depth: int, leaf_rows: int) -> np.ndarray:
-    """One regression tree, level by level: rows of (feature, bin, left, right, value), feature -1 in leaves.
+def grow_trees(bins: np.ndarray, y: np.ndarray, weights: np.ndarray, depth: int, leaf_rows: int) -> list[np.ndarray]:
+    """Regression trees, one for each row of ``weights``: rows of (feature, bin, left, right, value), feature -1 in leaves.
 
-    ``bins`` has a row for each feature. Rows whose bin is at most the node's go left.
+    ``bins`` has a row for each feature. Rows whose bin is at most the node's go left. All trees grow level
+    by level together, and several features are tried at once, so that few NumPy calls do the work.
     """
-    rows = np.flatnonzero(weight)
-    w, wy = weight[rows].astype(float), (weight * y)[rows]
-    at = np.zeros(len(rows), dtype=np.int64)
-    ids, nodes = np.array([0]), [[-1, 0, -1, -1, wy.sum() / w.sum()]]
+    at, rows = np.nonzero(weights)
+    w = weights[at, rows].astype(float)
+    wy = w * y[rows]
+    ends = np.bincount(at).cumsum()[:-1]
+    # Columns of a level: tree, feature, bin, left, right, value. ``ids`` are the nodes that may be split.
+    ids = np.arange(len(weights))
+    level = np.full((len(ids), 6), [0, -1, 0, -1, -1, 0.0])
+    level[:, 0] = ids
+    level[:, 5] = [t.sum() / m.sum() for t, m in zip(np.split(wy, ends), np.split(w, ends))]
+    levels, count = [level], len(level)
+    # No row lies above a feature's last bin, so cuts end below it.
+    last = bins.max(axis=1, initial=1)
     for _ in range(depth):
         k = len(ids)
-        n, s = np.bincount(at, w, k)[:, None], np.bincount(at, wy, k)[:, None]
-        none = s[:, 0] ** 2 / n[:, 0]
+        n, s = np.bincount(at, w, k), np.bincount(at, wy, k)
+        none = s ** 2 / n
         best = none + 1e-9 * (1 + np.abs(none))
         feature, cut = np.full(k, -1), np.zeros(k, dtype=int)
         sums = np.zeros((2, k))
-        for f in range(len(bins)):
-            cell = at * BINS + bins[f, rows]
-            left = np.bincount(cell, w, k * BINS).reshape(k, BINS).cumsum(axis=1)
-            total = np.bincount(cell, wy, k * BINS).reshape(k, BINS).cumsum(axis=1)
+        step = min(len(bins), max(1, AT_ONCE // max(BINS * k, len(rows))))
+        node, ws, wys = at + k * np.arange(step)[:, None], np.tile(w, step), np.tile(wy, step)
+        for f in range(0, len(bins), step):
+            own = bins[f:f + step].take(rows, axis=1)
+            tried, cuts = len(own), int(last[f:f + step].max())
+            cell = (np.multiply(own, tried * k, dtype=np.int64) + node[:tried]).ravel()
+            left, total = (np.bincount(cell, v[:len(cell)], BINS * tried * k).reshape(BINS, tried, k)[:cuts] for v in (ws, wys))
+            for b in range(1, cuts):
+                left[b] += left[b - 1]
+                total[b] += total[b - 1]
             right = n - left
-            score = total ** 2 / np.maximum(left, 1) + (s - total) ** 2 / np.maximum(right, 1)
-            score[(left < leaf_rows) | (right < leaf_rows)] = -np.inf
-            b = score.argmax(axis=1)
-            top = score[np.arange(k), b]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                score = total ** 2 / left + (s - total) ** 2 / right
+            score[np.minimum(left, right) < leaf_rows] = -np.inf
+            tops = score.max(axis=0)
+            top = tops.max(axis=0)
             better = np.flatnonzero(top > best)
-            best[better], feature[better], cut[better] = top[better], f, b[better]
-            sums[:, better] = left[better, b[better]], total[better, b[better]]
+            i = tops[:, better].argmax(axis=0)
+            b = score[:, i, better].argmax(axis=0)
+            best[better], feature[better], cut[better] = top[better], f + i, b
+            sums[:, better] = left[b, i, better], total[b, i, better]
         split = np.flatnonzero(feature >= 0)
         if not len(split):
             break
-        first = len(nodes) + 2 * np.arange(len(split))
-        for node, child in zip(split, first):
-            (m, t), parent = sums[:, node], nodes[ids[node]]
-            parent[:4] = feature[node], cut[node], child, child + 1
-            nodes += [[-1, 0, -1, -1, t / m], [-1, 0, -1, -1, (s[node, 0] - t) / (n[node, 0] - m)]]
+        first = count + 2 * np.arange(len(split))
+        level[ids[split], 1:5] = np.column_stack([feature[split], cut[split], first, first + 1])
+        m, t = sums[:, split]
+        children = np.full((len(split), 2, 6), [0, -1, 0, -1, -1, 0.0])
+        children[:, :, 0] = level[ids[split], :1]
+        children[:, :, 5] = np.column_stack([t / m, (s[split] - t) / (n[split] - m)])
+        level = children.reshape(-1, 6)
+        levels.append(level)
+        count += len(level)
         place = np.full(k, -1)
         place[split] = 2 * np.arange(len(split))
         inner = place[at] >= 0
         rows, w, wy, at = rows[inner], w[inner], wy[inner], at[inner]
         at = place[at] + (bins[feature[at], rows] > cut[at])
-        ids = np.column_stack([first, first + 1]).ravel()
         # Nodes too small to be split again leave with their rows.
-        large = np.bincount(at, w, len(ids)) >= 2 * leaf_rows
+        large = np.bincount(at, w, len(level)) >= 2 * leaf_rows
         keep = large[at]
         rows, w, wy, at = rows[keep], w[keep], wy[keep], (np.cumsum(large) - 1)[at[keep]]
-        ids = ids[large]
+        ids = np.flatnonzero(large)
         if not len(ids):
             break
-    return np.array(nodes, dtype=float)
+    nodes, trees = np.concatenate(levels), []
+    for tree in range(len(weights)):
+        own = np.flatnonzero(nodes[:, 0] == tree)
+        grown = nodes[own, 1:]
+        inner = grown[:, 0] >= 0
+        grown[inner, 2:4] = np.searchsorted(own, grown[inner, 2:4])
+        trees.append(grown)
+    return trees
 
 
 def tree_values(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
@@ -108,7 +138,7 @@ def boost(bins: np.ndarray, y: np.ndarray, rounds: int, held_out: tuple[np.ndarr
     for i in range(rounds):
         # As in MLlib, later trees follow the gradient of the squared error, twice the residual.
         weight = TR.BOOST_RATE if i else 1.0
-        tree = grow_tree(bins, 2 * (y - fitted) if i else y, np.ones(len(y)), TR.BOOST_DEPTH, 1)
+        tree = grow_trees(bins, 2 * (y - fitted) if i else y, np.ones((1, len(y))), TR.BOOST_DEPTH, 1)[0]
         fitted += weight * tree_values(tree, bins)
         trees.append((weight, tree))
         if held_out:
@@ -120,27 +150,24 @@ def boost(bins: np.ndarray, y: np.ndarray, rounds: int, held_out: tuple[np.ndarr
 
 
 def _binned(rows: pd.DataFrame) -> pd.DataFrame:
-    """One series: a byte for each feature and row; its first row carries the thresholds."""
+    """One series in one row: a byte for each feature and training row, the labels and the thresholds."""
     rows = rows.sort_values("row_number")
-    x = np.stack(rows["x"]).astype(float)
-    cuts = [cut_points(column) for column in x.T]
-    bins = np.column_stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)]).astype(np.uint8)
-    return pd.DataFrame({"series_id": rows["series_id"], "row_number": rows["row_number"], "label": rows["label"],
-                         "bins": [b.tobytes() for b in bins],
-                         "cuts": pd.Series([cuts] + [None] * (len(rows) - 1), index=rows.index, dtype=object)})
+    x = np.stack(rows["x"]).astype(float).T
+    cuts = [cut_points(column) for column in x]
+    bins = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x)]).astype(np.uint8)
+    return pd.DataFrame({"series_id": rows["series_id"].iloc[:1].to_numpy(), "bins": [bins.tobytes()],
+                         "label": pd.Series([rows["label"].to_numpy(float)], dtype=object), "cuts": pd.Series([cuts], dtype=object)})
 
 
 def _grown(rows: pd.DataFrame, model: str) -> pd.DataFrame:
-    rows = rows.sort_values("row_number")
-    series, cuts = rows["series_id"].iloc[0], rows["cuts"].iloc[0]
-    bins = np.ascontiguousarray(np.frombuffer(b"".join(rows["bins"]), dtype=np.uint8).reshape(len(rows), -1).T)
-    y, first = rows["label"].to_numpy(float), 0
+    series, cuts, y, first = *rows[["series_id", "cuts", "label"]].iloc[0], 0
+    bins = np.frombuffer(rows["bins"].iloc[0], dtype=np.uint8).reshape(-1, len(y))
     if model == "random_forest":
-        first, trees = int(rows["part"].iloc[0]) * TREES_PER_TASK, []
+        first, drawn = int(rows["part"].iloc[0]) * TREES_PER_TASK, []
         for tree in range(first, min(first + TREES_PER_TASK, TR.FOREST_TREES)):
             rng = np.random.default_rng([TR.SEED, zlib.crc32(series.encode()), tree])
-            drawn = np.bincount(rng.integers(0, len(y), len(y)), minlength=len(y))
-            trees.append((1 / TR.FOREST_TREES, grow_tree(bins, y, drawn, TR.FOREST_DEPTH, TR.FOREST_LEAF_ROWS)))
+            drawn.append(np.bincount(rng.integers(0, len(y), len(y)), minlength=len(y)))
+        trees = [(1 / TR.FOREST_TREES, tree) for tree in grow_trees(bins, y, np.stack(drawn), TR.FOREST_DEPTH, TR.FOREST_LEAF_ROWS)]
     else:
         cut, rounds = max(1, int(len(y) * TR.BOOST_FIT_SHARE)), 1
         if cut < len(y):
@@ -160,7 +187,7 @@ def fit_trees(train: DataFrame, feature_names: Sequence[str], model: str) -> Dat
     (series_id, row_number, label and the features)."""
     x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in feature_names]).alias("x")
     rows = train.select("series_id", "row_number", "label", x).groupBy("series_id").applyInPandas(
-        _binned, "series_id string, row_number int, label double, bins binary, cuts array<array<double>>")
+        _binned, "series_id string, bins binary, label array<double>, cuts array<array<double>>")
     parts = -(-TR.FOREST_TREES // TREES_PER_TASK) if model == "random_forest" else 1
     rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     # Few bytes make long work here, so tasks are counted by groups and not merged by size.

@@ -44,3 +44,22 @@ def test_thresholds_lie_between_values():
     assert len(GR.cut_points(np.ones(5))) == 0
     cuts = GR.cut_points(np.arange(6400.0))
     assert len(cuts) == 31 and np.ptp(np.diff(cuts)) <= 1
+
+
+def test_trees_of_a_task_grow_together(monkeypatch):
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, GR.BINS, (66, 200)).astype(np.uint8)
+    y = 3.0 * (bins[7] > 12) + (bins[40] > 20) + 0.01 * rng.random(200)
+    drawn = np.stack([np.bincount(rng.integers(0, 200, 200), minlength=200) for _ in range(5)])
+    alone = [GR.grow_trees(bins, y, own[None], 4, 5)[0] for own in drawn]
+    calls, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *args, **kwargs: calls.append(1) or count(*args, **kwargs))
+    together = GR.grow_trees(bins, y, drawn, 4, 5)
+    # Fewer passes than features, though every tree tries all of them on four levels.
+    assert len(calls) < len(bins)
+    for tree, same, weight in zip(together, alone, drawn):
+        assert np.array_equal(tree, same)
+        assert tree[0, :2].tolist() == [7, 12]
+        rows = np.repeat(np.arange(200), weight)
+        for node, above in ((int(tree[0, 2]), False), (int(tree[0, 3]), True)):
+            assert tree[node, 4] == pytest.approx(y[rows][(bins[7, rows] > 12) == above].mean())
